@@ -33,8 +33,13 @@ def type_at(value: Column, path: str) -> Column:
 
 
 def string_at(value: Column, path: str) -> Column:
-    """The string at a path. Null for any other type, where a cast would print it."""
-    return F.when(type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+    """The string at a path, and null for any other type. Any value converts to text, but only a string to bytes."""
+    return F.try_variant_get(value, path, "binary").cast("string")
+
+
+def strings_at(value: Column, path: str) -> Column:
+    """The array at a path, with null in place of each element that is not a string."""
+    return F.try_variant_get(value, path, "array<binary>").cast("array<string>")
 
 
 def json_type(value: Column) -> Column:

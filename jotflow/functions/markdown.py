@@ -40,5 +40,5 @@ def tags_of_line(tag_line: Column) -> Column:
 
 def notebook_folder(destination: Column) -> Column:
     """A folder name that is safe on any file system and differs for any two destinations."""
-    readable = F.right(F.regexp_replace(destination, "[^A-Za-z0-9]+", "-"), F.lit(48))
-    return F.concat_ws("-", readable, F.md5(destination))
+    readable = F.translate(F.url_encode(F.substring_index(destination, "/", -1)), "%*+._", "-----")
+    return F.concat_ws("-", F.substring(readable, 1, 48), F.md5(destination))

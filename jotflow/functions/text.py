@@ -21,13 +21,16 @@ def or_empty(text: Column | str) -> Column:
 
 def hashtags(text: Column) -> Column:
     """All tags in text order, in lower case and without their '#'. A tag may begin inside a word."""
-    return F.transform(F.regexp_extract_all(text, F.lit(f"#({_WORD}+)"), 1), F.lower)
+    # Joining and splitting keeps this in generated code, which a transform over the array would not.
+    joined = F.array_join(F.regexp_extract_all(text, F.lit(f"#({_WORD}+)"), 1), ",")
+    return F.array_remove(F.split(F.lower(joined), ","), "")
 
 
 def without_hashtags(text: Column) -> Column:
     """The stripped text without its tags and the white space directly before each."""
     # A match may start only where a run of white space starts, which keeps long runs linear.
-    return strip(F.regexp_replace(text, f"(?<!{_SPACE}){_SPACE}*+#{_WORD}+", ""))
+    space_run = f"{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+"
+    return strip(F.regexp_replace(text, f"#{_WORD}+|{space_run}#{_WORD}+", ""))
 
 
 def words(text: Column) -> Column:

@@ -10,10 +10,10 @@ from jotflow.jobs.base import Job
 from jotflow.operators.delivery import lost_deliveries
 from jotflow.operators.duplicates import with_entry_key
 from jotflow.operators.offsets import distinct_records
-from jotflow.operators.progress import latest_readings, records_from, start_offsets
-from jotflow.operators.relational import first_per_key, lookup
+from jotflow.operators.progress import latest_readings, records_from, start_offsets, wanted_records
+from jotflow.operators.relational import first_per_key
 from jotflow.operators.routing import OUTCOMES, deliver
-from jotflow.session import materialize
+from jotflow.operators.skew import lookup
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable, SnapshotTable
 
@@ -104,8 +104,9 @@ class LogConsumer(OffsetConsumer):
         self.save_progress()
         if earlier_entries is not None:
             self.start_from(earlier_entries)
-        unread = log.join(self.progress.read(), PARTITION, "left").where("(record_offset < next_offset) IS NOT TRUE")
-        self.append(deliver(distinct_records(unread.select(log.columns)), routes, self.settings.now()))
+        placed = lookup(log, self.progress.read(), PARTITION, "left", spread_by="record_offset")
+        unread = placed.where("(record_offset < next_offset) IS NOT TRUE").drop("next_offset")
+        self.append(deliver(distinct_records(unread), routes, self.settings.now()))
         self.save_progress()
         return self
 
@@ -125,13 +126,12 @@ class GroupConsumers(OffsetConsumer):
             .join(stored, GROUP_PARTITION, "full")
             .selectExpr(*GROUP_PARTITION, "coalesce(next_offset, committed_offset) AS committed_offset")
         )
-        starts = materialize(start_offsets(groups, saved, log).drop("start_rule"))
+        starts = start_offsets(groups, saved, log).drop("start_rule")
 
         # A record is decoded once, however many groups get it, and not at all if none does.
-        earliest = starts.groupBy(PARTITION).agg(F.min("start_offset").alias("wanted_from"))
-        wanted = lookup(log, earliest, PARTITION).where("record_offset >= wanted_from").select(log.columns)
+        delivered = deliver(wanted_records(log, starts), routes, self.settings.now())
         batch = self.deliveries.next_number()
-        self.append(records_from(deliver(distinct_records(wanted), routes, self.settings.now()), starts), batch)
+        self.append(records_from(delivered, starts, like=log), batch)
 
         absent = stored.join(starts, GROUP_PARTITION, "left_anti")
         self.save_progress(starts.withColumnRenamed("start_offset", "next_offset").unionByName(absent))

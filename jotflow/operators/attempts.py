@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jotflow.functions.records import GROUP_PARTITION, GROUP_RECORD, NO_OFFSET, PARTITION, RECORD
+from jotflow.functions.records import GROUP_PARTITION, GROUP_RECORD, NO_OFFSET, RECORD
 from jotflow.operators.decoding import validate
-from jotflow.operators.offsets import with_records_from
+from jotflow.operators.offsets import in_partitions, with_records_from
 from jotflow.operators.ordered import Ordered, Previous, running_sum
-from jotflow.operators.relational import first_per_key, lookup
+from jotflow.operators.relational import first_per_key
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 ATTEMPT_ORDER = ["attempted_at", "attempt_id"]
@@ -104,9 +105,9 @@ def write_outages(attempts: DataFrame) -> DataFrame:
 def poison_records(attempts: DataFrame, log: DataFrame) -> DataFrame:
     """Records that crashed a group at least twice, whether it is still stuck there, and how many wait behind."""
     furthest = attempts.where("was_committed").groupBy(GROUP_PARTITION).agg(F.max("record_offset").alias("furthest"))
+    crashed = attempts.where("err = 'crash'")
     crashes = (
-        attempts.where("err = 'crash'")
-        .groupBy(GROUP_RECORD)
+        crashed.groupBy(GROUP_RECORD)
         .agg(
             F.count_distinct("attempt_id").alias("crashes"),
             F.min("attempted_at").alias("first_crash_at"),
@@ -115,15 +116,15 @@ def poison_records(attempts: DataFrame, log: DataFrame) -> DataFrame:
         .where("crashes >= 2")
     )
     poison = materialize(
-        lookup(crashes, furthest, GROUP_PARTITION, "left").selectExpr(
+        lookup(crashes, furthest, GROUP_PARTITION, "left", spread_by="record_offset", like=crashed).selectExpr(
             "* EXCEPT (furthest)", "(furthest >= record_offset) IS NOT TRUE AS blocking", "record_offset + 1 AS behind"
         )
     )
-    suspects = log.join(poison.select(RECORD), RECORD, "left_semi")
+    suspects = lookup(log, poison.select(RECORD), RECORD, "left_semi", spread_by="record_offset")
     reasons = validate(suspects).select(*RECORD, "reason").distinct()
-    blocked = lookup(log, poison.where("blocking").select(PARTITION).distinct(), PARTITION, "left_semi")
+    blocked = in_partitions(log, poison.where("blocking"))
     return (
-        with_records_from(poison, blocked, "behind", "waiting")
+        with_records_from(poison, blocked, "behind", "waiting", like=log)
         .join(reasons, RECORD, "left")
         .selectExpr(*crashes.columns, "reason", "blocking", "if(blocking, waiting, 0) AS records_behind")
     )

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jotflow.functions.json_text import ROOT, is_json, is_object, string_at, type_at
+from jotflow.functions.json_text import ROOT, is_json, is_object, string_at, strings_at, type_at
 from jotflow.functions.records import DEFAULT_CATEGORY
 from jotflow.operators.relational import with_computed, with_parsed_json
 
 # Why a record may be malformed, in the order of the checks.
 REASONS = ("null_value", "bad_utf8", "bad_json", "not_object", "bad_field")
 
+_TEXT_MEMBERS = {"title": "title", "content": "content", "category": "category", "note_ts": "timestamp"}
+
 
 def value_text() -> Column:
     return F.col("msg_value").cast("string")
@@ -26,25 +28,34 @@ def member_type(name: str) -> Column:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Add ``reason``: null for a well-formed note, otherwise the first thing that is wrong with the record."""
-    value, key = value_text(), F.col("msg_key").cast("string")
-    # Each test is null for a missing member, which therefore passes.
+    """Add ``reason``: null for a well-formed note, otherwise the first thing that is wrong with the record.
+
+    The members that had to be read for this are added too, each null unless it has the right type.
+    """
+    value, key, parsed = value_text(), F.col("msg_key").cast("string"), F.col("parsed")
+    members = {column: string_at(parsed, f"{ROOT}.{name}") for column, name in _TEXT_MEMBERS.items()}
+
+    def is_other(column: str, *allowed: str) -> Column:
+        """Null for a missing member, which therefore passes. The type is looked up only if reading failed."""
+        return F.when(F.isnull(column), ~member_type(_TEXT_MEMBERS.get(column, column)).isin(*allowed))
+
     wrongly_typed = (
-        (member_type("title") != "STRING")
-        | (member_type("content") != "STRING")
-        | ~member_type("category").isin("STRING", "VOID")
-        | ~member_type("timestamp").isin("STRING", "VOID")
-        | ~member_type("tags").isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
-        | F.exists(member("tags", "array<string>"), F.isnull)
+        is_other("title", "STRING")
+        | is_other("content", "STRING")
+        | is_other("category", "VOID")
+        | is_other("note_ts", "VOID")
+        | is_other("tags", "VOID")
+        | F.expr("size(tags) > 0 AND get(sort_array(tags), 0) IS NULL")
     )
     reason = (
         F.when(value.isNull(), "null_value")
         .when(~F.is_valid_utf8(value) | ~F.is_valid_utf8(key), "bad_utf8")
-        .when(~is_json(value, F.col("parsed")), "bad_json")
+        .when(~is_json(value, parsed), "bad_json")
         .when(~is_object(value), "not_object")
         .when(wrongly_typed, "bad_field")
     )
-    return with_computed(with_parsed_json(records, value), reason=reason)
+    read = with_computed(with_parsed_json(records, value), **members, tags=strings_at(parsed, f"{ROOT}.tags"))
+    return with_computed(read, reason=reason)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -66,9 +77,9 @@ def _note_fields() -> dict[str, Column]:
     key = F.when(F.length("msg_key") > 0, F.col("msg_key").cast("string")).otherwise(DEFAULT_CATEGORY)
     return {
         "note_id": F.coalesce(usable_id("google_task_id"), usable_id("id")),
-        "title": F.coalesce(member("title"), F.lit("Untitled")),
-        "content": F.coalesce(member("content"), F.lit("")),
-        "category": F.coalesce(member("category"), F.when(member_type("category").isNull(), key)),
-        "tags": F.coalesce(member("tags", "array<string>"), F.array()),
-        "note_ts": member("timestamp"),
+        "title": F.expr("coalesce(title, 'Untitled')"),
+        "content": F.expr("coalesce(content, '')"),
+        "category": F.coalesce("category", F.when(member_type("category").isNull(), key)),
+        "tags": F.expr("coalesce(tags, array())"),
+        "note_ts": F.col("note_ts"),
     }

@@ -14,6 +14,7 @@ from jotflow.operators.inbox import in_inbox, is_empty_task, task_text
 from jotflow.operators.offsets import distinct_records
 from jotflow.operators.relational import first_per_key
 from jotflow.operators.routing import deliver, route
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 VERDICTS = ("written", "duplicated", "skipped", "pending", "lost")
@@ -32,7 +33,7 @@ def delivery_audit(log: DataFrame, attempts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tries"), F.count_if("was_written").alias("writes"), F.max("was_skipped").alias("skipped"))
     )
     positions = attempts.where("was_committed").groupBy(GROUP_PARTITION).agg(last_committed_offset().alias("position"))
-    assigned = (
+    assigned = materialize(
         attempts.select("group_id", "topic")
         .distinct()
         .join(log.select(PARTITION).distinct(), "topic")
@@ -42,8 +43,7 @@ def delivery_audit(log: DataFrame, attempts: DataFrame) -> DataFrame:
                       WHEN (record_offset < position) IS NOT TRUE THEN 'pending'
                       WHEN skipped THEN 'skipped' ELSE 'lost' END AS verdict"""
     return (
-        log.select(RECORD)
-        .join(assigned, PARTITION)
+        lookup(log.select(RECORD), assigned, PARTITION, spread_by="record_offset")
         .dropDuplicates(GROUP_RECORD)
         .join(tries, GROUP_RECORD, "left")
         .selectExpr(*GROUP_RECORD, "coalesce(tries, 0) AS tries", "coalesce(writes, 0) AS writes", verdict)
@@ -74,14 +74,14 @@ def delivery_guarantees(audit: DataFrame, groups: DataFrame) -> DataFrame:
 
 def lost_deliveries(log: DataFrame, attempts: DataFrame, routes: DataFrame, run_time: datetime) -> DataFrame:
     """Deliver each group's lost records, leaving out notes of which that notebook has or gets another copy."""
-    audit = materialize(delivery_audit(log, attempts).where("verdict = 'lost' OR writes > 0").drop("tries", "verdict"))
-    lost, written = (audit.where(test).select(GROUP_RECORD) for test in ("writes = 0", "writes > 0"))
-
-    lost_records = distinct_records(log.join(lost, RECORD, "left_semi"))
+    lost = materialize(delivery_audit(log, attempts).where("verdict = 'lost'").select(GROUP_RECORD))
+    lost_records = distinct_records(lookup(log, lost.select(RECORD), RECORD, "left_semi", spread_by="record_offset"))
     candidates = with_entry_key(deliver(lost_records, routes, run_time)).join(lost, RECORD)
-    with_ids = route(decode_notes(log), routes).where("note_id IS NOT NULL AND destination IS NOT NULL")
+
     key = ["group_id", "entry_key"]
-    present = with_entry_key(with_ids).select(*RECORD, "entry_key").join(written, RECORD).select(key).distinct()
+    written = attempts.where("was_written").select(GROUP_RECORD).distinct()
+    notes = with_entry_key(distinct_records(route(decode_notes(log), routes).select(*RECORD, "destination", "note_id")))
+    present = notes.join(written, RECORD).select(key).distinct()
     return first_per_key(candidates, key, ARRIVAL).join(present, key, "left_anti")
 
 

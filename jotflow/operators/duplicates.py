@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jotflow.functions.records import ARRIVAL, RECORD, note_key
 from jotflow.operators.decoding import decode_notes
 from jotflow.operators.graph import connected_components, link_within_groups
-from jotflow.operators.relational import first_per_key, lookup
+from jotflow.operators.relational import first_per_key
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 
@@ -44,7 +45,8 @@ def duplicate_note_groups(log: DataFrame) -> DataFrame:
         .withColumn("node", F.when(F.isnotnull("note_id"), by_id).otherwise(F.col("bucket")))
     ).where("node IS NOT NULL")
     components = connected_components(link_within_groups(records.where("bucket IS NOT NULL").select("bucket", "node")))
-    grouped = records.join(materialize(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = lookup(records, components, ["node"], "left", spread_by="record_offset")
+    grouped = materialize(grouped.selectExpr(*ARRIVAL, "note_id", "coalesce(component, node) AS component"))
     groups = (
         grouped.groupBy("component")
         .agg(
@@ -54,6 +56,6 @@ def duplicate_note_groups(log: DataFrame) -> DataFrame:
         )
         .where("group_size >= 2")
     )
-    return lookup(grouped, groups, ["component"]).selectExpr(
+    return lookup(grouped, groups, ["component"], spread_by="record_offset").selectExpr(
         *RECORD, "first.partition_no AS first_partition", "first.record_offset AS first_offset", "group_size", "group_ids"
     )

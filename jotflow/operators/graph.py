@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jotflow.operators.relational import lookup
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 
@@ -16,7 +16,8 @@ def link_within_groups(members: DataFrame) -> DataFrame:
     Every node is linked to the smallest one of its bucket, which takes one edge per node, not per pair.
     """
     hubs = members.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
-    return lookup(members, hubs, ["bucket"]).where("node <> b").selectExpr("node AS a", "b")
+    linked = lookup(members, materialize(hubs.drop("last")), ["bucket"], spread_by="node")
+    return linked.where("node <> b").selectExpr("node AS a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,10 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
         merge = materialize(ends.groupBy(F.col("a").alias("node")).agg(F.min(lower)["node"].alias("component")))
         merges.append(merge)
-        edges = materialize(_simple(_renamed(_renamed(edges, "a", merge), "b", merge)))
+        edges = materialize(_simple(_renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)))
     if not merges:
         return edges.selectExpr("a AS node", "b AS component")
-    return reduce(lambda later, earlier: _renamed(earlier, "component", later), reversed(merges))
+    components = merges.pop()
+    for merge in reversed(merges):
+        components = materialize(_renamed(merge, "component", components, merge))
+    return components
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -53,21 +57,25 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     frontier = sources.selectExpr("node", "0 AS hops", "node AS source")
     levels = [frontier]
     # Each pass keeps the memberships that are still unexplored, marked where they touch the frontier.
-    unexplored = materialize(members.join(frontier.drop("hops"), "node", "left"))
+    unexplored = materialize(lookup(members, frontier.drop("hops"), ["node"], "left", spread_by="bucket"))
     for hops in count(1):
         reached = unexplored.where("source IS NOT NULL").groupBy("bucket").agg(F.min("source").alias("source"))
         unvisited = unexplored.where("source IS NULL").drop("source")
-        frontier = materialize(lookup(unvisited, reached, ["bucket"]).groupBy("node").agg(F.min("source").alias("source")))
+        offers = lookup(unvisited, reached, ["bucket"], spread_by="node")
+        frontier = materialize(offers.groupBy("node").agg(F.min("source").alias("source")))
         if frontier.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         levels.append(frontier.withColumn("hops", F.lit(hops)))
-        unexplored = materialize(unvisited.join(frontier, "node", "left"))
+        unexplored = materialize(lookup(unvisited, frontier, ["node"], "left", spread_by="bucket"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _renamed(pairs: DataFrame, column: str, merge: DataFrame, like: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by those into which they have merged."""
+    (other,) = set(pairs.columns) - {column}
     names = merge.selectExpr(f"node AS {column}", "component AS merged")
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("merged", column)).drop("merged")
+    merged = lookup(pairs, names, [column], "left", spread_by=other, like=like)
+    return merged.selectExpr(other, f"coalesce(merged, {column}) AS {column}")

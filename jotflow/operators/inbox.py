@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jotflow.functions.json_text import ascii_object, ascii_string, ascii_word_list, lower_escapes
-from jotflow.functions.records import DEFAULT_CATEGORY, record_size
+from jotflow.functions.records import DEFAULT_CATEGORY, byte_length, record_size
 from jotflow.functions.text import hashtags, or_empty, strip, without_hashtags
 from jotflow.functions.times import format_stamp
 from jotflow.operators.relational import with_computed
+from jotflow.operators.skew import lookup
 
 # The value of a published note's "source" member.
 NOTE_SOURCE = "google_tasks"
@@ -53,9 +54,10 @@ def missing_inboxes(task_lists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def in_inbox(rows: DataFrame, task_lists: DataFrame, list_name: str) -> DataFrame:
-    """Keep the tasks or polls whose list_id is an inbox, and add its account_id."""
-    return rows.join(choose_inboxes(task_lists.where(F.col("title") == list_name), list_name), "list_id")
+def in_inbox(tasks: DataFrame, task_lists: DataFrame, list_name: str) -> DataFrame:
+    """Keep the tasks whose list_id is an inbox, and add its account_id."""
+    inboxes = choose_inboxes(task_lists.where(F.col("title") == list_name), list_name)
+    return lookup(tasks, inboxes, ["list_id"], spread_by="task_id")
 
 
 def open_tasks(task_lists: DataFrame, tasks: DataFrame, list_name: str) -> DataFrame:
@@ -73,30 +75,17 @@ def with_tags(rows: DataFrame, text: Column) -> DataFrame:
 def build_notes(tasks: DataFrame) -> DataFrame:
     """Turn each task into the fields of a note stamped with its ingest_ts. Other columns pass through."""
     tagged = with_computed(tasks, tags=hashtags(task_text()), clean_text=without_hashtags(task_text()))
-    fields = {
-        "title": F.expr("if(clean_text = '', 'Untitled', clean_text)"),
-        "content": strip(or_empty("notes")),
-        "category": F.coalesce(F.get("tags", 0), F.lit(DEFAULT_CATEGORY)),
-        "note_ts": format_stamp("ingest_ts"),
-        "is_empty": is_empty_task(F.col("clean_text")),
-    }
+    clean_text = F.col("clean_text")
+    fields = _note_fields(F.col("tags"), clean_text) | {"is_empty": is_empty_task(clean_text)}
     return tagged.withColumns(fields).drop("notes", "clean_text")
 
 
 def encode_notes(notes: DataFrame, max_bytes: int) -> DataFrame:
     """Add each note's message as text (msg_key, msg_value), its size_bytes, and the producer's outcome."""
-    message = ascii_object(
-        title=ascii_string(F.col("title")),
-        content=ascii_string(F.col("content")),
-        category=ascii_string(F.col("category")),
-        tags=ascii_word_list(F.col("tags")),
-        source=ascii_string(F.lit(NOTE_SOURCE)),
-        timestamp=ascii_string(F.col("note_ts")),
-        google_task_id=ascii_string(F.col("task_id")),
-    )
-    outcome = F.when(F.col("is_empty"), "skipped").when(record_size() > max_bytes, "rejected").otherwise("published")
-    drafts = notes.withColumns({"msg_key": F.col("category"), "draft": message})
+    draft = _draft_message(*map(F.col, ("title", "content", "category", "tags", "note_ts")))
+    drafts = notes.withColumns({"msg_key": F.col("category"), "draft": draft})
     encoded = with_computed(drafts, msg_value=lower_escapes(F.col("draft")))
+    outcome = _outcome(F.col("is_empty"), record_size() > max_bytes)
     return encoded.withColumns({"size_bytes": record_size(), "outcome": outcome}).drop("draft", "is_empty")
 
 
@@ -113,11 +102,49 @@ def complete_tasks(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def producer_counts(task_lists: DataFrame, tasks: DataFrame, list_name: str, max_bytes: int) -> DataFrame:
     """Per account, its inbox and what a producer run would do with the open tasks in it."""
-    messages = encode_notes(build_notes(open_tasks(task_lists, tasks, list_name)), max_bytes)
-    counts = messages.groupBy("account_id").agg(
-        F.count("*").alias("open_tasks"),
-        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
-        F.expr("count_if(outcome = 'published' AND size(tags) = 0) AS untagged"),
+    tags, clean_text = hashtags(task_text()), without_hashtags(task_text())
+    note = _note_fields(tags, clean_text)
+    size = byte_length(note["category"]) + byte_length(lower_escapes(_draft_message(**note)))
+    # Text shows up at most five times in a message and grows at most sixfold, so only long tasks need encoding.
+    size_bound = 30 * (byte_length("title") + byte_length("notes") + byte_length("task_id")) + 256
+    outcome = _outcome(is_empty_task(clean_text), (size_bound > max_bytes) & (size > max_bytes))
+    counts = (
+        in_inbox(tasks.where(is_open()), task_lists, list_name)
+        .select("task_id", "account_id", outcome.alias("outcome"), (F.size(tags) == 0).alias("is_untagged"))
+        .distinct()
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("open_tasks"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
+            F.expr("count_if(outcome = 'published' AND is_untagged) AS untagged"),
+        )
     )
     accounts = choose_inboxes(task_lists, list_name).withColumnRenamed("list_id", "inbox_id")
     return accounts.join(counts, "account_id", "left").fillna(0)
+
+
+def _note_fields(tags: Column, clean_text: Column) -> dict[str, Column]:
+    return {
+        "title": F.when(clean_text == "", "Untitled").otherwise(clean_text),
+        "content": strip(or_empty("notes")),
+        "category": F.coalesce(F.get(tags, 0), F.lit(DEFAULT_CATEGORY)),
+        "tags": tags,
+        "note_ts": format_stamp("ingest_ts"),
+    }
+
+
+def _draft_message(title: Column, content: Column, category: Column, tags: Column, note_ts: Column) -> Column:
+    """The wire form of a note, but for ``lower_escapes``."""
+    return ascii_object(
+        title=ascii_string(title),
+        content=ascii_string(content),
+        category=ascii_string(category),
+        tags=ascii_word_list(tags),
+        source=ascii_string(F.lit(NOTE_SOURCE)),
+        timestamp=ascii_string(note_ts),
+        google_task_id=ascii_string(F.col("task_id")),
+    )
+
+
+def _outcome(is_empty: Column, is_oversized: Column) -> Column:
+    return F.when(is_empty, "skipped").when(is_oversized, "rejected").otherwise("published")

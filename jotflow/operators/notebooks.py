@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from jotflow.functions.markdown import entry_parts, tags_of_line
 from jotflow.functions.records import DEFAULT_CATEGORY, byte_length
 from jotflow.operators.ordered import Ordered, row_number, running_sum
-from jotflow.operators.relational import lookup
 from jotflow.operators.routing import route
+from jotflow.operators.skew import lookup
+from jotflow.session import materialize
 
 ENTRY_ORDER = ["written_at", "entry_id"]
 
@@ -54,7 +55,7 @@ def mark_duplicate_entries(entries: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    return lookup(keyed, repeated, ["note"], "left").selectExpr(
+    return lookup(keyed, materialize(repeated), ["note"], "left", spread_by="entry_id").selectExpr(
         *entries.columns,
         "if(entry_id <> first.entry_id, 'removed', 'kept') AS fate",
         "if(entry_id = first.entry_id, copies - 1, 0) AS removed",

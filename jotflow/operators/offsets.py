@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jotflow.functions.records import PARTITION, RECORD, record_size
 from jotflow.functions.times import utc_date
-from jotflow.operators.ordered import Ordered, Previous, Running, running_max, running_sum
+from jotflow.operators.ordered import Ordered, Previous, Running, running_max, running_min, running_sum
+from jotflow.operators.skew import lookup
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -74,42 +75,44 @@ def log_bounds(log: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def with_high_offset_at(probes: DataFrame, log: DataFrame, time: str, name: str) -> DataFrame:
+def in_partitions(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records in those partitions that the wanted rows name."""
+    return lookup(log, wanted.select(PARTITION).distinct(), PARTITION, "left_semi", spread_by="record_offset")
+
+
+def with_high_offset_at(probes: DataFrame, records: DataFrame, time: str, name: str, like: DataFrame) -> DataFrame:
     """Add the end of each probe's partition as of its time column; null if no record was stored by then.
 
     This is an as-of join. Probes and records are merged into one sequence, so the work is their
-    sum and not their product.
+    sum and not their product. ``like`` is the plain log, which is sampled to balance that work.
     """
-    arrivals = log.groupBy(*PARTITION, "record_ts").agg(F.max("record_offset").alias("record_offset"))
-    merged = arrivals.unionByName(_packed(probes, F.col(time).alias("record_ts")), allowMissingColumns=True)
-    places = log.select(*PARTITION, "record_ts").union(probes.select(*PARTITION, time)).withColumn("probe", F.lit(None))
-    return (
-        Ordered(merged, PARTITION, ["record_ts", "probe IS NOT NULL"], like=places)
-        .add(highest=running_max("record_offset"))
-        .rows()
-        .where("probe IS NOT NULL")
-        .select("probe.*", (F.col("highest") + 1).alias(name))
-    )
-
+    arrivals = records.groupBy(*PARTITION, "record_ts").agg(F.max("record_offset").alias("record_offset"))
+    merged = _merged(probes, arrivals, like, time, "record_ts", "record_ts")
+    found = merged.add(highest=running_max("record_offset")).rows().where("probe IS NOT NULL")
+    return found.select("probe.*", (F.col("highest") + 1).alias(name))
 
-def with_records_from(probes: DataFrame, log: DataFrame, offset: str, name: str) -> DataFrame:
-    """Add the number of records at or after each probe's offset column in its partition."""
-    return with_tail_totals(probes, log.select(RECORD), offset, **{name: running_sum(F.isnull("probe").cast("int"))})
 
-
-def with_tail_totals(probes: DataFrame, records: DataFrame, offset: str, **totals: Running) -> DataFrame:
+def with_tail_totals(probes: DataFrame, records: DataFrame, offset: str, like: DataFrame, **totals: Running) -> DataFrame:
     """Add aggregates over the distinct records at or after each probe's offset column in its partition.
 
     As in ``with_high_offset_at``, the probes are merged among the records rather than joined to them.
     """
-    merged = records.distinct().unionByName(
-        _packed(probes, F.col(offset).alias("record_offset")), allowMissingColumns=True
-    )
-    places = records.withColumn("probe", F.lit(None))
-    from_the_end = Ordered(merged, PARTITION, ["~record_offset", "probe IS NOT NULL"], like=places)
+    from_the_end = _merged(probes, records.distinct(), like, offset, "record_offset", "~record_offset")
     return from_the_end.add(**totals).rows().where("probe IS NOT NULL").select("probe.*", *totals)
 
 
+def with_records_from(probes: DataFrame, records: DataFrame, offset: str, name: str, like: DataFrame) -> DataFrame:
+    """Add the number of records at or after each probe's offset column in its partition.
+
+    This is ``with_tail_totals`` for a plain count, which needs only the ``offset_words``.
+    """
+    placed = probes.withColumn("word", F.shiftright(offset, 6))
+    from_the_end = _merged(placed, offset_words(records), _with_word(like), "word", "word", "~word")
+    found = from_the_end.add(total=running_sum("records"), nearest=running_min(F.expr("nvl2(bits, (word, bits), NULL)")))
+    below = f"if(nearest.word = word, bit_count(nearest.bits & ~shiftleft(-1L, int(probe.{offset} & 63))), 0)"
+    return found.rows().where("probe IS NOT NULL").selectExpr("probe.*", f"total - {below} AS {name}").drop("word")
+
+
 def replay_offsets_by_day(log: DataFrame) -> DataFrame:
     """Per partition and day of the log, where to start in order to miss nothing since then, and how much follows.
 
@@ -149,5 +152,9 @@ def _with_word(log: DataFrame) -> DataFrame:
     return log.withColumn("word", F.shiftright("record_offset", 6))
 
 
-def _packed(probes: DataFrame, place: Column) -> DataFrame:
-    return probes.select(*PARTITION, place, F.struct("*").alias("probe"))
+def _merged(probes: DataFrame, records: DataFrame, like: DataFrame, probe_column: str, column: str, by: str) -> Ordered:
+    """Records and probes in one order per partition. A probe is packed into ``probe`` and follows the records it ties with."""
+    packed = probes.select(*PARTITION, F.col(probe_column).alias(column), F.struct("*").alias("probe"))
+    places = like.select(*PARTITION, column).unionByName(packed, allowMissingColumns=True)
+    merged = records.unionByName(packed, allowMissingColumns=True)
+    return Ordered(merged, PARTITION, [by, "probe IS NOT NULL"], like=places)

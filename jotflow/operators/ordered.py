@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MAX_SLICES = 16_384
-_SLICES_PER_TASK = 8
-_SAMPLES_PER_SLICE = 8
+from jotflow.operators.skew import MAX_SLICES, sample_for, slice_count
+
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -99,26 +98,25 @@ class Ordered:
         like: DataFrame | None = None,
         slices: int | None = None,
     ):
-        self._keys = list(keys)
         self._by = [F.expr(expression) for expression in by]
         parts = [F.xxhash64(*keys), *self._by]
         place = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts))).alias("_place")
-        slices = min(slices or _default_slices(rows), MAX_SLICES)
+        slices = min(slices or slice_count(rows.sparkSession), MAX_SLICES)
         cuts = _sample_cuts((rows if like is None else like).select(place), slices)
-        self._sliced = rows.select("*", place).withColumn("_slice", _count_cuts_passed(cuts, slices)).drop("_place")
+        self._sliced = _with_slice(rows.select("*", F.struct(*keys).alias("_group"), place), cuts, slices)
 
     def add(self, **columns: Running | Previous) -> "Ordered":
         """Add columns. A later call may build on them and reuses the same slices."""
-        in_slice = Window.partitionBy("_slice", *self._keys).orderBy(*self._by)
-        in_group = Window.partitionBy(*self._keys).orderBy("_slice")
-        group, order = F.struct(*self._keys).alias("_group"), F.struct(*self._by)
+        in_slice = Window.partitionBy("_slice", "_group").orderBy(*self._by)
+        in_group = Window.partitionBy("_group").orderBy("_slice")
+        order = F.struct(*self._by)
         carried = {name: f"_carried_{name}" for name in columns}
 
         carries = (
-            self._sliced.groupBy("_slice", *self._keys)
+            self._sliced.groupBy("_slice", "_group")
             .agg(*(column.summary(order).alias(name) for name, column in columns.items()))
             .select(
-                group,
+                "_group",
                 "_slice",
                 F.lag("_slice").over(in_group).alias("_slice_before"),
                 *(column.carry(F.col(name), in_group).alias(carried[name]) for name, column in columns.items()),
@@ -127,38 +125,31 @@ class Ordered:
         )
         extended = copy.copy(self)
         extended._sliced = (
-            self._sliced.select("*", *(column.within(in_slice).alias(name) for name, column in columns.items()), group)
+            self._sliced.select("*", *(column.within(in_slice).alias(name) for name, column in columns.items()))
             # One group continues across each cut, so there are at most MAX_SLICES carries.
             .join(F.broadcast(carries), ["_slice", "_group"], "left")
             .withColumns({name: column.merge(F.col(name), F.col(carried[name])) for name, column in columns.items()})
-            .drop("_group", "_slice_before", *carried.values())
+            .drop("_slice_before", *carried.values())
         )
         return extended
 
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
-
-
-def _default_slices(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return tasks * _SLICES_PER_TASK
+        return self._sliced.drop("_group", "_slice")
 
 
 def _sample_cuts(places: DataFrame, slices: int) -> Column:
     """A constant, sorted array of fewer than ``slices`` places that divide the rows about evenly."""
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(places.count(), 1))
-    sample = places.sample(fraction, seed=0).agg(F.sort_array(F.collect_set("_place")).alias("sample"))
+    sample = sample_for(places, slices).agg(F.sort_array(F.collect_set("_place")).alias("sample"))
     cuts = F.expr(f"filter(sample, (place, i) -> i > 0 AND i % ceil(size(sample) / {slices}) = 0)")
     text = sample.select(F.to_json(cuts, _EXACT_TIMES)).first()[0]
     return F.from_json(F.lit(text), ArrayType(places.schema["_place"].dataType), _EXACT_TIMES)
 
 
-def _count_cuts_passed(cuts: Column, slices: int) -> Column:
-    """How many cuts lie at or before a row's place, by bisection."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= F.col("_place"), passed + stride).otherwise(passed)
-
-    strides = ", ".join(str(1 << power) for power in reversed(range(max(slices - 1, 1).bit_length())))
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
+    """Number each row's slice by the cuts at or before its place. The bisection is unrolled so that it is compiled."""
+    passed = F.lit(0)
+    for power in reversed(range(max(slices - 1, 1).bit_length())):
+        further = passed + (1 << power)
+        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed))
+        passed = F.col("_slice")
+    return rows.drop("_place")

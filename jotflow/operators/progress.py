@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jotflow.functions.records import GROUP_PARTITION, GROUP_RECORD, PARTITION, RECORD
-from jotflow.operators.offsets import partition_bounds, with_high_offset_at, with_tail_totals
+from jotflow.operators.offsets import (
+    distinct_records,
+    in_partitions,
+    partition_bounds,
+    with_high_offset_at,
+    with_tail_totals,
+)
 from jotflow.operators.ordered import Ordered, row_number, running_min, running_sum
-from jotflow.operators.relational import lookup
 from jotflow.operators.retention import with_policy
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 
@@ -75,15 +81,22 @@ def start_offsets(groups: DataFrame, saved: DataFrame, log: DataFrame) -> DataFr
     start = """CASE start_rule WHEN 'saved' THEN committed_offset
                    WHEN 'latest' THEN coalesce(end_at_joining, low_offset) ELSE low_offset END"""
     ruled = materialize(group_positions(groups, saved, partition_bounds(log)).withColumn("start_rule", F.expr(rule)))
-    searched = lookup(log, ruled.where("start_rule = 'latest'").select(PARTITION).distinct(), PARTITION, "left_semi")
-    return with_high_offset_at(ruled, searched, "joined_at", "end_at_joining").selectExpr(
-        *GROUP_PARTITION, "start_rule", f"{start} AS start_offset"
-    )
+    searched = in_partitions(log, ruled.where("start_rule = 'latest'"))
+    placed = with_high_offset_at(ruled, searched, "joined_at", "end_at_joining", like=log)
+    return materialize(placed.selectExpr(*GROUP_PARTITION, "start_rule", f"{start} AS start_offset"))
+
+
+def wanted_records(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each record that at least one group has yet to read, once."""
+    earliest = starts.groupBy(PARTITION).agg(F.min("start_offset").alias("wanted_from"))
+    offered = lookup(log, earliest, PARTITION, spread_by="record_offset")
+    return distinct_records(offered.where("record_offset >= wanted_from").drop("wanted_from"))
 
 
-def records_from(log: DataFrame, starts: DataFrame) -> DataFrame:
+def records_from(log: DataFrame, starts: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """One row per group and record at or after the group's start_offset in the record's partition."""
-    offered = log.join(starts.select(*GROUP_PARTITION, "start_offset"), PARTITION)
+    readers = starts.select(*GROUP_PARTITION, "start_offset")
+    offered = lookup(log, readers, PARTITION, spread_by="record_offset", like=like)
     return offered.where("record_offset >= start_offset").drop("start_offset")
 
 
@@ -106,9 +119,10 @@ def unread_expiry_risk(
         "expiring": upcoming & (deadline < F.lit(run_time + timedelta(hours=24))),
     }
     totals = with_tail_totals(
-        materialize(_backlog_starts(groups, commits, log)),
+        _backlog_starts(groups, commits, log),
         records,
         "start_offset",
+        like=log,
         **{name: running_sum(test.cast("int")) for name, test in counted.items()},
         next_deadline=running_min(F.when(upcoming, deadline)),
     )
@@ -120,4 +134,5 @@ def unread_expiry_risk(
 
 def _backlog_starts(groups: DataFrame, commits: DataFrame, log: DataFrame) -> DataFrame:
     positions = group_positions(groups, latest_readings(commits), partition_bounds(log))
-    return positions.selectExpr(*GROUP_PARTITION, "coalesce(committed_offset, low_offset) AS start_offset")
+    starts = positions.withColumn("start_offset", F.coalesce("committed_offset", "low_offset"))
+    return materialize(starts.where("start_offset < high_offset").select(*GROUP_PARTITION, "start_offset"))

@@ -7,7 +7,8 @@ from jotflow.functions.records import ARRIVAL, PARTITION, RECORD
 from jotflow.functions.times import micros_between, utc_date
 from jotflow.operators.offsets import partition_bounds
 from jotflow.operators.ordered import Ordered, running_sum
-from jotflow.operators.relational import first_per_key, lookup
+from jotflow.operators.relational import first_per_key
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 
@@ -60,10 +61,10 @@ def acks_level_report(receipts: DataFrame) -> DataFrame:
         .groupBy(*day, "wait")
         .agg(F.count("*").alias("receipts"), F.count_if("failed").alias("failures"), F.count("wait").alias("waited"))
     )
-    totals = histogram.groupBy(day).agg(F.sum("waited").alias("waits"))
+    totals = materialize(histogram.groupBy(day).agg(F.sum("waited").alias("waits")))
     cumulative = Ordered(histogram, day, ["wait"]).add(reached=running_sum("waited")).rows()
     return (
-        lookup(cumulative, totals, day)
+        lookup(cumulative, totals, day, spread_by="wait", like=histogram)
         .groupBy(day)
         .agg(
             F.sum("receipts").alias("sends"),
@@ -86,10 +87,10 @@ def reconcile_receipts(receipts: DataFrame, log: DataFrame) -> DataFrame:
     stored = log.selectExpr(*RECORD, "msg_key AS stored_key", "record_ts").distinct()
     verdict = """CASE WHEN record_ts IS NULL THEN if(record_offset < low_offset, 'expired', 'missing')
                       WHEN msg_key <=> stored_key THEN 'stored' ELSE 'other_record' END AS verdict"""
-    checked = (
-        lookup(receipts.where(is_confirmed), partition_bounds(log), PARTITION, "left")
-        .join(stored, RECORD, "left")
-        .selectExpr("receipt_id", "topic", "acks", verdict, "if(msg_key <=> stored_key, record_ts, NULL) AS stored_at")
+    confirmed = receipts.where(is_confirmed)
+    bounded = lookup(confirmed, materialize(partition_bounds(log)), PARTITION, "left", spread_by="receipt_id")
+    checked = lookup(bounded, stored, RECORD, "left", spread_by="receipt_id", like=confirmed).selectExpr(
+        "receipt_id", "topic", "acks", verdict, "if(msg_key <=> stored_key, record_ts, NULL) AS stored_at"
     )
     return checked.unionByName(others, allowMissingColumns=True).distinct()
 

@@ -1,4 +1,4 @@
-"""Small building blocks that stay balanced when one key holds a large share of the rows."""
+"""Small building blocks that the other operators share."""
 
 from collections.abc import Sequence
 
@@ -21,23 +21,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *tot
     return _extreme_per_key(F.max, rows, key, order, totals)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a summary that was aggregated by the same key.
-
-    Spark broadcasts the summary if its size allows. Otherwise it can split a hot key over many
-    tasks, but only if both sides come straight from a shuffle. The rebalance keeps the summary's
-    aggregation from being fused into the join, where it would rule that out.
-    """
-    return rows.join(summary.hint("rebalance"), list(key), how)
-
-
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 
     A filter on a plain projected column is pushed down with a copy of the whole expression for each
     mention. It cannot be pushed below the one-row generator used here.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = rows.withColumns({f"_{name}": value for name, value in columns.items()})
+    fields = ", ".join(f"_{name} AS {name}" for name in columns)
+    return computed.selectExpr(*(name for name in rows.columns if name not in columns), f"inline(array(struct({fields})))")
 
 
 def with_parsed_json(rows: DataFrame, text: Column) -> DataFrame:

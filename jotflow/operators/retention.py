@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jotflow.functions.records import LOG_COLUMNS, PARTITION, RECORD, record_size
 from jotflow.operators.offsets import distinct_records, offset_words
 from jotflow.operators.ordered import Ordered, running_sum
+from jotflow.operators.skew import lookup
 
 DEFAULT_RETENTION_MS = 604_800_000
 
@@ -32,7 +33,7 @@ def with_policy(log: DataFrame, topics: DataFrame) -> DataFrame:
     )
     retention = f"coalesce(retention_ms, {DEFAULT_RETENTION_MS})"
     expiry = f"timestamp_micros(try_add(unix_micros(record_ts), try_multiply({retention}, 1000)))"
-    return log.join(policies, "topic", "left").selectExpr(
+    return lookup(log, policies, ["topic"], "left", spread_by="record_offset").selectExpr(
         *LOG_COLUMNS,
         "is_compacted IS TRUE AS is_compacted",
         "size_limit",

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from jotflow.functions.text import hashtags
 from jotflow.operators.graph import connected_components, link_within_groups, nearest_sources
 from jotflow.operators.inbox import task_text
-from jotflow.operators.relational import lookup, with_computed
+from jotflow.operators.relational import with_computed
 from jotflow.operators.routing import own_notebooks
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
 
 # Tags shorter than this are too often one edit apart by chance.
@@ -19,28 +20,22 @@ _PIECE = 256
 
 def tag_usage(tasks: DataFrame, task_lists: DataFrame, routes: DataFrame) -> DataFrame:
     """Per tag, how often, in how many tasks and by how many accounts it is used, and whether it has a route."""
+    owned = lookup(tasks, task_lists.select("list_id", "account_id"), ["list_id"], "left", spread_by="task_id")
     # Sorting brings a task's repeats together, so that the first of each can count for the task.
     uses = (
-        _task_tags(tasks, "list_id", "updated_at")
-        .selectExpr("list_id", "updated_at", "get(tags, 0) AS first_tag", "sort_array(tags) AS tags")
+        _task_tags(owned, "account_id", "updated_at")
+        .selectExpr("account_id", "updated_at", "get(tags, 0) AS first_tag", "sort_array(tags) AS tags")
         .select("*", F.posexplode("tags").alias("place", "tag"))
         .withColumn("is_new", F.expr("tag IS DISTINCT FROM get(tags, place - 1)"))
     )
-    counts = ("uses", "task_count", "first_count")
     return (
-        uses.groupBy("tag", "list_id")
+        uses.groupBy("tag")
         .agg(
             F.count("*").alias("uses"),
             F.count_if("is_new").alias("task_count"),
             F.expr("count_if(is_new AND tag = first_tag) AS first_count"),
-            F.max("updated_at").alias("last_used"),
-        )
-        .join(task_lists, "list_id", "left")
-        .groupBy("tag")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
             F.count_distinct("account_id").alias("accounts"),
-            F.max("last_used").alias("last_used"),
+            F.max("updated_at").alias("last_used"),
         )
         .join(routes.selectExpr("category AS tag", "true AS has_route"), "tag", "left")
         .fillna(False)
@@ -63,16 +58,16 @@ def tag_pairs(tasks: DataFrame, piece: int = _PIECE) -> DataFrame:
         .selectExpr("tasks", f"slice(tags, i, {piece}) AS front", f"if(i = j, NULL, slice(tags, j, {piece})) AS back")
         .repartition("front", "back")
     )
-    pairs = (
+    pairs = materialize(
         piece_pairs.selectExpr("*", "posexplode(front) AS (place, earlier)")
         .selectExpr("tasks", "earlier", f"explode(coalesce(back, slice(front, place + 2, {piece}))) AS later")
         .groupBy(F.least("earlier", "later").alias("tag_a"), F.greatest("earlier", "later").alias("tag_b"))
         .agg(F.sum("tasks").alias("together"), F.expr("sum(if(earlier < later, tasks, 0)) AS a_first"))
     )
-    totals = lists.select(F.explode("tags").alias("tag"), "tasks").groupBy("tag").agg(F.sum("tasks"))
+    totals = materialize(lists.select(F.explode("tags").alias("tag"), "tasks").groupBy("tag").agg(F.sum("tasks")))
+    with_first = lookup(pairs, totals.toDF("tag_a", "tasks_a"), ["tag_a"], spread_by="tag_b")
     return (
-        pairs.transform(lookup, totals.toDF("tag_a", "tasks_a"), ["tag_a"])
-        .transform(lookup, totals.toDF("tag_b", "tasks_b"), ["tag_b"])
+        lookup(with_first, totals.toDF("tag_b", "tasks_b"), ["tag_b"], spread_by="tag_a", like=pairs)
         .withColumn("jaccard", F.expr("together / (tasks_a + tasks_b - together)"))
         .select("tag_a", "tag_b", "together", "tasks_a", "tasks_b", "jaccard", "a_first")
     )
@@ -88,12 +83,13 @@ def spelling_families(tasks: DataFrame, piece: int = _PIECE) -> DataFrame:
         .withColumn("node", F.expr("if(length(tag) > 32, sha2(tag, 256), tag)"))
     )
     patterns = _wildcard_patterns(tags.where(F.length("tag") >= MIN_SPELLING_LENGTH), piece)
-    components = materialize(connected_components(link_within_groups(patterns)))
+    components = connected_components(link_within_groups(patterns))
     members = tags.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     families = members.groupBy("component").agg(
         F.expr("min_by(tag, struct(-task_count, tag)) AS family_tag"), F.count("*").alias("family_size")
     )
-    return lookup(members, families, ["component"]).select("tag", "task_count", "family_tag", "family_size")
+    named = lookup(members, families, ["component"], spread_by="tag", like=components)
+    return named.select("tag", "task_count", "family_tag", "family_size")
 
 
 def nearest_routed_tags(tasks: DataFrame, routes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jotflow.functions.text import hashtags, without_hashtags, words
 from jotflow.operators.inbox import task_text
 from jotflow.operators.ordered import Ordered, row_number
-from jotflow.operators.relational import lookup, with_computed
+from jotflow.operators.relational import with_computed
 from jotflow.operators.routing import own_notebooks
 from jotflow.session import materialize
 
@@ -72,8 +72,7 @@ def cluster_unrouted(tasks: DataFrame, routes: DataFrame, clusters: int = 20, pa
 def describe_clusters(clustered: DataFrame, top_words: int = 8) -> DataFrame:
     """Each cluster's number of tasks and its typical words: those frequent in it and rare elsewhere."""
     uses = clustered.select("cluster_no", F.explode("words").alias("word")).groupBy("cluster_no", "word").count()
-    overall = uses.groupBy("word").agg(F.sum("count").alias("overall"))
-    scored = materialize(lookup(uses, overall, ["word"]).selectExpr("cluster_no", "word", "count / overall * count AS score"))
+    scored = materialize(uses.withColumn("score", F.expr("count / sum(count) OVER (PARTITION BY word) * count")))
     typical = (
         Ordered(scored, ["cluster_no"], ["-score", "word"])
         .add(rank=row_number())

@@ -1,7 +1,6 @@
 """Streaming jobs. Each drains its input, or keeps running in watch mode, and returns what it has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jotflow.functions.records import PARTITION, RECORD
 from jotflow.operators.decoding import decode_notes

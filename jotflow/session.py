@@ -7,6 +7,8 @@ from functools import cache
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+from jotflow.sources.folders import Folder
+
 DEFAULTS = {
     "spark.app.name": "jotflow",
     "spark.ui.enabled": "false",
@@ -14,7 +16,6 @@ DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,11 +45,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they survive the loss of any executor."""
+    """Compute rows once into a table in the shared folder, which is removed when the application ends.
+
+    The table cuts the lineage, survives the loss of any executor, and tells Spark the rows' real size.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        rows.write.parquet(scratch.path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
 @cache

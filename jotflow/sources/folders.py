@@ -46,6 +46,15 @@ class Folder:
             self._files.delete(draft._location, True)
             raise
 
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Give a new folder to fill, which is removed again when the application ends."""
+        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield scratch
+        finally:
+            self._files.deleteOnExit(scratch._location)
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -9,7 +9,6 @@ from jotflow.operators.attempts import skipped_on_purpose
 from jotflow.operators.bursts import merge_spans, send_spans
 from jotflow.operators.decoding import decode_notes
 from jotflow.operators.progress import group_lag
-from jotflow.operators.relational import lookup
 from jotflow.operators.routing import route
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable, KeyedTable, SnapshotTable
@@ -151,7 +150,7 @@ class PublishBursts(StreamJob):
         self.receipts.append(unseen(rows, self.receipts, batch, ["receipt_id"], "sent_at"), batch)
         fresh = self.receipts.read(batch, batch)
         reach = fresh.groupBy("producer_id").agg((F.unix_micros(F.min("sent_at")) - self.gap).alias("reach"))
-        touched = lookup(self.bursts(), reach, ["producer_id"]).where("unix_micros(ended_at) >= reach").drop("reach")
+        touched = self.bursts().join(reach, "producer_id").where("unix_micros(ended_at) >= reach").drop("reach")
         merged = merge_spans(touched.unionByName(send_spans(fresh, self.gap)), self.gap)
         # A burst that now starts earlier, or was absorbed, leaves its old key behind with no sends.
         vacated = touched.select(self.spans.key).join(merged, self.spans.key, "left_anti")
