@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from jotflow.operators.relational import with_computed
 from jotflow.operators.skew import MAX_SLICES, sample_for, slice_count
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+from jotflow.session import materialize
 
 
 @dataclass(frozen=True)
@@ -99,8 +98,10 @@ class Ordered:
         slices: int | None = None,
     ):
         self._by = [F.expr(expression) for expression in by]
-        parts = [F.xxhash64(*keys), *self._by]
-        place = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts))).alias("_place")
+        parts = F.struct(*(part.alias(f"p{i}") for i, part in enumerate([F.xxhash64(*keys), *self._by])))
+        # With exactly the type of the cuts, a row's place is not converted anew for each comparison.
+        place_type = rows.select(parts).dtypes[0][1]
+        place = parts.cast(place_type).alias("_place")
         slices = min(slices or slice_count(rows.sparkSession), MAX_SLICES)
         cuts = _sample_cuts((rows if like is None else like).select(place), slices)
         self._sliced = _with_slice(rows.select("*", F.struct(*keys).alias("_group"), place), cuts, slices)
@@ -138,11 +139,13 @@ class Ordered:
 
 
 def _sample_cuts(places: DataFrame, slices: int) -> Column:
-    """A constant, sorted array of fewer than ``slices`` places that divide the rows about evenly."""
+    """A sorted array of fewer than ``slices`` places that divide the rows about evenly.
+
+    It is stored, so that every task and every retry sees the same cuts.
+    """
     sample = sample_for(places, slices).agg(F.sort_array(F.collect_set("_place")).alias("sample"))
-    cuts = F.expr(f"filter(sample, (place, i) -> i > 0 AND i % ceil(size(sample) / {slices}) = 0)")
-    text = sample.select(F.to_json(cuts, _EXACT_TIMES)).first()[0]
-    return F.from_json(F.lit(text), ArrayType(places.schema["_place"].dataType), _EXACT_TIMES)
+    cuts = f"filter(sample, (place, i) -> i > 0 AND i % ceil(size(sample) / {slices}) = 0) AS cuts"
+    return materialize(sample.selectExpr(cuts)).scalar()
 
 
 def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
@@ -152,4 +155,5 @@ def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
         further = passed + (1 << power)
         rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed))
         passed = F.col("_slice")
-    return rows.drop("_place")
+    # Left as a plain column, the join key would be traced back through all steps, tripling at each.
+    return with_computed(rows.drop("_place"), _slice=passed)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from jotflow.operators.relational import with_computed
 from jotflow.operators.routing import own_notebooks
 from jotflow.session import materialize
 
-# Words are hashed to a fixed number of features, so a model's size does not depend on the data.
-_CLASSIFIER_FEATURES = 1 << 16
-_CLUSTER_FEATURES = 1 << 14
+# The models have a bounded number of features, however much data there is.
+_VOCABULARY = 1 << 18
+_HASHED_FEATURES = 1 << 14
 
 
 def suggest_categories(tasks: DataFrame, routes: DataFrame, holdout_from: datetime) -> DataFrame:
@@ -35,17 +35,18 @@ def suggest_categories(tasks: DataFrame, routes: DataFrame, holdout_from: dateti
         .where("first_tag IS NULL OR true_category IS NOT NULL")
         .select("task_id", role.alias("task_role"), "true_category", _distinct_words().alias("words"))
     )
-    features = _hashed(texts, _CLASSIFIER_FEATURES, "features")
-    training, wanted = features.where("task_role IS NULL"), features.where("task_role IS NOT NULL")
+    training, wanted = texts.where("task_role IS NULL"), texts.where("task_role IS NOT NULL")
     columns = "task_id", "task_role", "true_category"
 
     numbering = StringIndexer(inputCol="true_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     if not numbering.labels:
         return wanted.selectExpr(*columns, "string(NULL) AS suggested", "double(NULL) AS confidence")
-    model = NaiveBayes(smoothing=0.1).fit(numbering.transform(training))
+    # A learned vocabulary leaves out unseen words, which as hashed features would favour the rare categories.
+    known = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY).fit(training)
+    model = NaiveBayes(smoothing=0.3).fit(known.transform(numbering.transform(training)))
     naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=numbering.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(model.transform(wanted)).select(*columns, "suggested", confidence)
+    return naming.transform(model.transform(known.transform(wanted))).select(*columns, "suggested", confidence)
 
 
 def cluster_unrouted(tasks: DataFrame, routes: DataFrame, clusters: int = 20, passes: int = 10) -> DataFrame:
@@ -59,13 +60,13 @@ def cluster_unrouted(tasks: DataFrame, routes: DataFrame, clusters: int = 20, pa
         return texts.withColumn("cluster_no", F.lit(0))
 
     # Each text is learned from once, so that mass copies of one cannot pull all centres their way.
-    training = _hashed(materialize(texts.select("words").distinct()), _CLUSTER_FEATURES, "present")
+    training = _hashed(materialize(texts.select("words").distinct()))
     rarity = IDF(inputCol="present", minDocFreq=2).fit(training).idf
     # No weight may be 0, or a text could be left without a direction to compare.
     weighting = ElementwiseProduct(inputCol="present", outputCol="features", scalingVec=rarity + 0.01)
     kmeans = KMeans(k=clusters, maxIter=passes, distanceMeasure="cosine", initMode="random", seed=0)
     model = kmeans.fit(weighting.transform(training))
-    placed = model.transform(weighting.transform(_hashed(texts, _CLUSTER_FEATURES, "present")))
+    placed = model.transform(weighting.transform(_hashed(texts)))
     return placed.select(*texts.columns, F.col("prediction").alias("cluster_no"))
 
 
@@ -98,5 +99,5 @@ def _distinct_words() -> Column:
     return F.split(F.array_join(F.sort_array(F.array_distinct(words(F.col("clean_text")))), " "), " ")
 
 
-def _hashed(texts: DataFrame, features: int, column: str) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol=column, numFeatures=features, binary=True).transform(texts)
+def _hashed(texts: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True).transform(texts)

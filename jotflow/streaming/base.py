@@ -1,8 +1,9 @@
 """What all streaming jobs have in common: saved progress, restarts and repeated rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from functools import partial
 from threading import Event
 from typing import Self
 
@@ -56,9 +57,6 @@ class StreamJob(Job, ABC):
             .writeStream.foreachBatch(self.write)
             .trigger(**(watching if self.settings.watch else {"availableNow": True}))
         )
-        for name, value in _STATE_SETTINGS.items():
-            if self.spark.conf.get(name, None) is None:
-                self.spark.conf.set(name, value)
         return writer.start(outputMode=self.output_mode, checkpointLocation=(self.folder / "checkpoint").path)
 
     def run(self, *streams: DataFrame) -> Self:
@@ -84,24 +82,47 @@ class StreamJob(Job, ABC):
         self._stopping.set()
 
 
+class StatefulStreamJob(StreamJob):
+    """A job whose ``prepare`` keeps state in Spark's state store."""
+
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        for name, value in _STATE_SETTINGS.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
+        return super().start(*streams)
+
+    @staticmethod
+    def catch_up(rows: DataFrame, table: AppendTable, batch: int) -> None:
+        """Compute a replayed batch that the table would skip, because only computing it advances the state."""
+        if table.has(batch):
+            rows.write.save(format="noop", mode="append")
+
+
 class StreamGroup(Job):
     """Several streaming jobs in subfolders of one output folder, which are started and stopped together."""
 
-    def run_members(self, members: Mapping[StreamJob, DataFrame]) -> None:
-        """Drain each job's stream in turn, or in watch mode run them side by side until one of them ends."""
+    members: Sequence[StreamJob]
+
+    def run_members(self, *streams: DataFrame) -> Self:
+        """Drain one stream per member in turn, or in watch mode run them side by side until one of them ends."""
+        runs = [partial(job.run, stream) for job, stream in zip(self.members, streams, strict=True)]
         if not self.settings.watch:
-            for job, stream in members.items():
-                job.run(stream)
-            return
-        with ThreadPoolExecutor(len(members)) as pool:
-            running = [pool.submit(job.run, stream) for job, stream in members.items()]
+            for run in runs:
+                run()
+            return self
+        with ThreadPoolExecutor(len(runs)) as pool:
+            running = [pool.submit(run) for run in runs]
             try:
                 wait(running, return_when=FIRST_COMPLETED)
             finally:
-                for job in members:
-                    job.stop()
+                self.stop()
         for ended in running:
             ended.result()
+        return self
+
+    def stop(self) -> None:
+        for job in self.members:
+            job.stop()
 
 
 def unseen(rows: DataFrame, stored: AppendTable, batch: int, key: Sequence[str], time: str) -> DataFrame:

@@ -12,7 +12,7 @@ from jotflow.operators.relational import first_per_key, last_per_key
 from jotflow.settings import Settings
 from jotflow.sources.schemas import SCHEMAS
 from jotflow.sources.store import AppendTable, KeyedTable
-from jotflow.streaming.base import StreamGroup, StreamJob, unseen
+from jotflow.streaming.base import StatefulStreamJob, StreamGroup, StreamJob, unseen
 
 LOG = SCHEMAS["topic_log"]
 
@@ -71,10 +71,10 @@ class Subscribers(StreamGroup):
     def __init__(self, spark: SparkSession, names: Sequence[str], settings: Settings = Settings()):
         super().__init__(spark, settings)
         self.mirrors = {name: LogMirror(spark, self.settings_for(name)) for name in names}
+        self.members = list(self.mirrors.values())
 
     def run(self, log: DataFrame) -> "Subscribers":
-        self.run_members(dict.fromkeys(self.mirrors.values(), log))
-        return self
+        return self.run_members(*[log] * len(self.members))
 
     def positions(self) -> DataFrame:
         each = (mirror.positions().select(F.lit(name).alias("subscriber"), "*") for name, mirror in self.mirrors.items())
@@ -100,7 +100,7 @@ class NoteDedup(StreamJob):
         self.notes.append(firsts.join(self.notes.read(last=batch - 1), "note_key", "left_anti"), batch)
 
 
-class RecentNoteDedup(NoteDedup):
+class RecentNoteDedup(NoteDedup, StatefulStreamJob):
     """Drops the copies of a note that follow within the log's retention, and then forgets the note.
 
     A copy after that passes as a new note. A record that arrives when it is already older than the
@@ -125,6 +125,7 @@ class RecentNoteDedup(NoteDedup):
         )
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        self.catch_up(rows, self.notes, batch)
         self.notes.append(rows, batch)
 
 

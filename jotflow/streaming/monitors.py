@@ -12,7 +12,7 @@ from jotflow.operators.progress import group_lag
 from jotflow.operators.routing import route
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable, KeyedTable, SnapshotTable
-from jotflow.streaming.base import StreamJob, unseen
+from jotflow.streaming.base import StatefulStreamJob, StreamJob, unseen
 
 
 class RouteCounts(StreamJob):
@@ -52,7 +52,7 @@ class RouteCounts(StreamJob):
         self.hourly.replace(totals, batch)
 
 
-class LiveLag(StreamJob):
+class LiveLag(StatefulStreamJob):
     """Keeps each group's lag current from the streams of records and of progress readings.
 
     The state has one entry per partition for its bounds and one per group and partition for the
@@ -88,13 +88,14 @@ class LiveLag(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        self.catch_up(rows, self.offsets.changes, batch)
         self.offsets.upsert(rows, batch)
         offsets = self.offsets.read()
         bounds = offsets.where("group_id IS NULL").select(*PARTITION, "low_offset", "high_offset")
         self.lag.replace(group_lag(self.groups, offsets.where("group_id IS NOT NULL"), bounds), batch)
 
 
-class OverdueWrites(StreamJob):
+class OverdueWrites(StatefulStreamJob):
     """Flags the records that no consumer wrote or skipped in time.
 
     A stream join would need a watermark and could not take a flag back. Instead both streams update
@@ -120,6 +121,7 @@ class OverdueWrites(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        self.catch_up(rows, self.deadlines.changes, batch)
         self.deadlines.upsert(rows.where("due_at IS NOT NULL"), batch)
 
     def overdue(self) -> DataFrame:

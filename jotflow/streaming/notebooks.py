@@ -66,7 +66,7 @@ class WatchTasksToNotebooks(StreamGroup):
         super().__init__(spark, settings)
         self.producer = InboxWatcher(spark, task_lists, self.settings_for("producer"))
         self.consumer = TopicSubscriber(spark, routes, replace(self.settings_for("consumer"), poll_seconds=1))
+        self.members = [self.producer, self.consumer]
 
     def run(self, polls: DataFrame) -> "WatchTasksToNotebooks":
-        self.run_members({self.producer: polls, self.consumer: self.producer.topic.stream(self.settings.batch_bytes)})
-        return self
+        return self.run_members(polls, self.producer.topic.stream(self.settings.batch_bytes))
