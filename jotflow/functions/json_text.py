@@ -45,7 +45,8 @@ def strings_at(value: Column, path: str) -> Column:
 def json_type(value: Column) -> Column:
     """JSON's name for a variant's type: string, number, boolean, null, array or object."""
     name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return F.when(name.isin("string", "boolean", "array", "object"), name).when(name == "void", "null").otherwise("number")
+    same_in_json = name.isin("string", "boolean", "array", "object")
+    return F.when(same_in_json, name).when(name == "void", "null").otherwise("number")
 
 
 def ascii_object(**members: Column) -> Column:

@@ -74,7 +74,7 @@ class Producer(Publisher):
 
         done = self.handled.read().where("outcome <> 'rejected'")
         waiting = inbox.open_tasks(task_lists, tasks, self.settings.list_name).join(done, "task_id", "left_anti")
-        self.publish(waiting.select("task_id", "account_id", "title", "notes", "ingest_ts"), self.topic.next_number())
+        self.publish(waiting.select("task_id", "account_id", "title", "notes", "ingest_ts"), self.handled.next_number())
 
         outcomes = self.handled.read().groupBy("task_id").agg(F.max_by("outcome", "batch").alias("outcome"))
         self.tasks.replace(inbox.complete_tasks(tasks, outcomes))

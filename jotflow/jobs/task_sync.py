@@ -7,7 +7,9 @@ from jotflow.operators.polls import VERDICTS, exported_versions, merge_versions,
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable, SnapshotTable
 
-_TASK = "task_id string, list_id string, title string, notes string, status string, hidden boolean, updated_at timestamp"
+_TASK = (
+    "task_id string, list_id string, title string, notes string, status string, hidden boolean, updated_at timestamp"
+)
 _SIGHTING = "fetched_at timestamp, poll_id bigint, item_no int"
 RESPONSES = f"{_SIGHTING}, {_TASK}, raw_item string, raw_body string, verdict string"
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jotflow.functions.records import GROUP_PARTITION, GROUP_RECORD, NO_OFFSET, RECORD
+from jotflow.functions.times import micros_between
 from jotflow.operators.decoding import validate
 from jotflow.operators.offsets import in_partitions, with_records_from
 from jotflow.operators.ordered import Ordered, Previous, running_sum
@@ -64,7 +65,8 @@ def consumer_sessions(attempts: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_processed AND NOT is_skipped) AS failed"),
         )
     )
-    first_tries = first_per_key(attempts.select(*GROUP_RECORD, *ATTEMPT_ORDER, "session_id"), GROUP_RECORD, ATTEMPT_ORDER)
+    tries = attempts.select(*GROUP_RECORD, *ATTEMPT_ORDER, "session_id")
+    first_tries = first_per_key(tries, GROUP_RECORD, ATTEMPT_ORDER)
     return (
         totals.join(first_tries.groupBy(session).agg(F.count("*").alias("first_tries")), session, "left")
         .withColumn("redelivered", F.expr("tries - coalesce(first_tries, 0)"))
@@ -72,6 +74,29 @@ def consumer_sessions(attempts: DataFrame) -> DataFrame:
     )
 
 
+def partition_handovers(attempts: DataFrame) -> DataFrame:
+    """Each time that a partition passed from one session of a group to another, by a restart or a rebalance.
+
+    pause_micros is the time between their attempts, and offsets_repeated how far the new one went back.
+    """
+    tries = attempts.select(*GROUP_RECORD, *ATTEMPT_ORDER, "session_id")
+    return (
+        Ordered(tries.distinct(), GROUP_PARTITION, ATTEMPT_ORDER, like=tries)
+        .add(before=Previous(F.struct("session_id", "attempted_at", "record_offset")))
+        .rows()
+        .where("before.session_id <> session_id")
+        .select(
+            *GROUP_PARTITION,
+            "attempt_id",
+            F.col("before.session_id").alias("from_session"),
+            F.col("session_id").alias("to_session"),
+            F.col("attempted_at").alias("resumed_at"),
+            micros_between("before.attempted_at", "attempted_at").alias("pause_micros"),
+            F.expr("greatest(before.record_offset + 1 - record_offset, 0) AS offsets_repeated"),
+        )
+    )
+
+
 def write_outages(attempts: DataFrame) -> DataFrame:
     """Each unbroken run of failed writes of a group, with its recovery and the records that it never wrote."""
     writes = attempts.where("was_written OR err = 'write_failed'").select(*GROUP_RECORD, *ATTEMPT_ORDER, "was_written")

@@ -30,7 +30,11 @@ def delivery_audit(log: DataFrame, attempts: DataFrame) -> DataFrame:
         attempts.select("attempt_id", *GROUP_RECORD, "was_written", skipped_on_purpose().alias("was_skipped"))
         .distinct()
         .groupBy(GROUP_RECORD)
-        .agg(F.count("*").alias("tries"), F.count_if("was_written").alias("writes"), F.max("was_skipped").alias("skipped"))
+        .agg(
+            F.count("*").alias("tries"),
+            F.count_if("was_written").alias("writes"),
+            F.max("was_skipped").alias("skipped"),
+        )
     )
     positions = attempts.where("was_committed").groupBy(GROUP_PARTITION).agg(last_committed_offset().alias("position"))
     assigned = materialize(

@@ -57,5 +57,9 @@ def duplicate_note_groups(log: DataFrame) -> DataFrame:
         .where("group_size >= 2")
     )
     return lookup(grouped, groups, ["component"], spread_by="record_offset").selectExpr(
-        *RECORD, "first.partition_no AS first_partition", "first.record_offset AS first_offset", "group_size", "group_ids"
+        *RECORD,
+        "first.partition_no AS first_partition",
+        "first.record_offset AS first_offset",
+        "group_size",
+        "group_ids",
     )

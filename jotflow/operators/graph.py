@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
+        lower = F.least(*(F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in ("a", "b")))
         merge = materialize(ends.groupBy(F.col("a").alias("node")).agg(F.min(lower)["node"].alias("component")))
         merges.append(merge)
         edges = materialize(_simple(_renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)))

@@ -48,7 +48,9 @@ def missing_inboxes(task_lists: DataFrame, list_name: str) -> DataFrame:
     similar = F.when(loosely(title) == loosely(F.lit(list_name)), F.struct("list_position", "list_id", "title"))
     return (
         task_lists.groupBy("account_id")
-        .agg(F.count("*").alias("lists"), F.count_if(title == list_name).alias("exact"), F.min(similar).alias("similar"))
+        .agg(
+            F.count("*").alias("lists"), F.count_if(title == list_name).alias("exact"), F.min(similar).alias("similar")
+        )
         .where("exact = 0")
         .selectExpr("account_id", "lists", "similar.list_id AS similar_list_id", "similar.title AS similar_title")
     )

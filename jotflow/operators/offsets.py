@@ -92,7 +92,9 @@ def with_high_offset_at(probes: DataFrame, records: DataFrame, time: str, name:
     return found.select("probe.*", (F.col("highest") + 1).alias(name))
 
 
-def with_tail_totals(probes: DataFrame, records: DataFrame, offset: str, like: DataFrame, **totals: Running) -> DataFrame:
+def with_tail_totals(
+    probes: DataFrame, records: DataFrame, offset: str, like: DataFrame, **totals: Running
+) -> DataFrame:
     """Add aggregates over the distinct records at or after each probe's offset column in its partition.
 
     As in ``with_high_offset_at``, the probes are merged among the records rather than joined to them.
@@ -108,7 +110,9 @@ def with_records_from(probes: DataFrame, records: DataFrame, offset: str, name:
     """
     placed = probes.withColumn("word", F.shiftright(offset, 6))
     from_the_end = _merged(placed, offset_words(records), _with_word(like), "word", "word", "~word")
-    found = from_the_end.add(total=running_sum("records"), nearest=running_min(F.expr("nvl2(bits, (word, bits), NULL)")))
+    # A probe's total includes the whole of its own word, so that word's lower offsets are taken off again.
+    nearest_word = running_min(F.expr("if(probe IS NULL, struct(word, bits), NULL)"))
+    found = from_the_end.add(total=running_sum("records"), nearest=nearest_word)
     below = f"if(nearest.word = word, bit_count(nearest.bits & ~shiftleft(-1L, int(probe.{offset} & 63))), 0)"
     return found.rows().where("probe IS NOT NULL").selectExpr("probe.*", f"total - {below} AS {name}").drop("word")
 
@@ -153,7 +157,7 @@ def _with_word(log: DataFrame) -> DataFrame:
 
 
 def _merged(probes: DataFrame, records: DataFrame, like: DataFrame, probe_column: str, column: str, by: str) -> Ordered:
-    """Records and probes in one order per partition. A probe is packed into ``probe`` and follows the records it ties with."""
+    """Records and probes in one order per partition. A probe is packed into ``probe`` and comes last on a tie."""
     packed = probes.select(*PARTITION, F.col(probe_column).alias(column), F.struct("*").alias("probe"))
     places = like.select(*PARTITION, column).unionByName(packed, allowMissingColumns=True)
     merged = records.unionByName(packed, allowMissingColumns=True)

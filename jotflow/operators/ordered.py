@@ -8,16 +8,20 @@ work, never the result.
 """
 
 import copy
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jotflow.operators.relational import with_computed
 from jotflow.operators.skew import MAX_SLICES, sample_for, slice_count
 from jotflow.session import materialize
 
+# One task sorts this many rows faster than they could be sliced.
+MIN_SLICE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -85,8 +89,9 @@ class Ordered:
         rows: Read more than once, so they must be deterministic and should be cheap or materialized.
         keys: Columns that name a group.
         by: Columns or SQL expressions that order a group. Rows that tie come in any order.
-        like: Cheaper rows with about the same spread of these columns, to sample in place of ``rows``.
-        slices: Number of pieces for all groups together. By default it follows the size of the cluster.
+        like: Cheaper rows to count and sample in place of ``rows``: at least as many, and spread alike.
+        slices: Number of pieces for all groups together. By default it follows the size of the cluster,
+            and is 1 if all rows together are no more than ``spark.jotflow.minSliceRows``.
     """
 
     def __init__(
@@ -97,61 +102,67 @@ class Ordered:
         like: DataFrame | None = None,
         slices: int | None = None,
     ):
+        like = rows if like is None else like
+        count = like.count()
         self._by = [F.expr(expression) for expression in by]
-        parts = F.struct(*(part.alias(f"p{i}") for i, part in enumerate([F.xxhash64(*keys), *self._by])))
-        # With exactly the type of the cuts, a row's place is not converted anew for each comparison.
-        place_type = rows.select(parts).dtypes[0][1]
-        place = parts.cast(place_type).alias("_place")
-        slices = min(slices or slice_count(rows.sparkSession), MAX_SLICES)
-        cuts = _sample_cuts((rows if like is None else like).select(place), slices)
-        self._sliced = _with_slice(rows.select("*", F.struct(*keys).alias("_group"), place), cuts, slices)
+        self._slices = min(slices or _slices_for(count, rows.sparkSession), MAX_SLICES)
+        self._rows = rows.select("*", F.struct(*keys).alias("_group"))
+        if self._slices > 1:
+            parts = F.struct(*(part.alias(f"p{i}") for i, part in enumerate([F.xxhash64(*keys), *self._by])))
+            # With exactly the type of the stored cuts, a row's place is not converted anew for each comparison.
+            place = parts.cast(rows.select(parts).dtypes[0][1]).alias("_place")
+            cuts = _even_cuts(sample_for(like.select(place), count, self._slices), self._slices)
+            self._rows = _with_slice(self._rows.select("*", place), cuts, self._slices)
 
     def add(self, **columns: Running | Previous) -> "Ordered":
         """Add columns. A later call may build on them and reuses the same slices."""
-        in_slice = Window.partitionBy("_slice", "_group").orderBy(*self._by)
-        in_group = Window.partitionBy("_group").orderBy("_slice")
-        order = F.struct(*self._by)
-        carried = {name: f"_carried_{name}" for name in columns}
-
-        carries = (
-            self._sliced.groupBy("_slice", "_group")
-            .agg(*(column.summary(order).alias(name) for name, column in columns.items()))
-            .select(
-                "_group",
-                "_slice",
-                F.lag("_slice").over(in_group).alias("_slice_before"),
-                *(column.carry(F.col(name), in_group).alias(carried[name]) for name, column in columns.items()),
-            )
-            .where("_slice_before IS NOT NULL")
-        )
+        piece = ["_slice", "_group"] if self._slices > 1 else ["_group"]
+        window = Window.partitionBy(piece).orderBy(self._by)
+        rows = self._rows.withColumns({name: column.within(window) for name, column in columns.items()})
+        if self._slices > 1:
+            # One group continues across each cut, so there are fewer than MAX_SLICES carries.
+            rows = rows.join(F.broadcast(self._carries(columns)), piece, "left")
+        carried = {name: F.col(f"_carried.{name}") if self._slices > 1 else F.lit(None) for name in columns}
+        merged = {name: column.merge(F.col(name), carried[name]) for name, column in columns.items()}
         extended = copy.copy(self)
-        extended._sliced = (
-            self._sliced.select("*", *(column.within(in_slice).alias(name) for name, column in columns.items()))
-            # One group continues across each cut, so there are at most MAX_SLICES carries.
-            .join(F.broadcast(carries), ["_slice", "_group"], "left")
-            .withColumns({name: column.merge(F.col(name), F.col(carried[name])) for name, column in columns.items()})
-            .drop("_slice_before", *carried.values())
-        )
+        extended._rows = rows.withColumns(merged).drop("_carried")
         return extended
 
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_group", "_slice")
+        return self._rows.drop("_group", "_slice")
+
+    def _carries(self, columns: dict[str, Running | Previous]) -> DataFrame:
+        """For each slice that begins in the middle of a group, the result of that group's earlier slices."""
+        in_group, order = Window.partitionBy("_group").orderBy("_slice"), F.struct(*self._by)
+        carried = F.struct(*(column.carry(F.col(name), in_group).alias(name) for name, column in columns.items()))
+        return (
+            self._rows.groupBy("_slice", "_group")
+            .agg(*(column.summary(order).alias(name) for name, column in columns.items()))
+            .withColumns({"_carried": carried, "_continues": F.row_number().over(in_group) > 1})
+            .where("_continues")
+            .select("_slice", "_group", "_carried")
+        )
+
+
+def _slices_for(count: int, spark: SparkSession) -> int:
+    smallest = int(spark.conf.get("spark.jotflow.minSliceRows", str(MIN_SLICE_ROWS)))
+    return min(math.ceil(count / smallest), slice_count(spark))
 
 
-def _sample_cuts(places: DataFrame, slices: int) -> Column:
-    """A sorted array of fewer than ``slices`` places that divide the rows about evenly.
+def _even_cuts(sample: DataFrame, slices: int) -> Column:
+    """A sorted array of fewer than ``slices`` places that divide the sample evenly.
 
     It is stored, so that every task and every retry sees the same cuts.
     """
-    sample = sample_for(places, slices).agg(F.sort_array(F.collect_set("_place")).alias("sample"))
-    cuts = f"filter(sample, (place, i) -> i > 0 AND i % ceil(size(sample) / {slices}) = 0) AS cuts"
-    return materialize(sample.selectExpr(cuts)).scalar()
+    places = sample.agg(F.sort_array(F.collect_set("_place")).alias("places"))
+    cuts = f"filter(places, (place, i) -> i > 0 AND i % ceil(size(places) / {slices}) = 0) AS cuts"
+    return materialize(places.selectExpr(cuts)).scalar()
 
 
 def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
-    """Number each row's slice by the cuts at or before its place. The bisection is unrolled so that it is compiled."""
+    """Number each row's slice by the cuts at or before its place, in a bisection unrolled into plain columns."""
     passed = F.lit(0)
-    for power in reversed(range(max(slices - 1, 1).bit_length())):
+    for power in reversed(range((slices - 1).bit_length())):
         further = passed + (1 << power)
         rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed))
         passed = F.col("_slice")

@@ -29,7 +29,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = rows.withColumns({f"_{name}": value for name, value in columns.items()})
     fields = ", ".join(f"_{name} AS {name}" for name in columns)
-    return computed.selectExpr(*(name for name in rows.columns if name not in columns), f"inline(array(struct({fields})))")
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    return computed.selectExpr(*others, f"inline(array(struct({fields})))")
 
 
 def with_parsed_json(rows: DataFrame, text: Column) -> DataFrame:

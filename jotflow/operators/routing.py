@@ -52,7 +52,8 @@ def deliver(records: DataFrame, routes: DataFrame, run_time: datetime) -> DataFr
     bytes, and a quarantined one has a reason.
     """
     written = F.expr("outcome = 'written'")
-    outcome = "CASE WHEN reason IS NOT NULL THEN 'quarantined' WHEN destination IS NULL THEN 'unroutable' ELSE 'written' END"
+    outcome = """CASE WHEN reason IS NOT NULL THEN 'quarantined'
+                      WHEN destination IS NULL THEN 'unroutable' ELSE 'written' END"""
     return (
         route(decode(records), routes)
         .withColumn("outcome", F.expr(outcome))

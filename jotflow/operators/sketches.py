@@ -46,8 +46,9 @@ def hot_keys(log: DataFrame, min_share: float = 0.0075) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(key_hex, {_TRACKED_KEYS}) AS sketch"), F.count("key_hex").alias("keyed"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS}) AS sketch"), F.sum("keyed").alias("keyed_rows"))
     )
+    counted = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_KEYS})")
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_KEYS})) AS (key_hex, row_estimate)", "keyed_rows")
+        merged.select(F.inline(counted).alias("key_hex", "row_estimate"), "keyed_rows")
         .where("key_hex IS NOT NULL")
         .where(F.col("row_estimate") >= F.col("keyed_rows") * min_share)
     )
@@ -69,7 +70,11 @@ def record_sizes(log: DataFrame) -> DataFrame:
     return (
         log.select("topic", record_size().alias("size"))
         .groupBy("topic")
-        .agg(F.count("*").alias("row_count"), F.max("size").alias("max_bytes"), *_quantiles("size", (50, 90, 99), "bytes"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("size").alias("max_bytes"),
+            *_quantiles("size", (50, 90, 99), "bytes"),
+        )
     )
 
 

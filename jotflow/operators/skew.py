@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 8
+SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 8
 
 
@@ -23,9 +23,9 @@ def slice_count(spark: SparkSession) -> int:
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
-def sample_for(rows: DataFrame, slices: int) -> DataFrame:
-    """Enough rows to plan that many slices, however large the input is."""
-    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1)), seed=0)
+def sample_for(rows: DataFrame, count: int, slices: int) -> DataFrame:
+    """Enough of ``count`` rows to plan that many slices, however large the count is."""
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
 
 
 def lookup(
@@ -66,7 +66,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """About the number of slices that a row's key would fill, as a power of two. Most keys get 1."""
     key_hash = F.xxhash64(*key)
-    sample = sample_for(rows.select(key_hash.alias("hash")), slice_count(rows.sparkSession))
+    sample = sample_for(rows.select(key_hash.alias("hash")), rows.count(), slice_count(rows.sparkSession))
     hashes_by_salts = defaultdict(list)
     for hashed, count in sample.groupBy("hash").count().where(F.col("count") > SAMPLES_PER_SLICE).collect():
         hashes_by_salts[1 << math.ceil(math.log2(count / SAMPLES_PER_SLICE))].append(hashed)

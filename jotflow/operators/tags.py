@@ -94,12 +94,9 @@ def spelling_families(tasks: DataFrame, piece: int = _PIECE) -> DataFrame:
 
 def nearest_routed_tags(tasks: DataFrame, routes: DataFrame) -> DataFrame:
     """For each tag, the nearest tag with a notebook, stepping between tags that share a task."""
-    tag_sets = with_computed(tasks, tags=F.sort_array(F.array_distinct(hashtags(task_text())))).select("tags").distinct()
-    members = materialize(
-        tag_sets.selectExpr("tags", "if(size(tags) > 1, unhex(sha2(array_join(tags, ','), 256)), NULL) AS bucket").select(
-            "bucket", F.explode("tags").alias("node")
-        )
-    )
+    tag_sets = tasks.select(F.sort_array(F.array_distinct(hashtags(task_text()))).alias("tags")).distinct()
+    bucket = F.when(F.size("tags") > 1, F.unhex(F.sha2(F.array_join("tags", ","), 256)))
+    members = materialize(tag_sets.withColumn("bucket", bucket).select("bucket", F.explode("tags").alias("node")))
     routed = own_notebooks(routes)
     nearest = nearest_sources(members.where("bucket IS NOT NULL"), routed.selectExpr("category AS node"))
     return (

@@ -11,8 +11,8 @@ from jotflow.sources.tables import Tables
 
 def export_notebook_files(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Write each notebook as Markdown files, and return every entry's number, byte range and digest in them."""
-    index = MarkdownExport(spark, settings).run(*Tables(spark, data_dir).read("topic_log", "routes", "notebook_entries"))
-    return index.drop("notebook")
+    inputs = Tables(spark, data_dir).read("topic_log", "routes", "notebook_entries")
+    return MarkdownExport(spark, settings).run(*inputs).drop("notebook")
 
 
 def parse_notebook_entries(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:

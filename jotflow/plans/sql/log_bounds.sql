@@ -1,6 +1,7 @@
 -- uses: log_records
 WITH holes AS (
-    SELECT *, record_offset - 1 - lag(record_offset) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS hole
+    SELECT *, record_offset - 1 - lag(record_offset) OVER (
+        PARTITION BY topic, partition_no ORDER BY record_offset) AS hole
     FROM log_records
 )
 SELECT topic, partition_no, min(record_offset) AS low_offset, max(record_offset) + 1 AS high_offset,

@@ -104,7 +104,7 @@ def stream_overdue_writes(spark: SparkSession, data_dir: str, settings: Settings
 def stream_publish_bursts(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Maintain each sender's bursts of sends, which end at a pause of over five minutes, and return them."""
     receipts = Tables(spark, data_dir).stream("receipts", settings.batch_bytes)
-    return PublishBursts(spark, settings).run(receipts).bursts()
+    return PublishBursts(spark, settings).run(receipts).bursts.read()
 
 
 def _log_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

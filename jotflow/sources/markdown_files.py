@@ -5,13 +5,10 @@ need not end in one. The files are therefore written inside the tasks, through A
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jotflow.sources.folders import Folder
 
-INDEX = (
-    "destination string, notebook string, entry_no bigint, start_byte bigint, entry_bytes bigint, entry_md5 string"
-)
+INDEX = "destination string, notebook string, entry_no bigint, start_byte bigint, entry_bytes bigint, entry_md5 string"
 
 
 def write_markdown(entries: DataFrame, folder: Folder) -> DataFrame:
@@ -57,11 +54,9 @@ def write_markdown(entries: DataFrame, folder: Folder) -> DataFrame:
                     yield piece.drop_columns(["text"])
             files.move(draft, f"{parent}/{name}")
 
-    text = F.col("entry_text").cast("binary")
+    place = "destination", "notebook", "entry_no", "start_byte", "entry_bytes"
     return (
-        entries.select(
-            "destination", "notebook", "entry_no", "start_byte", "entry_bytes", F.md5(text).alias("entry_md5"), text.alias("text")
-        )
+        entries.selectExpr(*place, "md5(entry_text) AS entry_md5", "binary(entry_text) AS text")
         .sortWithinPartitions("notebook", "entry_no")
         .mapInArrow(write_files, INDEX)
     )

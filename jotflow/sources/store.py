@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,18 +51,15 @@ class _ParquetFolders(NumberedFolders):
         self.partition_by = list(partition_by)
 
     @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def _columns(self) -> list[tuple[str, str]]:
+        return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self.schema)]
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
         """Store the table's columns, with null for those that the rows lack."""
         if number is not None and self.has(number):
             return
         present = set(rows.columns)
-        columns = [
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self._fields
-        ]
+        columns = [f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self._columns]
         with self.commit(number) as draft:
             rows.selectExpr(*columns).write.parquet(draft.path, partitionBy=self.partition_by)
 
@@ -114,23 +111,39 @@ class KeyedTable:
 
     An upsert only appends its rows; reading picks the winner of each key. The changes are folded
     into a snapshot at intervals, so that a read never has to merge more than ``fold_every`` of them.
+
+    Args:
+        newest_by: The column that decides between two rows of a key. By default the later batch wins.
+        live: A SQL condition. Upserting a row that does not meet it removes its key.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], newest_by: str = "batch", fold_every: int = 32):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        newest_by: str = "batch",
+        live: str = "true",
+        fold_every: int = 32,
+    ):
         self.changes = AppendTable(folder / "changes", schema)
         self.folded = SnapshotTable(folder / "folded", f"{schema}, batch bigint")
-        self.key, self.newest_by, self.fold_every = list(key), newest_by, fold_every
+        self.key, self.newest_by, self.live, self.fold_every = list(key), newest_by, live, fold_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Apply rows with distinct keys. Each replaces its key's row unless that is higher in ``newest_by``."""
-        self.changes.append(rows, batch)
+        """Apply rows with distinct keys. The first batch has nothing to remove."""
+        self.changes.append(rows.where(self.live) if batch == 0 else rows, batch)
         if batch - self.folded.last_number() >= self.fold_every:
-            self.folded.replace(self.read(), batch)
+            self.folded.replace(self._winners(F.lit(True)), batch)
 
-    def read(self) -> DataFrame:
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows. ``only`` is applied before merging, so once true for a key it must stay true."""
+        return self._winners(F.lit(True) if only is None else only).drop("batch")
+
+    def _winners(self, only: Column) -> DataFrame:
         recent = self.changes.read(first=self.folded.last_number() + 1)
-        if self.changes.last_number() <= 0:
-            return recent
-        versions = self.folded.read().unionByName(recent)
-        values = F.struct(*(name for name in versions.columns if name not in self.key))
-        return versions.groupBy(self.key).agg(F.max_by(values, self.newest_by).alias("row")).select(*self.key, "row.*")
+        rows = self.folded.read().unionByName(recent).where(only)
+        if self.changes.last_number() > 0:
+            winner = F.max_by(F.struct(*rows.columns), self.newest_by).alias("winner")
+            rows = rows.groupBy(self.key).agg(winner).select("winner.*")
+        return rows.where(self.live)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from jotflow.functions.times import utc_date
 from jotflow.jobs.base import Job, logger
@@ -65,8 +66,7 @@ class StreamJob(Job, ABC):
         while True:
             query = self.start(*streams)
             try:
-                while not query.awaitTermination(1) and not self._stopping.is_set():
-                    pass
+                self._follow(query)
                 return self
             except StreamingQueryException:
                 failures = 1 if query.lastProgress else failures + 1
@@ -81,6 +81,19 @@ class StreamJob(Job, ABC):
         """Make ``run`` return, from any thread. An unfinished batch is done again by the next run."""
         self._stopping.set()
 
+    def after_batch(self, progress: StreamingQueryProgress) -> None:
+        """Called by ``run`` once for each finished batch."""
+        logger.info("%s: batch %d took %d ms", self.name, progress.batchId, progress.batchDuration)
+
+    def _follow(self, query: StreamingQuery) -> None:
+        reported, running = -1, True
+        while running:
+            running = not query.awaitTermination(1) and not self._stopping.is_set()
+            for progress in query.recentProgress:
+                if progress.batchId > reported and "addBatch" in progress.durationMs:
+                    self.after_batch(progress)
+                    reported = progress.batchId
+
 
 class StatefulStreamJob(StreamJob):
     """A job whose ``prepare`` keeps state in Spark's state store."""

@@ -5,10 +5,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from jotflow.functions.records import ARRIVAL, LOG_COLUMNS, PARTITION, RECORD, byte_length, note_key
+from jotflow.functions.records import LOG_COLUMNS, PARTITION, RECORD, byte_length, note_key
 from jotflow.operators.decoding import decode_notes
-from jotflow.operators.relational import first_per_key, last_per_key
+from jotflow.operators.relational import last_per_key
 from jotflow.settings import Settings
 from jotflow.sources.schemas import SCHEMAS
 from jotflow.sources.store import AppendTable, KeyedTable
@@ -77,56 +78,58 @@ class Subscribers(StreamGroup):
         return self.run_members(*[log] * len(self.members))
 
     def positions(self) -> DataFrame:
-        each = (mirror.positions().select(F.lit(name).alias("subscriber"), "*") for name, mirror in self.mirrors.items())
+        each = [job.positions().select(F.lit(name).alias("subscriber"), "*") for name, job in self.mirrors.items()]
         return reduce(DataFrame.union, each)
 
 
-class NoteDedup(StreamJob):
-    """Passes on the first record of each note, however much later its copies come.
+class NoteDedup(StatefulStreamJob):
+    """Passes on one record of each note, however much later its copies come.
 
-    The output is its memory: every batch is checked against the note_key column of all earlier
-    ones. Where that grows too costly, ``RecentNoteDedup`` trades completeness for a fixed cost.
+    Every note's key stays in the state store for good, so a batch costs the same however long the
+    stream has run. Where that is too much state, use ``RecentNoteDedup``.
     """
 
+    _SALTS = 256
+
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
         self.notes = AppendTable(self.folder / "notes", f"note_key string, note_id string, title string, {LOG}")
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return decode_notes(log).select(note_key().alias("note_key"), "note_id", "title", *LOG_COLUMNS)
+        salt = (F.spark_partition_id() % self._SALTS).alias("salt")
+        notes = decode_notes(log).select(note_key().alias("note_key"), salt, "note_id", "title", *LOG_COLUMNS)
+        # Stateful deduplication does not combine before its shuffle, so a salted step thins out mass copies first.
+        return self.first_of(self.first_of(notes, ["note_key", "salt"]), ["note_key"])
+
+    def first_of(self, notes: DataFrame, key: list[str]) -> DataFrame:
+        return notes.dropDuplicates(key)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        firsts = first_per_key(rows, ["note_key"], ARRIVAL)
-        self.notes.append(firsts.join(self.notes.read(last=batch - 1), "note_key", "left_anti"), batch)
+        self.catch_up(rows, self.notes, batch)
+        self.notes.append(rows, batch)
 
 
-class RecentNoteDedup(NoteDedup, StatefulStreamJob):
+class RecentNoteDedup(NoteDedup):
     """Drops the copies of a note that follow within the log's retention, and then forgets the note.
 
     A copy after that passes as a new note. A record that arrives when it is already older than the
-    retention cannot be checked and is left out, as a broker would have deleted it by then.
+    retention, so that a broker would have deleted it, cannot be checked. It is left out and counted
+    as ``beyond_retention``.
     """
 
-    _SALTS = 32
-
     def __init__(self, spark: SparkSession, settings: Settings = Settings(), retention: str = "7 days"):
         super().__init__(spark, settings)
         self.retention = retention
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        # Stateful deduplication does not combine before its shuffle, so a salted step thins out mass copies first.
-        return (
-            super()
-            .prepare(log)
-            .withWatermark("record_ts", self.retention)
-            .withColumn("salt", F.spark_partition_id() % self._SALTS)
-            .dropDuplicatesWithinWatermark(["note_key", "salt"])
-            .dropDuplicatesWithinWatermark(["note_key"])
-        )
+        return super().prepare(log.withWatermark("record_ts", self.retention))
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self.catch_up(rows, self.notes, batch)
-        self.notes.append(rows, batch)
+    def first_of(self, notes: DataFrame, key: list[str]) -> DataFrame:
+        return notes.dropDuplicatesWithinWatermark(key)
+
+    def after_batch(self, progress: StreamingQueryProgress) -> None:
+        super().after_batch(progress)
+        self.report(beyond_retention=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
 
 
 class LatestPerKey(StreamJob):

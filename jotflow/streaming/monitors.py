@@ -66,12 +66,14 @@ class LiveLag(StatefulStreamJob):
         self.groups = groups
         self.offsets = KeyedTable(
             self.folder / "offsets",
-            "group_id string, topic string, partition_no int, low_offset bigint, high_offset bigint, committed_offset bigint",
+            "group_id string, topic string, partition_no int,"
+            " low_offset bigint, high_offset bigint, committed_offset bigint",
             GROUP_PARTITION,
         )
         self.lag = SnapshotTable(
             self.folder / "lag",
-            "group_id string, topic string, total_lag bigint, partitions_behind int, worst_lag bigint, worst_partition int",
+            "group_id string, topic string,"
+            " total_lag bigint, partitions_behind int, worst_lag bigint, worst_partition int",
         )
 
     def prepare(self, log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ class OverdueWrites(StatefulStreamJob):
         super().__init__(spark, settings)
         self.allowed_seconds = allowed_seconds
         schema = "topic string, partition_no int, record_offset bigint, due_at timestamp, settled_at timestamp"
-        self.deadlines = KeyedTable(self.folder / "deadlines", schema, RECORD)
+        self.missed = KeyedTable(self.folder / "overdue", schema, RECORD, live="(settled_at <= due_at) IS NOT TRUE")
 
     def prepare(self, log: DataFrame, attempts: DataFrame) -> DataFrame:
         due_at = F.timestamp_micros(F.unix_micros(F.min("record_ts")) + self.allowed_seconds * SECOND)
@@ -121,13 +123,12 @@ class OverdueWrites(StatefulStreamJob):
         )
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.catch_up(rows, self.deadlines.changes, batch)
-        self.deadlines.upsert(rows.where("due_at IS NOT NULL"), batch)
+        self.catch_up(rows, self.missed.changes, batch)
+        self.missed.upsert(rows.where("due_at IS NOT NULL"), batch)
 
     def overdue(self) -> DataFrame:
         """The records that are past due now, and were settled late or not at all."""
-        missed = self.deadlines.read().where("settled_at IS NULL OR settled_at > due_at")
-        return missed.where(F.col("due_at") < F.lit(self.settings.now())).drop("batch")
+        return self.missed.read().where(F.col("due_at") < F.lit(self.settings.now()))
 
 
 class PublishBursts(StreamJob):
@@ -137,12 +138,14 @@ class PublishBursts(StreamJob):
         super().__init__(spark, settings)
         self.gap = gap_seconds * SECOND
         self.receipts = AppendTable(
-            self.folder / "receipts", "receipt_id bigint, producer_id bigint, sent_at timestamp, err string, log_date date"
+            self.folder / "receipts",
+            "receipt_id bigint, producer_id bigint, sent_at timestamp, err string, log_date date",
         )
-        self.spans = KeyedTable(
+        self.bursts = KeyedTable(
             self.folder / "bursts",
             "producer_id bigint, started_at timestamp, ended_at timestamp, sends bigint, failed bigint",
             ["producer_id", "started_at"],
+            live="sends > 0",
         )
 
     def prepare(self, receipts: DataFrame) -> DataFrame:
@@ -151,12 +154,10 @@ class PublishBursts(StreamJob):
     def write(self, rows: DataFrame, batch: int) -> None:
         self.receipts.append(unseen(rows, self.receipts, batch, ["receipt_id"], "sent_at"), batch)
         fresh = self.receipts.read(batch, batch)
-        reach = fresh.groupBy("producer_id").agg((F.unix_micros(F.min("sent_at")) - self.gap).alias("reach"))
-        touched = self.bursts().join(reach, "producer_id").where("unix_micros(ended_at) >= reach").drop("reach")
+        earliest = fresh.agg(F.unix_micros(F.min("sent_at"))).first()[0]
+        within_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint") - self.gap)
+        touched = self.bursts.read(within_reach).join(fresh.select("producer_id").distinct(), "producer_id")
         merged = merge_spans(touched.unionByName(send_spans(fresh, self.gap)), self.gap)
-        # A burst that now starts earlier, or was absorbed, leaves its old key behind with no sends.
-        vacated = touched.select(self.spans.key).join(merged, self.spans.key, "left_anti")
-        self.spans.upsert(merged.unionByName(vacated, allowMissingColumns=True), batch)
-
-    def bursts(self) -> DataFrame:
-        return self.spans.read().where("sends > 0").drop("batch")
+        # A burst that now starts earlier, or was absorbed, is removed under its old key.
+        vacated = touched.join(merged, self.bursts.key, "left_anti").withColumn("sends", F.lit(0))
+        self.bursts.upsert(merged.unionByName(vacated), batch)

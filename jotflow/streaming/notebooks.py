@@ -11,6 +11,7 @@ from jotflow.jobs.producer import Publisher
 from jotflow.jobs.task_sync import RESPONSES
 from jotflow.operators.polls import first_sightings, read_responses
 from jotflow.operators.routing import deliver
+from jotflow.operators.skew import lookup
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable
 from jotflow.streaming.base import StreamGroup, StreamJob, unseen
@@ -33,8 +34,12 @@ class InboxWatcher(StreamJob, Publisher):
             return
         responses = read_responses(unseen(rows, self.responses, batch, ["poll_id"], "fetched_at"))
         self.responses.append(responses.withColumn("log_date", utc_date("fetched_at")), batch)
-        sightings = first_sightings(self.responses.read(batch, batch), self.task_lists, self.settings.list_name)
-        self.publish(sightings.join(self.handled.read(), "task_id", "left_anti"), batch)
+        stored = self.responses.read(batch, batch)
+        # The ledger is narrowed to this batch's tasks first, so that for a small batch it is never shuffled.
+        polled = stored.select("task_id").distinct()
+        known = lookup(self.handled.read(), polled, ["task_id"], "left_semi", spread_by="batch")
+        sightings = first_sightings(stored, self.task_lists, self.settings.list_name)
+        self.publish(sightings.join(known, "task_id", "left_anti"), batch)
 
 
 class TopicSubscriber(StreamJob, NotebookWriter):

@@ -10,8 +10,12 @@ from datetime import timedelta, timezone
 from tests.helpers import at
 
 DAY = 86_400
-TAGS = ["garden", "Garden", "gardn", "gardens", "warden", "plants", "plant", "scratch", "private", "読書", "q2", "_default"]
-TEXTS = ["", " ", "Water the beds", "Water the beds ", 'say "hi" \\ \\u00FC', "🌱 Grün\x7f", "F# a#b", "x\n\n*y*\n\nz"]
+TAGS = [
+    "garden", "Garden", "gardn", "gardens", "warden", "plants", "plant", "scratch", "private", "読書", "q2", "_default"
+]
+TEXTS = [
+    "", " ", "Water the beds", "Water the beds\u00a0", 'say "hi" \\ \\u00FC', "🌱 Grün\x7f", "F# a#b", "x\n\n*y*\n\nz"
+]
 CATEGORIES = ["garden", "Garden", "plants", "scratch", "private", "_default", "other", "", None]
 NOTE_IDS = [f"t{n}" for n in range(25)]
 TOPICS = ["plain", "compacted", "small", "endless", "undeclared"]
@@ -27,7 +31,9 @@ def awkward_tables(seed=0):
 
     def time():
         """Few distinct times, on and around the limits of retention, lateness and bursts."""
-        return at(pick([-6 * DAY, -5 * DAY, -4 * DAY, 0, DAY, 2 * DAY - 600]) + pick([-1e-6, 0, 0, 300, 600, 600.000001]))
+        return at(
+            pick([-6 * DAY, -5 * DAY, -4 * DAY, 0, DAY, 2 * DAY - 600]) + pick([-1e-6, 0, 0, 300, 600, 600.000001])
+        )
 
     def repeated(rows):
         rows = rows + rng.choices(rows, k=len(rows) // 4)
@@ -37,7 +43,9 @@ def awkward_tables(seed=0):
         return {name: value for name, value in members.items() if rng.random() < 0.75}
 
     def text():
-        return pick(TEXTS) + "".join(pick([" ", "　", ""]) + "#" + tag for tag in rng.choices(TAGS, k=pick([0, 0, 1, 3])))
+        return pick(TEXTS) + "".join(
+            pick([" ", "\u3000", ""]) + "#" + tag for tag in rng.choices(TAGS, k=pick([0, 0, 1, 3]))
+        )
 
     def message():
         if rng.random() < 0.12:
@@ -67,7 +75,20 @@ def awkward_tables(seed=0):
 
     def body():
         good = json.dumps({"items": [item() for _ in range(rng.randrange(7))]})
-        return pick([None, "", "<html>", good[:-1], "[]", "{}", '{"items": null}', '{"items": {}}', '{"error": null}', *[good] * 20])
+        return pick(
+            [
+                None,
+                "",
+                "<html>",
+                good[:-1],
+                "[]",
+                "{}",
+                '{"items": null}',
+                '{"items": {}}',
+                '{"error": null}',
+                *[good] * 20,
+            ]
+        )
 
     def entry():
         tag_line = pick(["", "Tags: #\n\n", f"Tags: #{pick(TAGS)}, #{pick(TAGS)}\n\n"])
@@ -81,7 +102,8 @@ def awkward_tables(seed=0):
         topic, partition, offset = place()
         where = topic, pick([partition] * 5 + [None]), pick([offset] * 5 + [None, 0])
         error = pick([None] * 5 + ["timeout", "Timeout", ""])
-        return n, pick([1, 1, 2, 3]), *where, pick(KEYS), pick(["all", "1", "0"]), error, time(), pick([time(), time(), None])
+        times = time(), pick([time(), time(), None])
+        return n, pick([1, 1, 2, 3]), *where, pick(KEYS), pick(["all", "1", "0"]), error, *times
 
     def attempt(n):
         topic, partition, offset = pick([place(), ("plain", 0, pick(OFFSETS[-3:])), ("gone", 0, 1)])
@@ -92,7 +114,9 @@ def awkward_tables(seed=0):
     lists = [f"l{n}" for n in range(12)]
     titles = ["Kafka Inbox", "Kafka Inbox", "Kafka Inbox", "kafka  inbox", "Other", None]
     group_topics = dict(zip([*GROUPS, "stranger"], [*TOPICS, "plain", "plain", "small", "empty", "plain"]))
-    readings = [(group, pick([topic] * 9 + TOPICS), pick([0, 0, 1]), time()) for group, topic in [*group_topics.items()] * 18]
+    readings = [
+        (group, pick([topic] * 9 + TOPICS), pick([0, 0, 1]), time()) for group, topic in [*group_topics.items()] * 18
+    ]
     return {
         "task_lists": [(name, rng.randrange(7), pick(titles), rng.randrange(2)) for name in lists],
         "tasks": repeated(
@@ -110,7 +134,9 @@ def awkward_tables(seed=0):
             ("endless", 0, "delete", -1, -1),
             ("empty", 2, "delete", 0, 0),
         ],
-        "topic_log": repeated([(*at_place, time(), pick(KEYS), message()) for at_place in sorted({place() for _ in range(400)})]),
+        "topic_log": repeated(
+            [(*at_place, time(), pick(KEYS), message()) for at_place in sorted({place() for _ in range(400)})]
+        ),
         "receipts": repeated([receipt(n) for n in range(200)]),
         "consumer_groups": [
             (group, group_topics[group], pick(["earliest", "latest", "latest", "none"]), pick([True, False]), time())
@@ -118,7 +144,10 @@ def awkward_tables(seed=0):
         ],
         "attempts": repeated([attempt(n) for n in range(500)]),
         "commits": repeated(
-            [(*series, pick([-1001, -1001, 0, 9, 9, 64, 2**33 + 5, 2**40]), seen) for *series, seen in sorted(set(readings))]
+            [
+                (*series, pick([-1001, -1001, 0, 9, 9, 64, 2**33 + 5, 2**40]), seen)
+                for *series, seen in sorted(set(readings))
+            ]
         ),
         "routes": [
             ("_default", "inbox.md"),
@@ -130,7 +159,13 @@ def awkward_tables(seed=0):
             ("private", None),
         ],
         "notebook_entries": [
-            (n, pick(["inbox.md", "home/garden.md", "Home/Garden.md", ""]), pick([*NOTE_IDS[:6], None, None, ""]), time(), entry())
+            (
+                n,
+                pick(["inbox.md", "home/garden.md", "Home/Garden.md", ""]),
+                pick([*NOTE_IDS[:6], None, None, ""]),
+                time(),
+                entry(),
+            )
             for n in rng.sample(range(1000), 120)
         ],
     }

@@ -42,7 +42,10 @@ def settings(tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every table count as too large to broadcast, as it would at scale."""
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark):
+    """Make every table count as too large to broadcast or to order in one piece, as it would at scale."""
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.jotflow.minSliceRows", "1"),
+    ):
         yield

@@ -41,7 +41,9 @@ def at(seconds):
 def arrow(schema, rows):
     """Tuples as a table. The schema is an input table's name or a list of columns."""
     fields = [column.split() for column in SCHEMAS.get(schema, schema).split(",")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    )
 
 
 def frame(spark, schema, rows):
@@ -109,12 +111,15 @@ def assert_matches_statement(result, data_dir, name):
 
 @contextmanager
 def session_setting(spark, name, value):
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def stop(*arguments, **keywords):

@@ -29,7 +29,8 @@ def test_every_record_is_written_or_set_aside_and_then_passed(spark, settings, i
         (4, "unroutable", None, b"scratch", b"{}"),
         (5, "quarantined", "bad_json", b"k", b"{broken"),
     ]
-    assert rows_of(consumer.entries().where("entry_id = 1"), "destination", "entry_text") == [("inbox.md", "mentions a")]
+    earlier = consumer.entries().where("entry_id = 1")
+    assert rows_of(earlier, "destination", "entry_text") == [("inbox.md", "mentions a")]
     assert rows_of(consumer.progress.read()) == [("notes", 0, 6)]
     again = LogConsumer(spark, settings).run(*inputs)
     assert (again.counts.total(), again.entries().count()) == (0, 5)

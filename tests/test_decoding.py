@@ -38,7 +38,7 @@ def test_reasons_by_example(spark):
         "null_value": [None],
         "bad_utf8": [b'{"a": "\xfc"}', b'{"a": "\xc0\x80"}', b'{"a": "\xed\xa0\x80"}'],
         "bad_json": [
-            *["", " ", "{", "{'a': 1}", "{} x", "{},{}", "{}{}", "{}]", "{},0] x", '{"a": 1,}', "﻿{}", "{}\x0c"],
+            *["", " ", "{", "{'a': 1}", "{} x", "{},{}", "{}{}", "{}]", "{},0] x", '{"a": 1,}', "\ufeff{}", "{}\x0c"],
             *['{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": "\t"}', '{"a": "\\x"}', "{/**/}", "{}\x00"],
         ],
         "not_object": ["17", '"{}"', "null", " [{}]", "true"],
@@ -94,7 +94,9 @@ def test_only_plain_64_bit_integers_are_sequence_numbers(spark):
 
 def test_profile_counts_the_last_of_a_repeated_name(spark):
     profile = field_profile(log_of(spark, ['{"a": 1, "\\u0061": null, "": {"b": 1}, "A": 1e400}', "[1]", '{"a": 1} x']))
-    assert rows_of(profile, "field_name", "json_type", "records") == [("", "object", 1), ("A", "number", 1), ("a", "null", 1)]
+    assert rows_of(profile, "field_name", "json_type", "records") == [
+        ("", "object", 1), ("A", "number", 1), ("a", "null", 1)
+    ]
 
 
 def test_a_response_is_quarantined_once_however_many_items_are_bad(spark):
@@ -109,10 +111,21 @@ def test_a_response_is_quarantined_once_however_many_items_are_bad(spark):
 
 
 def test_stamps(spark):
-    real = ["2025-03-10T08:05:00Z", "2025-03-10T08:05:00.5+02:00", "2024-02-29T23:59:59.123456-00:30", "2025-03-10T08:05:00+23:59"]
+    real = [
+        "2025-03-10T08:05:00Z",
+        "2025-03-10T08:05:00.5+02:00",
+        "2024-02-29T23:59:59.123456-00:30",
+        "2025-03-10T08:05:00+23:59",
+    ]
     unusable = [
         *["", "2025-03-10T08:05:00", "2025-03-10 08:05:00Z", "2025-02-29T08:05:00Z", "2025-03-10T24:00:00Z"],
-        *["2025-03-10T08:05:60Z", "2025-03-10T08:05:00.1234567Z", "2025-03-10T08:05:00Z\n", "2025-03-10T08:05:00+0200", None],
+        *[
+            "2025-03-10T08:05:60Z",
+            "2025-03-10T08:05:00.1234567Z",
+            "2025-03-10T08:05:00Z\n",
+            "2025-03-10T08:05:00+0200",
+            None,
+        ],
     ]
     assert evaluate(spark, real, parse_stamp) == [datetime.fromisoformat(text) for text in real]
     assert set(evaluate(spark, unusable, parse_stamp)) == {None}

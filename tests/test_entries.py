@@ -16,7 +16,8 @@ def readings(text):
         stamp, _, rest = text[end + 3 :].partition("\n")
         if text.startswith("\n\n*", end) and len(stamp) > 1 and stamp.endswith("*") and rest.startswith("\n"):
             line, _, after_line = rest[1:].partition("\n")
-            tagged = [(line[7:].split(", #"), after_line[1:])] if line.startswith("Tags: #") and after_line[:1] == "\n" else []
+            has_tag_line = line.startswith("Tags: #") and after_line.startswith("\n")
+            tagged = [(line[7:].split(", #"), after_line[1:])] if has_tag_line else []
             for tags, tail in [*tagged, ([], rest[1:])]:
                 if tail == "---\n" or (tail.endswith("\n\n---\n") and len(tail) > 6):
                     yield text[4:end], stamp[:-1], tags, tail[:-6]
@@ -51,7 +52,10 @@ def test_only_a_category_without_a_route_falls_back(spark):
 def test_parsing_agrees_with_trying_every_reading(spark):
     rng = random.Random(0)
     parts = ["a", "", "\n", "\r", "*s*", "*s*", "**", "***", "Tags: #", "Tags: #x, #y,z", "---", "\n## b"]
-    texts = ["\n## " + "\n\n".join(rng.choices(parts, k=rng.randint(1, 6))) + rng.choice(["\n\n---\n"] * 9 + [""]) for _ in range(5000)]
+    texts = [
+        "\n## " + "\n\n".join(rng.choices(parts, k=rng.randint(1, 6))) + rng.choice(["\n\n---\n"] * 9 + [""])
+        for _ in range(5000)
+    ]
     parsed = parse_entries(frame(spark, "entry_id int, entry_text string", list(enumerate(texts))))
     expected = [(n, *next(readings(text), [None] * 4)) for n, text in enumerate(texts)]
     assert rows_of(parsed, "entry_id", "title", "note_ts", "tags", "content") == expected

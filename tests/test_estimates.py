@@ -36,7 +36,9 @@ def test_distinct_notes(spark, data_dir):
     for destination, note_id, day in routed_ids(data_dir):
         for period in (str(day), "all"):
             exact[destination, period].add(note_id)
-    found = {(destination, period): n for destination, period, n in rows_of(estimates.approx_distinct_notes(spark, data_dir))}
+    found = {
+        (destination, period): n for destination, period, n in rows_of(estimates.approx_distinct_notes(spark, data_dir))
+    }
     assert found == {key: pytest.approx(len(ids), rel=0.05, abs=3) for key, ids in exact.items()}
 
 
@@ -81,7 +83,8 @@ def test_written_check(spark, data_dir):
 def test_suggestions_are_mostly_right_on_held_out_tasks(spark, sample_dir, settings):
     job = CategorySuggestions(spark, settings)
     found = rows_of(job.run(*Tables(spark, sample_dir).read("tasks", "routes"), settings.now() - tags.HOLDOUT))
-    expected = f"""SELECT task_id, if(tag_list = [], 'untagged', 'holdout'), tag_list[1] FROM ({statement("tagged_tasks")})
+    expected = f"""SELECT task_id, if(tag_list = [], 'untagged', 'holdout'), tag_list[1]
+                   FROM ({statement("tagged_tasks")})
                    WHERE clean_text <> '' AND (tag_list = [] OR ingest_ts >= '2025-03-27' AND tag_list[1] IN (
                        SELECT category FROM routes WHERE category <> '_default' AND destination <> ''))"""
     assert [row[:3] for row in found] == rows_of(sql(sample_dir, expected))
@@ -91,7 +94,9 @@ def test_suggestions_are_mostly_right_on_held_out_tasks(spark, sample_dir, setti
     assert all(0 <= confidence <= 1 for *_, confidence in found)
 
 
-@pytest.mark.parametrize("holdout_from, ids, expected", [(at(0), "abcd", (None, None)), (at(5), "bcd", ("garden", 1.0))])
+@pytest.mark.parametrize(
+    "holdout_from, ids, expected", [(at(0), "abcd", (None, None)), (at(5), "bcd", ("garden", 1.0))]
+)
 def test_suggestions_come_from_training_labels_only(spark, holdout_from, ids, expected):
     tasks = [task("a", "beans #garden"), task("b", "asters #plants", seconds=5), task("c", "asters"), task("d", "🌱")]
     found = suggest_categories(frame(spark, "tasks", tasks), frame(spark, "routes", ROUTES), holdout_from)
@@ -118,5 +123,7 @@ def test_tasks_with_the_same_tag_tend_to_share_a_theme(spark, sample_dir, settin
 
 def test_equal_and_wordless_texts_are_clustered(spark):
     tasks = [task("a", "🌱"), task("b", "🌱 #other"), task("c", "same words"), task("d", "same words")]
-    found = dict(rows_of(cluster_unrouted(frame(spark, "tasks", tasks), frame(spark, "routes", ROUTES)), "task_id", "cluster_no"))
+    found = dict(
+        rows_of(cluster_unrouted(frame(spark, "tasks", tasks), frame(spark, "routes", ROUTES)), "task_id", "cluster_no")
+    )
     assert found["a"] == found["b"] != found["c"] == found["d"]

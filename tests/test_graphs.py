@@ -31,7 +31,9 @@ def one_edit_apart(a, b):
 
 
 def tasks_with(spark, tag_lists):
-    return frame(spark, "tasks", [task(f"t{n}", " ".join(f"#{tag}" for tag in tags)) for n, tags in enumerate(tag_lists)])
+    return frame(
+        spark, "tasks", [task(f"t{n}", " ".join(f"#{tag}" for tag in tags)) for n, tags in enumerate(tag_lists)]
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
@@ -63,7 +65,9 @@ def test_pairs_across_the_pieces_of_long_lists(spark):
     rng = random.Random(0)
     lists = [rng.choices("abcdefghijkl", k=rng.randrange(12)) for _ in range(40)]
     in_order = Counter(pair for tags in lists for pair in combinations(dict.fromkeys(tags), 2))
-    expected = {(*sorted(pair), in_order[pair] + in_order[pair[::-1]], in_order[tuple(sorted(pair))]) for pair in list(in_order)}
+    expected = {
+        (*sorted(pair), in_order[pair] + in_order[pair[::-1]], in_order[tuple(sorted(pair))]) for pair in list(in_order)
+    }
     pairs = tag_pairs(tasks_with(spark, lists), piece=3)
     assert rows_of(pairs, "tag_a", "tag_b", "together", "a_first") == sorted(expected)
 

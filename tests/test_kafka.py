@@ -33,7 +33,9 @@ def test_tasks_stay_open_until_the_send_succeeds_and_landings_are_found(spark, s
         BrokerProducer(spark, settings).run(lists, tasks)
 
     sent = []
-    monkeypatch.setattr(kafka, "send", lambda messages, _: sent.extend(rows_of(messages, "msg_key", "msg_value", "topic")))
+    monkeypatch.setattr(
+        kafka, "send", lambda messages, _: sent.extend(rows_of(messages, "msg_key", "msg_value", "topic"))
+    )
     producer = BrokerProducer(spark, settings).run(lists, tasks)
     stored = frame(spark, CONNECTOR_ROWS, [(*sent[0], 2, offset, at(offset)) for offset in (7, 8)])
     monkeypatch.setattr(kafka, "snapshot", lambda *_: kafka.as_log(stored))

@@ -90,4 +90,6 @@ def test_polls_can_be_merged_in_any_order_and_again(spark, settings, awkward_dir
     tasks, polls = Tables(spark, awkward_dir).read("tasks", "task_polls")
     for part in ("poll_id >= 40", "poll_id < 40", "poll_id BETWEEN 20 AND 60"):
         merger = TaskMerger(spark, settings).run(tasks, polls.where(part))
-    assert_matches_statement(merger.tasks.read().select(*TASK_FIELDS, "merge_result"), awkward_dir, "merge_task_updates")
+    assert_matches_statement(
+        merger.tasks.read().select(*TASK_FIELDS, "merge_result"), awkward_dir, "merge_task_updates"
+    )

@@ -26,7 +26,7 @@ def test_sample_tables(spark, sample_dir, capsys, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, name):
+def test_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
     assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
 
 

@@ -41,35 +41,35 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("slices", [1, 2, 7, 2000, MAX_SLICES])
 def test_ordered_equals_a_plain_window(skewed, slices):
     ordered = Ordered(skewed, ["key"], ["time", "~offset"], slices=slices).add(
-        n=row_number(), total=running_sum("value"), high=running_max("value"), low=running_min("value"), last=Previous("value")
-    )
-    over = "OVER (PARTITION BY key ORDER BY offset DESC)"
-    plain = skewed.selectExpr(
-        "*", f"count(*) {over}", f"zeroifnull(sum(value) {over})", f"max(value) {over}", f"min(value) {over}", f"lag(value) {over}"
+        n=row_number(), total=running_sum("value"), high=running_max("value"), low=running_min("value"), last=Previous(
+            "value"
+        )
     )
+    functions = "count(*)", "sum(zeroifnull(value))", "max(value)", "min(value)", "lag(value)"
+    plain = skewed.selectExpr("*", *(f"{each} OVER (PARTITION BY key ORDER BY offset DESC)" for each in functions))
     assert rows_of(ordered.rows()) == rows_of(plain)
 
 
 def test_a_misleading_sample_does_not_change_the_result(skewed):
     results = [
-        rows_of(Ordered(skewed, ["key"], ["offset"], like=like).add(n=row_number()).rows())
+        rows_of(Ordered(skewed, ["key"], ["offset"], like=like, slices=64).add(n=row_number()).rows())
         for like in (skewed, skewed.limit(0), skewed.withColumn("key", F.lit(4).cast("bigint")))
     ]
     assert results[0] == results[1] == results[2]
 
 
-def test_ordered_spreads_a_hot_group(skewed, many_tasks):
+def test_ordered_spreads_a_hot_group(skewed, as_if_large, many_tasks):
     numbered = Ordered(skewed, ["key"], ["time", "offset"]).add(n=row_number()).rows()
     assert largest_task_share(numbered.where("n > 0")) < 0.1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
+def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(450).selectExpr("id % 400 AS key", "id AS extra")
     assert rows_of(lookup(skewed, table, ["key"], how, spread_by="offset")) == rows_of(skewed.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key(skewed, no_broadcast, many_tasks):
+def test_lookup_spreads_a_hot_key(skewed, as_if_large, many_tasks):
     table = skewed.groupBy("key").agg(F.max("offset").alias("highest"))
     assert largest_task_share(skewed.join(table, "key")) > 0.3
     assert largest_task_share(lookup(skewed, table, ["key"], spread_by="offset")) < 0.1

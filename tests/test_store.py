@@ -48,6 +48,14 @@ def test_upserts_survive_folding(spark, folder, newest_by, expected):
     assert rows_of(table.read(), "key", "value") == expected
 
 
+def test_a_removed_key_stays_removed_and_is_not_folded(spark, folder):
+    table = KeyedTable(folder, "key string, value int", ["key"], live="value > 0", fold_every=3)
+    for batch, row in enumerate([("a", 1), ("b", 1), ("a", 0), ("b", None)]):
+        table.upsert(frame(spark, "key string, value int", [row]), batch)
+    assert rows_of(table.folded.read(), "key") == [("b",)]
+    assert rows_of(table.read()) == []
+
+
 def test_a_job_refuses_the_folder_of_another(spark, settings):
     Producer(spark, settings)
     with pytest.raises(ValueError, match="belongs to the job Producer"):

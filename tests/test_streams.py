@@ -57,7 +57,9 @@ def run_in_three_sessions(spark, query, source_dir, streamed, landing, settings)
 
 
 def poll(number, *task_ids):
-    return number, "inbox", at(number), json.dumps({"items": [{"id": name, "title": f"poll {number}"} for name in task_ids]})
+    return number, "inbox", at(number), json.dumps(
+        {"items": [{"id": name, "title": f"poll {number}"} for name in task_ids]}
+    )
 
 
 @pytest.fixture
@@ -67,7 +69,9 @@ def tables(spark, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_late_and_repeated_rows_across_restarts(spark, awkward_dir, tmp_path, settings, name):
-    result = run_in_three_sessions(spark, getattr(streams, name), awkward_dir, STREAMED_TABLES[name], tmp_path, settings)
+    result = run_in_three_sessions(
+        spark, getattr(streams, name), awkward_dir, STREAMED_TABLES[name], tmp_path, settings
+    )
     assert_matches_statement(result, awkward_dir, name)
 
 
@@ -88,6 +92,17 @@ def test_bounded_dedup_remembers_for_the_retention_and_then_forgets(spark, table
             assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
     assert rows_of(job.notes.read(), "record_offset", "note_id") == [(0, "a"), (2, "b"), (3, "a"), (4, "late")]
 
+    land(tables.data_dir, "topic_log", [record(5, {"id": "ancient"}, seconds=0)])
+    assert RecentNoteDedup(spark, settings).run(tables.stream("topic_log")).counts == {"beyond_retention": 1}
+
+
+def test_a_batch_limit_cuts_one_session_into_several_batches(spark, tables, settings):
+    for offset in range(2):
+        land(tables.data_dir, "topic_log", [record(0, "x"), record(offset, "x")])
+    archive = LogArchive(spark, settings).run(tables.stream("topic_log", batch_bytes=1))
+    assert len(archive.records.numbers()) > 1
+    assert rows_of(archive.records.read(), "record_offset") == [(0,), (1,)]
+
 
 def test_a_failed_write_is_retried(spark, tables, settings):
     land(tables.data_dir, "topic_log", [record(0, {}), record(1, {})])
@@ -141,7 +156,7 @@ def test_one_subscriber_does_not_advance_another(spark, tables, settings):
 def test_a_late_receipt_unites_two_bursts(spark, tables, settings):
     def after(*seconds):
         land(tables.data_dir, "receipts", [(s, 1, "notes", 0, s, None, "all", None, at(s), None) for s in seconds])
-        bursts = PublishBursts(spark, replace(settings, batch_bytes=1)).run(tables.stream("receipts", 1)).bursts()
+        bursts = PublishBursts(spark, settings).run(tables.stream("receipts")).bursts.read()
         return rows_of(bursts, "started_at", "ended_at", "sends")
 
     assert after(0, 600, 901) == [(at(0), at(0), 1), (at(600), at(600), 1), (at(901), at(901), 1)]
@@ -149,7 +164,9 @@ def test_a_late_receipt_unites_two_bursts(spark, tables, settings):
 
 
 def test_watch_mode_runs_both_sides_until_stopped(spark, tables, settings):
-    job = WatchTasksToNotebooks(spark, *tables.read("task_lists", "routes"), replace(settings, watch=True, poll_seconds=1))
+    job = WatchTasksToNotebooks(
+        spark, *tables.read("task_lists", "routes"), replace(settings, watch=True, poll_seconds=1)
+    )
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job.run, tables.stream("task_polls"))
         try:

@@ -11,12 +11,14 @@ from jotflow.functions.text import WHITE_SPACE, hashtags, strip, without_hashtag
 from jotflow.operators import inbox
 from tests.helpers import evaluate, frame, rows_of, task
 
-ALPHABET = '###  aZ9_-,[]/"\\\\u0FİΣß読²́​🌱𝒜\x00\x08\x7f' + WHITE_SPACE
+ALPHABET = '###  aZ9_-,[]/"\\\\u0FİΣß読²\u0301\u200b🌱𝒜\x00\x08\x7f' + WHITE_SPACE
 
 
 def random_texts(count):
     rng = random.Random(0)
-    return ["".join(rng.choices(ALPHABET, [3] * 30 + [1] * (len(ALPHABET) - 30), k=rng.randrange(25))) for _ in range(count)]
+    return [
+        "".join(rng.choices(ALPHABET, [3] * 30 + [1] * (len(ALPHABET) - 30), k=rng.randrange(25))) for _ in range(count)
+    ]
 
 
 def scan_for_tags(text):
@@ -57,7 +59,9 @@ def test_a_million_spaces_are_read_whole(spark):
 
 
 def test_notes_from_tasks(spark):
-    tasks = [task("a", "Song #Music", "verse #draft "), task("b", "Plain"), task("c", "#a", "#b"), task("d", "#a", "  ")]
+    tasks = [
+        task("a", "Song #Music", "verse #draft "), task("b", "Plain"), task("c", "#a", "#b"), task("d", "#a", "  ")
+    ]
     messages = inbox.encode_notes(inbox.build_notes(frame(spark, "tasks", tasks)), 1000)
     assert rows_of(messages, "task_id", "title", "content", "msg_key", "outcome") == [
         ("a", "Song verse", "verse #draft", "music", "published"),
@@ -73,8 +77,12 @@ def test_messages_equal_those_of_the_json_module(spark):
     expected = []
     for task_id, _, title, notes, *_ in tasks:
         clean, tags = scan_for_tags(f"{title} {notes}")
-        note = {"title": clean or "Untitled", "content": notes.strip(), "category": [*tags, "_default"][0], "tags": tags}
-        origin = {"source": inbox.NOTE_SOURCE, "timestamp": "2025-03-29T00:00:01.500000+00:00", "google_task_id": task_id}
+        note = {
+            "title": clean or "Untitled", "content": notes.strip(), "category": [*tags, "_default"][0], "tags": tags
+        }
+        origin = {
+            "source": inbox.NOTE_SOURCE, "timestamp": "2025-03-29T00:00:01.500000+00:00", "google_task_id": task_id
+        }
         expected.append((task_id, json.dumps(note | origin)))
     messages = inbox.encode_notes(inbox.build_notes(frame(spark, "tasks", tasks)), 1000)
     assert rows_of(messages, "task_id", "msg_value") == sorted(expected)

@@ -46,7 +46,9 @@ def test_buckets_depend_on_the_key_alone_and_are_all_used(spark, settings, sampl
     assert len(keyed) == len(dict(keyed))
     for buckets in (Counter(dict(keyed).values()), Counter(bucket for key, bucket in placed if key is None)):
         assert sorted(buckets) == [0, 1, 2] and min(buckets.values()) >= 0.15 * buckets.total()
-    other_input = log_upkeep.KeyBuckets(spark, settings).run(log.where("topic = 'notes.inbound' AND msg_key IS NOT NULL"))
+    other_input = log_upkeep.KeyBuckets(spark, settings).run(
+        log.where("topic = 'notes.inbound' AND msg_key IS NOT NULL")
+    )
     assert set(rows_of(other_input, "msg_key", "bucket_no")) <= keyed
 
 
@@ -102,5 +104,9 @@ def test_exported_files_hold_exactly_the_indexed_bytes(spark, settings, tables):
 
     folders = Path(export.current().path, "notebooks").glob("[!_]*")
     notebooks = {folder.name: b"".join(file.read_bytes() for file in sorted(folder.iterdir())) for folder in folders}
-    assert {name: len(text) for name, text in notebooks.items()} == {name: start + size for name, start, size, _ in index}
-    assert all(hashlib.md5(notebooks[name][start : start + size]).hexdigest() == md5 for name, start, size, md5 in index)
+    assert {name: len(text) for name, text in notebooks.items()} == {
+        name: start + size for name, start, size, _ in index
+    }
+    assert all(
+        hashlib.md5(notebooks[name][start : start + size]).hexdigest() == md5 for name, start, size, md5 in index
+    )
