@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     option = parser.add_argument
     option("query", choices=queries, metavar="query", help="one of the queries listed below")
     option("--data", required=True, help="folder of the input tables")
-    option("--output", help="folder for the job's tables and progress; give it again to resume")
+    option("--output", help="folder that keeps the job's tables and progress (default: a trial run in scratch space)")
     option("--save", help="new folder for the result as Parquet; without it the first rows are shown")
     option("--run-time", type=_utc_time, help="ISO time that counts as now (default: the clock)")
     option("--list-name", help=f"title of the inbox lists (default: {Settings.list_name})")

@@ -24,7 +24,7 @@ def is_json(text: Column, sealed: Column) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether a text that is known to be JSON is an object."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.btrim(F.substring_index(text, "{", 1), F.lit(" \t\r\n")) == ""
 
 
 def type_at(value: Column, path: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jotflow.jobs.base import Job
 from jotflow.jobs.consumer import TopicConsumer
 from jotflow.jobs.producer import Producer
-from jotflow.operators.notebooks import lay_out
+from jotflow.operators.notebooks import number_entries
 from jotflow.settings import Settings
 
 
@@ -25,4 +25,4 @@ class TasksToNotebooks(Job):
 
     def numbered_entries(self) -> DataFrame:
         """The entries with their entry_no: by run, then by the time at which the task was read, then by its id."""
-        return lay_out(self.consumer.entries(), ["batch", "record_ts", "note_id"])
+        return number_entries(self.consumer.entries(), ["batch", "record_ts", "note_id"])

@@ -13,6 +13,7 @@ from jotflow.session import materialize
 from jotflow.settings import Settings
 from jotflow.sources.schemas import SCHEMAS
 from jotflow.sources.store import NumberedFolders, SnapshotTable
+from jotflow.sources.tables import no_rows
 
 LOG = SCHEMAS["topic_log"]
 
@@ -52,8 +53,8 @@ class SizeGate(LogRewrite):
 
     def run(self, log: DataFrame) -> DataFrame:
         verdict = F.when(record_size() <= self.settings.max_message_bytes, "accepted").otherwise("rejected")
-        judged = distinct_records(log).withColumns({"size_bytes": record_size(), "verdict": verdict})
-        with self.counting(judged, "verdict", ("accepted", "rejected")) as rows:
+        sized = distinct_records(log).withColumns({"size_bytes": record_size(), "verdict": verdict})
+        with self.counting(sized, "verdict", ("accepted", "rejected")) as rows:
             self.records.replace(rows)
         return self.records.read()
 
@@ -88,7 +89,7 @@ class SizeRetention(LogRewrite):
     added_columns = "size_bytes bigint, bytes_from_end bigint"
 
     def run(self, log: DataFrame, topics: DataFrame) -> DataFrame:
-        self.records.replace(retention.keep_records(log, retention.judge_by_size(log, topics).where("fate = 'kept'")))
+        self.records.replace(retention.keep_records(log, retention.fates_by_size(log, topics).where("fate = 'kept'")))
         self.report_removed(log, "trimmed")
         return self.records.read()
 
@@ -135,7 +136,7 @@ class LogCleaner(Job):
 
     def run(self, topics: DataFrame) -> "LogCleaner":
         log = self.records()
-        fates = materialize(retention.judge_by_policy(log, topics, self.settings.now()))
+        fates = materialize(retention.fates_by_policy(log, topics, self.settings.now()))
         with self.versions.commit() as draft:
             cleaned = (draft / "records").path
             retention.keep_records(log, fates.where("fate = 'kept'").select(RECORD)).write.parquet(cleaned)
@@ -162,4 +163,4 @@ class LogCleaner(Job):
 
     def _current(self, name: str, schema: str) -> DataFrame:
         part = self.versions.child(self.versions.last_number()) / name
-        return self.spark.read.schema(schema).parquet(*([part.path] if part.exists() else []))
+        return self.spark.read.schema(schema).parquet(part.path) if part.exists() else no_rows(self.spark, schema)

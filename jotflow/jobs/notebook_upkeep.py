@@ -9,7 +9,6 @@ from jotflow.jobs.base import Job
 from jotflow.operators.notebooks import ENTRY_ORDER, lay_out, mark_duplicate_entries, parse_entries, refile_entries
 from jotflow.operators.offsets import distinct_records
 from jotflow.operators.routing import deliver
-from jotflow.session import materialize
 from jotflow.settings import Settings
 from jotflow.sources.folders import Folder
 from jotflow.sources.markdown_files import INDEX, write_markdown
@@ -83,7 +82,7 @@ class MarkdownExport(Job):
         """Export the earlier entries followed by those from the log, and return where each entry lies."""
         from_log = deliver(distinct_records(log), routes, self.settings.now()).where("outcome = 'written'")
         entries = earlier_entries.drop("note_id").unionByName(
-            materialize(from_log.select("destination", *RECORD, "entry_text")), allowMissingColumns=True
+            from_log.select("destination", *RECORD, "entry_text"), allowMissingColumns=True
         )
         # An earlier entry has no topic, and null sorts first.
         placed = _filed(lay_out(entries, [*RECORD, *ENTRY_ORDER]))

@@ -12,7 +12,7 @@ from jotflow.session import materialize
 
 
 def first_copies(log: DataFrame) -> DataFrame:
-    """The first record of each note, judged by id and never by payload, with its number of copies."""
+    """The first record of each note, recognized by id and never by payload, with its number of copies."""
     notes = decode_notes(log).select(*ARRIVAL, "note_id", "title", "category").distinct()
     totals = F.count("*").alias("copies"), F.max("record_ts").alias("last_ts")
     firsts = first_per_key(notes.withColumn("note_key", note_key()), ["note_key"], ARRIVAL, *totals)

@@ -63,9 +63,14 @@ def mark_duplicate_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def number_entries(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each entry's entry_no within its notebook, however large that is."""
+    return Ordered(entries, ["destination"], order).add(entry_no=row_number()).rows()
+
+
 def lay_out(entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each entry's entry_no, start_byte and entry_bytes within its notebook, however large that is."""
-    sized = entries.withColumn("entry_bytes", byte_length("entry_text"))
+    """Add each entry's entry_no, start_byte and entry_bytes within its notebook. The entries are computed once."""
+    sized = materialize(entries.withColumn("entry_bytes", byte_length("entry_text")))
     return (
         Ordered(sized, ["destination"], order)
         .add(entry_no=row_number(), end_byte=running_sum("entry_bytes"))

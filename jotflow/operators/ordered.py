@@ -111,7 +111,7 @@ class Ordered:
             parts = F.struct(*(part.alias(f"p{i}") for i, part in enumerate([F.xxhash64(*keys), *self._by])))
             # With exactly the type of the stored cuts, a row's place is not converted anew for each comparison.
             place = parts.cast(rows.select(parts).dtypes[0][1]).alias("_place")
-            cuts = _even_cuts(sample_for(like.select(place), count, self._slices), self._slices)
+            cuts = _even_cuts(sample_for(like, count, self._slices).select(place), self._slices)
             self._rows = _with_slice(self._rows.select("*", place), cuts, self._slices)
 
     def add(self, **columns: Running | Previous) -> "Ordered":

@@ -63,8 +63,8 @@ def first_sightings(responses: DataFrame, task_lists: DataFrame, list_name: str)
 
 
 def exported_versions(tasks: DataFrame) -> DataFrame:
-    """The task export as the starting point of ``merge_versions``."""
-    return tasks.select(*TASK_FIELDS).dropDuplicates(["task_id"]).withColumn("merge_result", F.lit("kept"))
+    """The task export as the starting point of ``merge_versions``, which also folds its repeated rows."""
+    return tasks.select(*TASK_FIELDS).withColumn("merge_result", F.lit("kept"))
 
 
 def merge_versions(stored: DataFrame, responses: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def is_expired(run_time: datetime) -> Column:
     return F.coalesce(F.col("expires_at") < F.lit(run_time), F.lit(False))
 
 
-def judge_by_size(log: DataFrame, topics: DataFrame) -> DataFrame:
+def fates_by_size(log: DataFrame, topics: DataFrame) -> DataFrame:
     """Per record, its size_bytes, the bytes_from_end of its partition, and the fate 'kept' or 'trimmed'."""
     sizes = with_policy(log, topics).select(*RECORD, "size_limit", record_size().alias("size_bytes")).distinct()
     return _with_bytes_from_end(sizes, F.col("size_bytes"), log).selectExpr(
@@ -68,7 +68,7 @@ def newest_per_key(log: DataFrame) -> DataFrame:
     return keyed.unionByName(log.where("msg_key IS NULL").selectExpr(*RECORD, "0L AS replaced").distinct())
 
 
-def judge_by_policy(log: DataFrame, topics: DataFrame, run_time: datetime) -> DataFrame:
+def fates_by_policy(log: DataFrame, topics: DataFrame, run_time: datetime) -> DataFrame:
     """Per record, its size_bytes and its fate under its own topic's policy: 'kept' or one of ``REMOVALS``.
 
     A compacted topic ignores age and size. In any other, only records that have not expired count

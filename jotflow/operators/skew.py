@@ -66,8 +66,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """About the number of slices that a row's key would fill, as a power of two. Most keys get 1."""
     key_hash = F.xxhash64(*key)
-    sample = sample_for(rows.select(key_hash.alias("hash")), rows.count(), slice_count(rows.sparkSession))
+    sample = sample_for(rows, rows.count(), slice_count(rows.sparkSession))
     hashes_by_salts = defaultdict(list)
-    for hashed, count in sample.groupBy("hash").count().where(F.col("count") > SAMPLES_PER_SLICE).collect():
+    for hashed, count in sample.groupBy(key_hash).count().where(F.col("count") > SAMPLES_PER_SLICE).collect():
         hashes_by_salts[1 << math.ceil(math.log2(count / SAMPLES_PER_SLICE))].append(hashed)
     return F.coalesce(*(F.when(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()), F.lit(1))

@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark import SparkConf
@@ -15,6 +14,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let small cached results be coalesced too, so that they are not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,20 +40,19 @@ def shared_folder(spark: SparkSession) -> str:
     return _temporary_folder().name
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).scratch(label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, which is removed when the application ends.
+    """Compute rows once into a table in a ``fresh_folder``.
 
     The table cuts the lineage, survives the loss of any executor, and tells Spark the rows' real size.
     """
-    spark = rows.sparkSession
-    with Folder(spark, shared_folder(spark)).scratch() as scratch:
-        rows.write.parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    path = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache

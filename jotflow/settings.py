@@ -10,7 +10,7 @@ class Settings:
 
     Attributes:
         output: Folder for the job's tables and progress. A job given the same folder again resumes
-            there. Without one, a fresh folder is made in the cluster's checkpoint folder.
+            there. Without one, it works in a scratch folder that is removed when the application ends.
         list_name: Exact title of the task list that serves as an account's inbox.
         topic: Topic to which the producer publishes.
         max_message_bytes: Largest accepted size of a message's key and value together.

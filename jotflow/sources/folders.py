@@ -46,14 +46,12 @@ class Folder:
             self._files.delete(draft._location, True)
             raise
 
-    @contextmanager
-    def scratch(self) -> Iterator["Folder"]:
-        """Give a new folder to fill, which is removed again when the application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
-        try:
-            yield scratch
-        finally:
-            self._files.deleteOnExit(scratch._location)
+    def scratch(self, label: str) -> "Folder":
+        """Make a new folder in this one, which is removed again when the application ends."""
+        scratch = self / f"{label}-{uuid.uuid4().hex}"
+        scratch.create()
+        self._files.deleteOnExit(scratch._location)
+        return scratch
 
     @cached_property
     def _location(self):

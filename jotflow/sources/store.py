@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jotflow.sources.folders import Folder
-from jotflow.sources.tables import file_stream
+from jotflow.sources.tables import file_stream, no_rows
 
 
 class NumberedFolders:
@@ -64,10 +64,10 @@ class _ParquetFolders(NumberedFolders):
             rows.selectExpr(*columns).write.parquet(draft.path, partitionBy=self.partition_by)
 
     def _read(self, schema: str, base: Folder, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.folder.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", base.path).parquet(*(folder.path for folder in folders))
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", base.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
 
 class AppendTable(_ParquetFolders):

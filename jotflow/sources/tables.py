@@ -31,3 +31,8 @@ def file_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int |
         options["maxBytesPerTrigger"] = str(batch_bytes)
     # By default a file is ignored if it is a week older than the newest one.
     return spark.readStream.load(path, schema=schema, maxFileAge="36500d", **options)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) WHERE false")

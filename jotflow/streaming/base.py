@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from functools import partial
 from threading import Event
+from time import sleep
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -75,10 +76,11 @@ class StreamJob(Job, ABC):
                 logger.warning("%s failed and will resume from its saved progress", self.name, exc_info=True)
                 self._stopping.wait(2 ** (failures - 1))
             finally:
-                query.stop()
+                _stop_between_batches(query)
+                logger.info("%s: session ended with %s", self.name, dict(self.counts))
 
     def stop(self) -> None:
-        """Make ``run`` return, from any thread. An unfinished batch is done again by the next run."""
+        """Make ``run`` return, from any thread, once the running batch is finished."""
         self._stopping.set()
 
     def after_batch(self, progress: StreamingQueryProgress) -> None:
@@ -150,3 +152,13 @@ def unseen(rows: DataFrame, stored: AppendTable, batch: int, key: Sequence[str],
         return distinct
     days = dated.agg(F.collect_set("log_date")).first()[0]
     return distinct.join(stored.read(last=batch - 1).where(F.col("log_date").isin(days)), list(key), "left_anti")
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    def last_batch() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    finished = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
+        sleep(0.05)
+    query.stop()

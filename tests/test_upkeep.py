@@ -95,7 +95,7 @@ def test_damaged_entries_keep_their_text(spark, settings, tables):
     assert set() < set(rows_of(damaged, *ENTRY_COLUMNS)) < set(rows_of(tables["notebook_entries"]))
 
 
-def test_exported_files_hold_exactly_the_indexed_bytes(spark, settings, tables):
+def test_exported_files_hold_exactly_the_indexed_bytes(spark, settings, tables, as_if_large):
     log, routes, entries = tables.read("topic_log", "routes", "notebook_entries")
     export = MarkdownExport(spark, settings)
     export.run(log, routes, entries.withColumn("destination", entries.destination.substr(1, 2)))
