@@ -17,9 +17,9 @@ _QUANTILE_ACCURACY = 2_000
 _TRACKED_KEYS = 2_048
 _SKETCH_MERGERS = 256
 
-# 32 bits per entry and 8 bits set for each give about one false positive in 5,000.
-_ENTRIES_PER_WORD = 2
-_BITS_PER_ENTRY = 8
+# 16 bits per entry, of which each sets 6, give about one false positive in 200.
+_ENTRIES_PER_WORD = 4
+_BITS_PER_ENTRY = 6
 
 
 def distinct_notes(routed: DataFrame) -> DataFrame:
@@ -103,5 +103,4 @@ def _quantiles(column: str, percents: tuple[int, ...], unit: str) -> list[Column
 
 
 def _with_both_ids(routed: DataFrame) -> DataFrame:
-    ids = with_computed(routed, known_id=F.col("note_id")).where("known_id IS NOT NULL AND destination IS NOT NULL")
-    return ids.selectExpr("destination", "known_id AS note_id", "record_ts")
+    return with_computed(routed, note_id=F.col("note_id")).where("note_id IS NOT NULL AND destination IS NOT NULL")

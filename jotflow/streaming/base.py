@@ -53,13 +53,19 @@ class StreamJob(Job, ABC):
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the query in the background, from the saved progress if there is any."""
+        checkpoint, started = self.folder / "checkpoint", self.folder / "_started"
+        if started.exists() and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.path} is gone, so new batches would be taken for stored ones")
+        checkpoint.create()
+        started.create()
+
         watching = {"processingTime": f"{self.settings.poll_seconds} seconds"}
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.write)
             .trigger(**(watching if self.settings.watch else {"availableNow": True}))
         )
-        return writer.start(outputMode=self.output_mode, checkpointLocation=(self.folder / "checkpoint").path)
+        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint.path)
 
     def run(self, *streams: DataFrame) -> Self:
         """Drain the input, or in watch mode go on until ``stop``. A failed batch is retried after a growing pause."""
@@ -88,13 +94,14 @@ class StreamJob(Job, ABC):
         logger.info("%s: batch %d took %d ms", self.name, progress.batchId, progress.batchDuration)
 
     def _follow(self, query: StreamingQuery) -> None:
-        reported, running = -1, True
+        reported, running = "", True
         while running:
             running = not query.awaitTermination(1) and not self._stopping.is_set()
-            for progress in query.recentProgress:
-                if progress.batchId > reported and "addBatch" in progress.durationMs:
-                    self.after_batch(progress)
-                    reported = progress.batchId
+            if (latest := query.lastProgress) and latest.timestamp > reported:
+                for progress in query.recentProgress:
+                    if reported < progress.timestamp <= latest.timestamp and "addBatch" in progress.durationMs:
+                        self.after_batch(progress)
+                reported = latest.timestamp
 
 
 class StatefulStreamJob(StreamJob):

@@ -17,6 +17,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use one that is 5:45 away from UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

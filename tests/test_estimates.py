@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jotflow.jobs.suggestions import CategorySuggestions, ThemeDiscovery
 from jotflow.operators import sketches
@@ -80,6 +81,13 @@ def test_written_check(spark, data_dir):
     assert outcomes[False, True] <= 0.02 * outcomes[False, False] + 5
 
 
+def test_written_check_stays_selective_as_the_notebooks_grow(spark):
+    notes = spark.range(400_000).selectExpr("string(id % 3) AS destination", "string(id) AS note_id")
+    screened = sketches.screen_written(notes, notes.where("note_id % 2 = 0"))
+    shares = dict(rows_of(screened.groupBy(F.expr("note_id % 2 = 0")).agg(F.expr("avg(int(maybe_written))"))))
+    assert shares == {True: 1, False: pytest.approx(1 / 200, rel=0.3)}
+
+
 def test_suggestions_are_mostly_right_on_held_out_tasks(spark, sample_dir, settings):
     job = CategorySuggestions(spark, settings)
     found = rows_of(job.run(*Tables(spark, sample_dir).read("tasks", "routes"), settings.now() - tags.HOLDOUT))

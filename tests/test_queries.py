@@ -25,11 +25,13 @@ def test_sample_tables(spark, sample_dir, capsys, name):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", EXACT)
 def test_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
     assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", OFFLINE)
 def test_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -104,6 +105,13 @@ def test_a_batch_limit_cuts_one_session_into_several_batches(spark, tables, sett
     assert rows_of(archive.records.read(), "record_offset") == [(0,), (1,)]
 
 
+def test_output_without_its_checkpoint_is_refused(spark, tables, settings):
+    LogArchive(spark, settings).run(tables.stream("topic_log"))
+    shutil.rmtree(Path(settings.output, "checkpoint"))
+    with pytest.raises(FileNotFoundError):
+        LogArchive(spark, settings).run(tables.stream("topic_log"))
+
+
 def test_a_failed_write_is_retried(spark, tables, settings):
     land(tables.data_dir, "topic_log", [record(0, {}), record(1, {})])
     job = LogSubscriber(spark, tables["routes"], replace(settings, retries=1))
