@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jotflow.functions.json_text import parse_sealed
+from jotflow.operators.skew import on_all_cores
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -37,7 +38,7 @@ def with_parsed_json(rows: DataFrame, text: Column) -> DataFrame:
     """Add the column ``parsed`` from ``parse_sealed``. Of a repeated member name, the last counts."""
     # The parser has no option for this; by default it takes a repeated name for broken JSON.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(rows, parsed=parse_sealed(text))
+    return with_computed(on_all_cores(rows), parsed=parse_sealed(text))
 
 
 def _extreme_per_key(extreme, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals) -> DataFrame:
