@@ -1,6 +1,8 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkConf
@@ -30,6 +32,20 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=SparkConf().setAll((DEFAULTS | (overrides or {})).items())).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

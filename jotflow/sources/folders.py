@@ -26,6 +26,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder, and give its address."""
+        stream = self._files.create((self / name)._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).uri()
+
     def suffixes(self, prefix: str) -> list[str]:
         """What follows the prefix in the names of those children that begin with it."""
         children = self._files.listStatus(self._location) if self.exists() else []
