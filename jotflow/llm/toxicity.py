@@ -10,6 +10,7 @@ computed once for each distinct word.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ _MAX_SENTENCE_WORDS = 40
 _SPELT_OUT = r"\b(?:[a-z] ){3,}[a-z]\b"
 _WORDS_AT_ONCE = 512
 _MAX_REMEMBERED = 1 << 20
-_MINING_PASSES = 3
+_FAMILY_RADII = [0.2, 0.27, 0.35, 0.5]
+_FAINT_LIKENESS = 0.05
+_MINING_PASSES = 2
 _SENTENCES_PER_PASS = 4000
 
 
@@ -108,35 +111,37 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 20_000,
         max_bytes: int = 16 << 20,
-        n_landmarks: int = 512,
-        cost: float = 2.0,
+        n_landmarks: int = 384,
+        cost: float = 1.0,
     ) -> "ToxicityModel":
         """Learn from ``learning.labelled_sample`` within the two bounds, where a ``label`` of 1 is toxic.
 
         A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text,
-        the most toxic sentence and all others with a positive margin are toxic, which is settled by training in
-        passes (Andrews, Tsochantaridis and Hofmann, 2002). Each pass also adds the hardest clean sentences.
-        Without labels of both kinds, every text with a word gets the same score.
+        those with an insult are toxic at first, and then those with a positive margin, as in Andrews,
+        Tsochantaridis and Hofmann (2002). Each pass adds the hardest clean sentences, and learns from disguised
+        copies of some toxic ones too. If no word explains the labels, all texts with a word score alike.
         """
         texts, toxic = labelled_sample(docs, labels, max_rows, max_bytes)
-        sentences = _Sentences(texts)
+        sentences, random = _Sentences(texts), np.random.default_rng(0)
         words = sentences.vocabulary
-        insults, harmless = _landmarks(sentences, toxic, n_landmarks)
+        insults = _insults(sentences, toxic, n_landmarks // 2)
+        harmless = _lookalikes(sentences, toxic, insults, n_landmarks // 2)
         kernel = SubsequenceKernel([words[word] for word in (*insults, *harmless)])
         spectrum, axes = np.linalg.eigh(kernel.matrix(kernel.landmarks).astype(float))
         whitening = axes[:, spectrum > 1e-5] / np.sqrt(spectrum[spectrum > 1e-5])
 
         in_toxic = toxic[sentences.owners]
-        shuffled = np.random.default_rng(0).permutation(len(in_toxic))
-        clean = shuffled[~in_toxic[shuffled]]
-        negatives = clean[:_SENTENCES_PER_PASS]
-        margins = sentences.sums(np.isin(np.arange(len(words)), insults)) - 0.5
+        shuffled = random.permutation(len(in_toxic))
+        clean, negatives = shuffled[~in_toxic[shuffled]], np.zeros(0, np.int64)
+        margins = sentences.sums(np.bincount(insults, minlength=len(words))) - 0.5
+        margins += sentences.sums(np.bincount(harmless, minlength=len(words))) / (2 * _MAX_SENTENCE_WORDS)
         for _ in range(_MINING_PASSES):
-            witness = in_toxic & ((margins > 0) | sentences.is_top(margins))
-            positives = shuffled[witness[shuffled]][: 2 * _SENTENCES_PER_PASS]
+            positives = shuffled[(in_toxic & (margins > 0))[shuffled]][:_SENTENCES_PER_PASS]
             negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
-            chosen = np.concatenate([positives, negatives])
-            normal, bias = _fit_machine(sentences.embed(chosen, kernel) @ whitening, in_toxic[chosen], cost)
+            examples = [(positives, words), (positives[::4], _disguised(words, insults, random)), (negatives, words)]
+            features = np.concatenate([sentences.embed(chosen, spelling, kernel) for chosen, spelling in examples])
+            truth = np.concatenate([in_toxic[chosen] for chosen, _ in examples])
+            normal, bias = _fit_machine(features @ whitening, truth, cost)
             weights = whitening @ normal
             margins = sentences.sums(kernel.times(words, weights)) + bias
         return cls(kernel, weights, bias, _fit_logistic(sentences.summaries(margins), toxic))
@@ -195,11 +200,14 @@ class _Sentences:
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         return row_sums(per_word[self.ids], self.offsets, float)
 
-    def is_top(self, margins: np.ndarray) -> np.ndarray:
-        """Marks the sentence with the highest margin in each text."""
-        top = np.zeros(len(margins), bool)
-        top[np.lexsort((-margins, self.owners))[run_starts(self.owners)]] = True
-        return top
+    @cached_property
+    def is_whole(self) -> np.ndarray:
+        """Which words of the vocabulary are read in one part, and so can be landmarks."""
+        return np.array([0 < len(word) <= _MAX_WORD_LETTERS for word in self.vocabulary], bool)
+
+    def holdings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and a word in it."""
+        return sorted_sets(np.repeat(self.owners, np.diff(self.offsets)), self.ids)
 
     def summaries(self, margins: np.ndarray) -> np.ndarray:
         """For each text: 1, its highest margin, and the root of its positive margins per 40 words, both squashed."""
@@ -209,13 +217,13 @@ class _Sentences:
         density = np.sqrt(mass * _MAX_SENTENCE_WORDS / np.maximum(self.n_words, 1))
         return np.column_stack([np.ones(len(highest)), np.tanh(highest), np.tanh(density)])
 
-    def embed(self, chosen: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
-        """The kernel between the chosen sentences and the landmarks."""
+    def embed(self, chosen: np.ndarray, spelling: list[str], kernel: SubsequenceKernel) -> np.ndarray:
+        """The kernel between the chosen sentences, with the vocabulary spelt as given, and the landmarks."""
         blocks = []
         for part in np.array_split(chosen, len(chosen) // 1024 + 1):
             sizes = np.diff(self.offsets)[part]
             used, places = np.unique(self.ids[ranges(self.offsets[part], sizes)], return_inverse=True)
-            by_word = kernel.matrix([self.vocabulary[word] for word in used])
+            by_word = kernel.matrix([spelling[word] for word in used])
             blocks.append(row_sums(by_word[places], offsets_of(sizes), np.float32))
         return np.concatenate(blocks)
 
@@ -241,27 +249,62 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[part], marked
 
 
-def _landmarks(sentences: _Sentences, toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words most typical of toxic texts, and the harmless words most easily mistaken for them."""
+def _insults(sentences: _Sentences, toxic: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` words that are too typical of toxic texts to be chance, alone or as a family of similar words."""
+    words = sentences.vocabulary
+    holders, held = sentences.holdings()
+    if len(set(toxic[holders])) < 2:
+        return np.zeros(0, np.int64)
+
+    # Even the rarest words of a text with near copies are in several texts. These share one vote.
+    spread, sizes = np.bincount(held)[held], np.bincount(holders)
+    copies = spread[np.lexsort((spread, holders))][(offsets_of(sizes)[:-1] + sizes // 16)[holders]]
+    in_toxic = np.bincount(held, toxic[holders] / copies)
+    in_clean = np.bincount(held, ~toxic[holders])
+
+    # The log-odds that a word marks toxic texts, taken to mean that it is ten times rarer in clean ones.
+    evidence = sentences.is_whole * (in_toxic * np.log(0.9 / toxic[holders].mean() + 0.1) + in_clean * np.log(0.1))
+    chance = np.log(1 + np.count_nonzero(in_toxic + in_clean > 1))
+    found = evidence > chance
+    unexplained = toxic & (np.bincount(holders, found[held], len(toxic)) < 2)
+    heads = _best(evidence * ~found * (0.1 + np.bincount(held, unexplained[holders])), 2 * count)
+    for family in _families(words, heads):
+        # No single member decides, so that neither one insult nor one common word speaks for its neighbours.
+        if np.clip(evidence[family], -chance / 3, chance / 2).sum() > 2 * chance:
+            found[family] = evidence[family] > 0
+    return _best(evidence * found, count)
+
+
+def _families(words: list[str], heads: np.ndarray) -> list[np.ndarray]:
+    """For each head and each of the radii, the words whose kernel with the head is at least that."""
+    near = [(np.zeros(0, np.int64),) * 3]
+    for rows, block in SubsequenceKernel([words[head] for head in heads]).blocks(words):
+        row, column = np.nonzero(block >= min(_FAMILY_RADII))
+        near.append((rows[row], column, block[row, column]))
+    members, columns, values = map(np.concatenate, zip(*near))
+    return [members[(columns == head) & (values >= radius)] for head in range(len(heads)) for radius in _FAMILY_RADII]
+
+
+def _lookalikes(sentences: _Sentences, toxic: np.ndarray, insults: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` common words of clean texts that are most easily mistaken for the insults."""
     words = sentences.vocabulary
-    holders, held = sorted_sets(np.repeat(sentences.owners, np.diff(sentences.offsets)), sentences.ids)
-    in_toxic = np.bincount(held[toxic[holders]], minlength=len(words))
-    in_clean = np.bincount(held, minlength=len(words)) - in_toxic
-    if not in_toxic.any() or not in_clean.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    usable = np.array([0 < len(word) <= _MAX_WORD_LETTERS for word in words])
-
-    # How much likelier a word's texts are if it nearly always marks a toxic one than if it marks nothing.
-    usual = in_toxic.sum() / len(held)
-    typical = 1 - (1 - usual) / 10
-    evidence = usable * (in_toxic * np.log(typical / usual) + in_clean * np.log((1 - typical) / (1 - usual)))
-    insults = _best(evidence * (in_toxic >= min(3, in_toxic[evidence > 0].max(initial=0))), count // 2)
-
-    common = _best(in_clean * (usable & (evidence < 0)), 64 * count)
+    holders, held = sentences.holdings()
+    in_clean = np.bincount(held[~toxic[holders]], minlength=len(words)) * sentences.is_whole
+    in_clean[insults] = 0
+    common = _best(in_clean, 256 * count)
     likeness = np.zeros(len(common))
     for rows, block in SubsequenceKernel([words[word] for word in insults]).blocks([words[word] for word in common]):
         likeness[rows] = block.max(axis=1, initial=0)
-    return insults, common[_best(likeness * np.log1p(in_clean[common]), count // 2)]
+    return common[_best((likeness - _FAINT_LIKENESS) * np.log1p(in_clean[common]), count)]
+
+
+def _disguised(words: list[str], insults: np.ndarray, random: np.random.Generator) -> list[str]:
+    """The vocabulary with a foreign letter put into each insult."""
+    words = list(words)
+    for insult in insults:
+        place = random.integers(len(words[insult]) + 1)
+        words[insult] = f"{words[insult][:place]}_{words[insult][place:]}"
+    return words
 
 
 def _best(merits: np.ndarray, count: int) -> np.ndarray:
