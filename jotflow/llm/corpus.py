@@ -40,6 +40,14 @@ def identified(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def join_by_id(docs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a narrow table on ``doc_id``.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it spares the texts a sort and its spill.
+    """
+    return docs.join(table.hint("shuffle_hash"), "doc_id", how)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``, which is saved first so that Spark knows its size."""
-    return docs.join(save(dropped.select("doc_id")), "doc_id", "left_anti")
+    """The documents whose id is not in ``dropped``."""
+    return join_by_id(docs, dropped.select("doc_id"), "left_anti")

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jotflow.llm.corpus import identified
+from jotflow.llm.corpus import identified, join_by_id
 from jotflow.llm.tasks import save
-from jotflow.operators.skew import fits_broadcast, lookup
+from jotflow.operators.skew import lookup
 
 
 def without_white_space(text: Column) -> Column:
@@ -36,7 +36,7 @@ def mark_copies(
         F.coalesce(F.length("text"), F.lit(0)).alias("length"),
         F.coalesce(normalize(F.col("text")), F.lit("")).alias("content"),
     ).withColumn("hash", digest(F.col("content")))
-    marked = docs.drop("keep_id", "group_size", "kept").join(save(_members_of_groups(contents)), "doc_id", "left")
+    marked = join_by_id(docs.drop("keep_id", "group_size", "kept"), _members_of_groups(contents), "left")
     return marked.withColumns(
         {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
     ).withColumn("kept", F.col("keep_id") == F.col("doc_id"))
@@ -45,18 +45,16 @@ def mark_copies(
 def _members_of_groups(contents: DataFrame) -> DataFrame:
     """``doc_id``, ``keep_id`` and ``group_size`` of the documents that have a copy."""
     hashes = save(contents.select("doc_id", "hash"))
-    shared = save(hashes.groupBy("hash").agg(F.count("*").alias("group_size")).where("group_size > 1"))
-    if fits_broadcast(shared):
-        contents = contents.join(F.broadcast(shared), "hash", "left_semi")
-    groups = save(_groups(contents).drop("content"))
+    groups = _groups(contents).drop("content").join(hashes.groupBy("hash").count().where("count > 1"), "hash")
+    groups = save(groups.withColumn("collided", F.col("group_size") < F.col("count")))
 
     # Where all documents with a hash have proved equal, the hash is enough to hand out the result.
-    confirmed = save(groups.join(shared, ["hash", "group_size"], "left_semi"))
-    members = lookup(hashes, confirmed, ["hash"], spread_by="doc_id").select("doc_id", "keep_id", "group_size")
-    collided = groups.join(confirmed, "hash", "left_anti").select("hash").distinct()
+    members = lookup(hashes, groups.where("NOT collided"), ["hash"], spread_by="doc_id")
+    members = members.select("doc_id", "keep_id", "group_size")
+    collided = groups.where("collided").select("hash")
     if collided.isEmpty():
         return members
-    suspects = save(lookup(contents, save(collided), ["hash"], "left_semi", spread_by="doc_id", like=hashes))
+    suspects = save(lookup(contents, collided, ["hash"], "left_semi", spread_by="doc_id", like=hashes))
     by_content = lookup(suspects, save(_groups(suspects)), ["hash", "content"], spread_by="doc_id")
     return members.unionByName(by_content.select(members.columns))
 

@@ -30,7 +30,7 @@ from jotflow.llm.arrays import (
     set_fingerprints,
     sorted_sets,
 )
-from jotflow.llm.corpus import identified, texts_of
+from jotflow.llm.corpus import identified, join_by_id, texts_of
 from jotflow.llm.tasks import PORTION_BYTES, Columns, grid_tiles, map_texts, map_tiles, save
 from jotflow.operators.graph import connected_components
 from jotflow.operators.skew import lookup
@@ -70,7 +70,7 @@ def find_near_duplicates(
     first = F.min("doc_id").alias("member"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))
     sets = save(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(*first))
     blocks = _blocks(sets)
-    members = save(texts.withColumnRenamed("doc_id", "member").join(blocks, "member", "left_semi"))
+    members = save(join_by_id(texts, blocks.selectExpr("member AS doc_id"), "left_semi").toDF("member", "text"))
     components = _Verifier(members, similarity, shingle_words, tile_documents * _MIN_WEIGHT).components(blocks)
 
     by_set = _labelled(sets.select("fingerprint", "member"), components).select("fingerprint", "component_id")

@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         state = step.where("size > 0").select(state.columns)
     if not placed:
         return pieces.withColumns({name: F.lit(0).cast("bigint") for name in ("sequence_id", "offset")})
-    return pieces.join(reduce(DataFrame.union, placed), ["doc_id", "piece"])
+    return pieces.join(reduce(DataFrame.union, placed).hint("shuffle_hash"), ["doc_id", "piece"])
 
 
 def _histograms(state: DataFrame) -> tuple[Counter, Counter]:

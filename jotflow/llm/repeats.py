@@ -36,7 +36,7 @@ from jotflow.llm.arrays import (
     run_starts,
     to_bytes,
 )
-from jotflow.llm.corpus import identified, texts_of
+from jotflow.llm.corpus import identified, join_by_id, texts_of
 from jotflow.llm.tasks import PORTION_BYTES, Columns, map_partitions, map_texts, map_tiles, save, text_portions
 from jotflow.operators.skew import lookup
 
@@ -78,8 +78,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, tile_stretches: int = 102
         sort = partial(_sort_buckets, window=window, level=level)
         stretches = save(map_tiles(shared.withColumn("tile", tile), sort, _STRETCHES))
     runs = F.collect_list(F.struct("start", "windows")).alias("runs")
-    by_document = save(reduce(DataFrame.union, repeated).groupBy("doc_id").agg(runs))
-    return map_texts(texts.join(by_document, "doc_id", "left"), partial(_cut_out, window=window), _CLEANED)
+    by_document = reduce(DataFrame.union, repeated).groupBy("doc_id").agg(runs)
+    return map_texts(join_by_id(texts, by_document, "left"), partial(_cut_out, window=window), _CLEANED)
 
 
 def equal_to_depth(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
@@ -119,7 +119,7 @@ def _core_size(window: int) -> int:
 
 def _with_content(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     wanted = F.collect_list(F.struct("start", "windows", "lead", "bucket", "slices")).alias("wanted")
-    requests = texts.join(save(stretches.groupBy("doc_id").agg(wanted)), "doc_id")
+    requests = join_by_id(texts, save(stretches.groupBy("doc_id").agg(wanted)))
     return map_texts(requests, partial(_copy_stretches, window=window), f"{_STRETCHES}, slices bigint")
 
 
