@@ -1,8 +1,8 @@
 """Tokenizing each distinct word of a corpus once rather than at every occurrence.
 
-A byte-level tokenizer never joins anything across a space that begins a word. So a text may be cut into chunks
-at these spaces, and its ids are those of its chunks. Ids are kept as little-endian unsigned 32-bit integers in
-one binary value per text, which a training job reads without copying.
+A byte-level tokenizer never joins anything across a space that begins a word, or a letter with the full stop or
+comma after it. So a text may be cut into chunks there, and its ids are those of its chunks. Ids are kept as
+little-endian unsigned 32-bit integers in one binary value per text, which a training job reads without copying.
 """
 
 import json
@@ -59,6 +59,8 @@ class ChunkEncoder:
         spaces = np.flatnonzero(data[:-1] == 0x20)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[spaces[self._begins_word[data[spaces + 1]]]] = True
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        cuts[marks[data[marks - 1] - np.uint8(ord("a")) < 26]] = True
         cuts[offsets - 1] = False
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
