@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        lower = F.least(*(F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in ("a", "b")))
+        # The first pass goes by the nodes themselves, which finishes a star around its smallest node at once.
+        ranks = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in ("a", "b")}
+        lower = F.least(*(F.expr(f"struct({rank} AS rank, {end} AS node)") for end, rank in ranks.items()))
         merge = materialize(ends.groupBy(F.col("a").alias("node")).agg(F.min(lower)["node"].alias("component")))
         merges.append(merge)
         edges = materialize(_simple(_renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)))
@@ -54,19 +56,18 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
             steps through the buckets, so the pairs within one are never formed.
         sources: Distinct values of node.
     """
-    frontier = sources.selectExpr("node", "0 AS hops", "node AS source")
-    levels = [frontier]
-    # Each pass keeps the memberships that are still unexplored, marked where they touch the frontier.
-    unexplored = materialize(lookup(members, frontier.drop("hops"), ["node"], "left", spread_by="bucket"))
-    for hops in count(1):
-        reached = unexplored.where("source IS NOT NULL").groupBy("bucket").agg(F.min("source").alias("source"))
-        unvisited = unexplored.where("source IS NULL").drop("source")
-        offers = lookup(unvisited, reached, ["bucket"], spread_by="node")
-        frontier = materialize(offers.groupBy("node").agg(F.min("source").alias("source")))
-        if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-        unexplored = materialize(lookup(unvisited, frontier, ["node"], "left", spread_by="bucket"))
+    members = materialize(members)
+    levels = [materialize(sources.selectExpr("node", "node AS source"))]
+    while not levels[-1].isEmpty():
+        touching = lookup(members, levels[-1], ["node"], spread_by="bucket")
+        reached = materialize(touching.groupBy("bucket").agg(F.min("source").alias("source")))
+        offers = lookup(members, reached, ["bucket"], spread_by="node")
+        # A neighbour of the frontier is new unless it lies in the frontier or in the level before.
+        visited = reduce(DataFrame.union, levels[-2:])
+        nearest = offers.groupBy("node").agg(F.min("source").alias("source"))
+        levels.append(materialize(nearest.join(visited, "node", "left_anti")))
+    numbered = (level.selectExpr("node", f"{hops} AS hops", "source") for hops, level in enumerate(levels))
+    return reduce(DataFrame.union, numbered)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
