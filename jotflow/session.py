@@ -1,9 +1,14 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARCHIVE = "jotflow-sources.zip"
+_shipping = Lock()
+
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings. The library also runs in any other session."""
@@ -74,6 +82,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's sources to the executors, once, so that it need not be installed there."""
+    with _shipping:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            archive = io.BytesIO()
+            with zipfile.ZipFile(archive, "w") as sources:
+                for name, source in _sources(files(__package__), __package__):
+                    sources.writestr(name, source.read_bytes())
+            folder = Folder(spark, fresh_folder(spark, "library"))
+            spark.sparkContext.addPyFile(folder.write_file(_ARCHIVE, archive.getvalue()))
+
+
+def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, Traversable]]:
+    for child in folder.iterdir():
+        if child.is_dir():
+            yield from _sources(child, f"{name}/{child.name}")
+        elif child.name.endswith(".py"):
+            yield f"{name}/{child.name}", child
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="jotflow-", ignore_cleanup_errors=True)
