@@ -1,25 +1,18 @@
 """Running array code in Spark tasks on portions of bounded size, and saving what it gives."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jotflow.llm.arrays import portions, run_starts
 from jotflow.operators.skew import lookup
-from jotflow.session import fresh_folder, materialize, session_setting
-from jotflow.sources.folders import Folder
+from jotflow.session import materialize, session_setting, ship_library
 
 Columns = dict[str, object]
 
@@ -37,7 +30,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply a function from a partition's batches to columns by name. A column that it leaves out is null."""
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
 
@@ -89,7 +82,7 @@ def grid_tiles(probes: DataFrame, targets: DataFrame, capacity: int) -> DataFram
         " transform(sequence(0, height - 1), y -> xxhash64(block, y, pmod(xxhash64(member), width))))"
     )
     shaped = lookup(sides, shapes, ["block"], spread_by="member", like=targets)
-    return shaped.withColumn("tile", F.explode(cells)).drop("block", "member", "weight", "height", "width")
+    return shaped.withColumn("tile", F.explode(cells)).drop("block", "weight", "height", "width")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,23 +102,3 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     given = ((columns.get(field.name, missing), field.type) for field in fields)
     arrays = [values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind) for values, kind in given]
     return pa.record_batch(arrays, schema=fields)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send this library's sources to the executors, so that it need not be installed there."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for name, source in _sources(files("jotflow"), "jotflow"):
-            sources.writestr(name, source.read_bytes())
-    spark = SparkSession.getActiveSession() or SparkSession(context)
-    target = Folder(spark, fresh_folder(spark, "library")).write_file("jotflow-sources.zip", archive.getvalue())
-    context.addPyFile(target)
-
-
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, Traversable]]:
-    for child in folder.iterdir():
-        if child.is_dir():
-            yield from _sources(child, f"{name}/{child.name}")
-        elif child.name.endswith(".py"):
-            yield f"{name}/{child.name}", child
