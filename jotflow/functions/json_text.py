@@ -5,16 +5,30 @@ leftovers, a text is parsed as the first element of an array whose second elemen
 own hash. That seal comes out in second place only if the text was exactly one JSON value.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from jotflow.functions.json_repair import within_limits
 
 # Path of the text's own value within the result of parse_sealed.
 ROOT = "$[0]"
 
+_UNPAIRED_SURROGATE = r"(?i)\\ud(?:[89ab]..(?!\\ud[c-f])|[c-f](?<![^\\]\\ud[89ab].{6}))"
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse a text into a variant that holds its value at ``ROOT``. Check it with ``is_json``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return _parse_with_seal(text, F.xxhash64(text))
+
+
+def parse_again(text: Column, sealed: Column) -> Column:
+    """Correct a result of ``parse_sealed`` by ``within_limits``. Only rejected and garbled texts reach Python."""
+    garbled = (text.contains("\\ud") | text.contains("\\uD")) & text.rlike(_UNPAIRED_SURROGATE)
+    doubtful = F.when(sealed.isNull() | garbled, F.try_validate_utf8(text))
+    return F.coalesce(_parse_with_seal(_within_limits(doubtful), F.xxhash64(text)), sealed)
 
 
 def is_json(text: Column, sealed: Column) -> Column:
@@ -78,3 +92,13 @@ def lower_escapes(text: Column) -> Column:
 
 def _ascii_array(items: Column) -> Column:
     return F.to_json(items, {"writeNonAsciiCharacterAsCodePoint": "true"})
+
+
+def _parse_with_seal(text: Column, seal: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+
+@F.arrow_udf(StringType())
+def _within_limits(texts: pa.Array) -> pa.Array:
+    repaired = pa.array(map(within_limits, texts.drop_null().to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, texts.is_valid(), repaired)

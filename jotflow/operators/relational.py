@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jotflow.functions.json_text import parse_sealed
-from jotflow.operators.skew import on_all_cores
+from jotflow.functions.json_text import parse_again, parse_sealed
+from jotflow.session import ship_library
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -36,9 +36,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_parsed_json(rows: DataFrame, text: Column) -> DataFrame:
     """Add the column ``parsed`` from ``parse_sealed``. Of a repeated member name, the last counts."""
-    # The parser has no option for this; by default it takes a repeated name for broken JSON.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(on_all_cores(rows), parsed=parse_sealed(text))
+    ship_library(rows.sparkSession)
+    return with_computed(with_computed(rows, parsed=parse_sealed(text)), parsed=parse_again(text, F.col("parsed")))
 
 
 def _extreme_per_key(extreme, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals) -> DataFrame:

@@ -16,10 +16,6 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 8
 
-# Spark cuts files no finer than 4 MiB, although an eighth of that is worth a task when it is JSON to parse.
-_MIN_SPLIT_BYTES = 4 << 20
-_MIN_TASK_BYTES = _MIN_SPLIT_BYTES // 8
-
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many pieces to cut a table so that hashing them spreads it evenly over the tasks."""
@@ -67,15 +63,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= limit
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is read in fewer splits than there are cores, ahead of costly work on each row."""
-    if rows.isStreaming or not rows._jdf.queryExecution().analyzed().children().isEmpty():
-        return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

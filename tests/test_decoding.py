@@ -70,6 +70,25 @@ def test_reasons_agree_with_the_json_module_on_damaged_messages(spark):
     assert reasons(spark, values) == [reason_by_json_module(value) for value in values]
 
 
+def test_valid_json_beyond_the_limits_of_the_parser_is_read(spark):
+    deep = '[{"a":' * 30_000 + "1" + "}]" * 30_000
+    unused = [f'"n": {"9" * 5000}', f'"n": {"[" * 999}{"]" * 999}', f'"n": {deep}', f'"{"n" * 50_001}": 1']
+    unused.append(f'"n": "{"x" * 20_000_001}"')
+    values = [f'{{"title": "kept", {member}, "items": [{{"id": "a"}}]}}' for member in unused]
+    assert rows_of(decode_notes(log_of(spark, values)), "title") == [("kept",)] * len(values)
+    polls = frame(spark, "task_polls", [(n, "inbox", at(0), body) for n, body in enumerate(values)])
+    assert rows_of(read_responses(polls), "verdict", "task_id") == [("ok", "a")] * len(values)
+    broken = [deep.replace("1", "1 2"), deep.replace("1", "01"), deep[:-1], deep + "]", deep.replace("1}]", "1]}")]
+    assert set(reasons(spark, broken)) == {"bad_json"}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_ids_that_differ_in_an_unpaired_surrogate_stay_apart(spark):
+    ids = ["\\ud800", "\\ud801", "\\udc00x", "?"]
+    notes = decode_notes(log_of(spark, [f'{{"id": "{name}"}}' for name in ids]))
+    assert rows_of(notes, "record_offset", "note_id") == list(enumerate(ids))
+
+
 def test_defaults_and_ids(spark):
     values = [
         "{}",

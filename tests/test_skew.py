@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jotflow.operators.ordered import Ordered, Previous, row_number, running_max, running_min, running_sum
-from jotflow.operators.skew import MAX_SLICES, fits_broadcast, lookup, on_all_cores
-from jotflow.session import materialize
-from tests.helpers import rows_of, session_setting
+from jotflow.operators.skew import MAX_SLICES, fits_broadcast, lookup
+from jotflow.session import materialize, session_setting
+from tests.helpers import rows_of
 
 ROWS = 60_000
 
@@ -79,10 +79,3 @@ def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(10**12))
     assert not fits_broadcast(spark.range(10**12).join(spark.range(10**12), "id"))
-
-
-def test_only_a_plain_read_of_a_few_megabytes_is_spread(spark):
-    tiny, small = (materialize(spark.range(0, n, 1, 1).selectExpr("md5(string(id)) AS text")) for n in (9, 90_000))
-    filtered = small.where("text > ''")
-    assert on_all_cores(tiny) is tiny and on_all_cores(filtered) is filtered
-    assert on_all_cores(small).rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
