@@ -61,15 +61,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--save", help="new folder for the result as Parquet; without it the first rows are shown")
     option("--run-time", type=_utc_time, help="ISO time that counts as now (default: the clock)")
     option("--list-name", help=f"title of the inbox lists (default: {Settings.list_name})")
-    option("--topic", help=f"topic to publish or subscribe to (default: {Settings.topic})")
+    option("--topic", help=f"topic of the producers and one-topic consumers (default: {Settings.topic})")
     option("--max-message-bytes", type=int, help=f"message size limit (default: {Settings.max_message_bytes})")
     option("--watch", action="store_true", help="keep a stream running until SIGINT or SIGTERM")
-    option("--poll-seconds", type=int, help=f"pause between looks in watch mode (default: {Settings.poll_seconds})")
-    option("--batch-bytes", type=int, help="most input per micro-batch (default: all that is there)")
+    option("--poll-seconds", type=int, help="pause between looks in watch mode (default: producer 300, others 1)")
+    option("--batch-bytes", type=int, help=f"most input per micro-batch (default: {Settings.batch_bytes})")
     option("--retries", type=int, help=f"restarts of a failing stream (default: {Settings.retries})")
     option("--brokers", help="Kafka bootstrap servers")
     option("--acks", choices=["all", "1", "0"], help=f"acknowledgements to wait for (default: {Settings.acks})")
-    option("--offset-reset", choices=["earliest", "latest"], help="where a new subscriber to a broker starts")
+    option("--offset-reset", choices=["earliest", "latest"], help="where a new subscriber starts")
+    option("--group", help="the one group that subscribes (default: all groups of the topic)")
+    option("--start-offsets", type=int, nargs="+", help="first offset in each partition of a live topic")
+    option("--markdown", action="store_true", help="let a consumer append to Markdown files as well")
+    option("--notebooks", help="folder of existing Markdown notebooks (default: the table notebook_files)")
+    option("--drop-superseded", action="store_true", help="let the log cleaner delete its own replaced copy of the log")
+    option("--theme-features", type=int, help=f"hashed word slots for themes (default: {Settings.theme_features})")
     return parser
 
 

@@ -1,5 +1,6 @@
 """The settings that jobs share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -12,16 +13,23 @@ class Settings:
         output: Folder for the job's tables and progress. A job given the same folder again resumes
             there. Without one, it works in a scratch folder that is removed when the application ends.
         list_name: Exact title of the task list that serves as an account's inbox.
-        topic: Topic to which the producer publishes.
+        topic: Topic to which the producer publishes, and which the consumers of one topic read.
         max_message_bytes: Largest accepted size of a message's key and value together.
         run_time: The moment that counts as now, with a time zone. The clock is read if it is unset.
         watch: Whether a stream keeps running instead of draining its input and exiting.
-        poll_seconds: Pause between two looks of a watching stream.
-        batch_bytes: Amount of input after which a stream ends a micro-batch. Unlimited if unset.
+        poll_seconds: Pause between two looks of a watching stream. If unset, the producer looks
+            every 300 seconds and any other stream every second.
+        batch_bytes: Amount of input after which a stream ends a micro-batch and saves its progress.
         retries: How often in a row a failed stream is restarted from its saved progress.
         brokers: Kafka bootstrap servers, for the jobs that talk to a live topic.
         acks: Acknowledgements that a send to a broker waits for: "all", "1" or "0".
         offset_reset: Where a subscriber without saved progress starts: "earliest" or "latest".
+        group: The one group that subscribes to the topic. If unset, all groups of the topic do.
+        start_offsets: For partitions 0, 1 and so on of a live topic, the offsets at which a new subscriber starts.
+        markdown: Whether a consumer also appends its entries to Markdown files.
+        notebooks: A folder of Markdown files to read in place of the table notebook_files.
+        drop_superseded: Whether the log cleaner deletes a version of the log that it has stored and then replaced.
+        theme_features: Into how many slots words are hashed when themes are searched for.
     """
 
     output: str | None = None
@@ -30,12 +38,18 @@ class Settings:
     max_message_bytes: int = 1_000_000
     run_time: datetime | None = None
     watch: bool = False
-    poll_seconds: int = 300
-    batch_bytes: int | None = None
+    poll_seconds: int | None = None
+    batch_bytes: int | None = 256 << 30
     retries: int = 2
     brokers: str | None = None
     acks: str = "all"
     offset_reset: str = "earliest"
+    group: str | None = None
+    start_offsets: Sequence[int] = ()
+    markdown: bool = False
+    notebooks: str | None = None
+    drop_superseded: bool = False
+    theme_features: int = 1 << 14
 
     def __post_init__(self) -> None:
         if self.run_time is not None and self.run_time.tzinfo is None:

@@ -20,6 +20,10 @@ class Folder:
         """The full, escaped address, which means the same on every machine."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """The full address without escapes, as Spark reports it for the files in the folder."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -52,9 +56,13 @@ class Folder:
             if not self._files.rename(draft._location, target._location):
                 raise OSError(f"Could not move {draft.path} to {target.path}")
         except Exception:
-            self._files.delete(draft._location, True)
+            draft.delete()
             raise
 
+    def delete(self) -> None:
+        """Only for a folder that this run has made itself."""
+        self._files.delete(self._location, True)
+
     def scratch(self, label: str) -> "Folder":
         """Make a new folder in this one, which is removed again when the application ends."""
         scratch = self / f"{label}-{uuid.uuid4().hex}"

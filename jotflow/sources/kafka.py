@@ -1,7 +1,6 @@
 """Live Kafka topics. These need Spark's ``spark-sql-kafka-0-10`` connector on the class path."""
 
 import json
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,15 @@ from pyspark.sql import functions as F
 from jotflow.settings import Settings
 
 
-def reader_options(settings: Settings, offsets: Mapping[int, int] | None = None) -> dict[str, str]:
-    """Start at the given next offset of each partition, or else where ``offset_reset`` says."""
-    start = json.dumps({settings.topic: dict(offsets)}) if offsets else settings.offset_reset
-    return _connection(settings) | {"subscribe": settings.topic, "startingOffsets": start}
+def reader_options(settings: Settings) -> dict[str, str]:
+    """Start at the ``start_offsets``, or else where ``offset_reset`` says."""
+    offsets = dict(enumerate(settings.start_offsets))
+    start = json.dumps({settings.topic: offsets}) if offsets else settings.offset_reset
+    options = _connection(settings) | {"subscribe": settings.topic, "startingOffsets": start}
+    if settings.batch_bytes is not None:
+        # The connector limits a batch by records, so each is taken to be as large as it may be.
+        options["maxOffsetsPerTrigger"] = str(max(settings.batch_bytes // settings.max_message_bytes, 1))
+    return options
 
 
 def writer_options(settings: Settings) -> dict[str, str]:
@@ -33,9 +37,9 @@ def as_log(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, settings: Settings, offsets: Mapping[int, int] | None = None) -> DataFrame:
+def subscribe(spark: SparkSession, settings: Settings) -> DataFrame:
     """The topic as a stream. Progress saved by the job that reads it takes priority over any start."""
-    return as_log(spark.readStream.load(format="kafka", **reader_options(settings, offsets)))
+    return as_log(spark.readStream.load(format="kafka", **reader_options(settings)))
 
 
 def snapshot(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -11,6 +11,9 @@ SCHEMAS = {
     "topic_log": (
         "topic string, partition_no int, record_offset bigint, record_ts timestamp, msg_key binary, msg_value binary"
     ),
+    "log_deliveries": (
+        "delivery_id bigint, delivered_at timestamp, topic string, partition_no int, record_offset bigint"
+    ),
     "receipts": (
         "receipt_id bigint, producer_id bigint, topic string, partition_no int, record_offset bigint,"
         " msg_key binary, acks string, err string, sent_at timestamp, reported_at timestamp"
@@ -23,4 +26,5 @@ SCHEMAS = {
     "commits": "group_id string, topic string, partition_no int, committed_offset bigint, seen_at timestamp",
     "routes": "category string, destination string",
     "notebook_entries": "entry_id bigint, destination string, note_id string, written_at timestamp, entry_text string",
+    "notebook_files": "file_id bigint, destination string, part_no int, file_text string",
 }

@@ -15,7 +15,8 @@ CONNECTOR_ROWS = "key binary, value binary, topic string, partition int, offset
 
 def test_connector_options():
     assert kafka.reader_options(replace(BROKER, offset_reset="latest"))["startingOffsets"] == "latest"
-    assert kafka.reader_options(BROKER, {0: 5, 1: 0})["startingOffsets"] == '{"jots": {"0": 5, "1": 0}}'
+    options = kafka.reader_options(replace(BROKER, start_offsets=[5, 0], batch_bytes=3_000_000))
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ('{"jots": {"0": 5, "1": 0}}', "3")
     assert kafka.writer_options(replace(BROKER, acks="0")) == {
         "kafka.bootstrap.servers": BROKER.brokers,
         "kafka.acks": "0",
