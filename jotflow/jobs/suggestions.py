@@ -48,6 +48,8 @@ class ThemeDiscovery(Job):
         self.themes = SnapshotTable(self.folder / "themes", "cluster_no int, tasks bigint, typical_words array<string>")
 
     def run(self, tasks: DataFrame, routes: DataFrame) -> DataFrame:
-        self.tasks.replace(cluster_unrouted(tasks, routes))
+        clustered, passes = cluster_unrouted(tasks, routes, features=self.settings.theme_features)
+        self.report(passes_to_converge=passes)
+        self.tasks.replace(clustered)
         self.themes.replace(describe_clusters(self.tasks.read()))
         return self.tasks.read().drop("words")

@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,14 @@ from jotflow.operators.inbox import task_text
 from jotflow.operators.ordered import Ordered, row_number
 from jotflow.operators.relational import with_computed
 from jotflow.operators.routing import own_notebooks
+from jotflow.operators.skew import lookup
 from jotflow.session import materialize
+from jotflow.settings import Settings
 
-# The models have a bounded number of features, however much data there is.
-_VOCABULARY = 1 << 18
-_HASHED_FEATURES = 1 << 14
+_SMOOTHING = 0.3
+
+# Weights are summed as exact decimals, so that equal texts get equal scores in any order of summing.
+_WEIGHT = "decimal(18, 12)"
 
 
 def suggest_categories(tasks: DataFrame, routes: DataFrame, holdout_from: datetime) -> DataFrame:
@@ -37,37 +38,45 @@ def suggest_categories(tasks: DataFrame, routes: DataFrame, holdout_from: dateti
     )
     training, wanted = texts.where("task_role IS NULL"), texts.where("task_role IS NOT NULL")
     columns = "task_id", "task_role", "true_category"
+    # The softmax is taken over an array with one score per routed category.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "label"))).alias("ranked")
+    best = _label_scores(training, wanted).groupBy("task_id").agg(ranked).selectExpr(
+        "task_id",
+        "ranked[0].label AS suggested",
+        "1 / aggregate(ranked, 0D, (total, other) -> total + exp(ranked[0].cost - other.cost)) AS confidence",
+    )
+    return wanted.select(*columns).join(best, "task_id", "left")
 
-    numbering = StringIndexer(inputCol="true_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    if not numbering.labels:
-        return wanted.selectExpr(*columns, "string(NULL) AS suggested", "double(NULL) AS confidence")
-    # A learned vocabulary leaves out unseen words, which as hashed features would favour the rare categories.
-    known = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY).fit(training)
-    model = NaiveBayes(smoothing=0.3).fit(known.transform(numbering.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=numbering.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(model.transform(known.transform(wanted))).select(*columns, "suggested", confidence)
 
+def cluster_unrouted(
+    tasks: DataFrame,
+    routes: DataFrame,
+    clusters: int = 20,
+    features: int = Settings.theme_features,
+    tolerance: float = 1e-3,
+) -> tuple[DataFrame, int]:
+    """Give each task that has no route a cluster_no, by cosine k-means on its words weighted by their rarity.
 
-def cluster_unrouted(tasks: DataFrame, routes: DataFrame, clusters: int = 20, passes: int = 10) -> DataFrame:
-    """Give each task that has no route a cluster_no, by cosine k-means on its words weighted by their rarity."""
+    Words are hashed into so many features. The search goes on until no centre moves by more than the tolerance,
+    and the number of passes that this took is returned too.
+    """
     texts = materialize(
         _texts(tasks)
         .join(routes.selectExpr("category AS first_tag"), "first_tag", "left_anti")
         .select("task_id", "first_tag", _distinct_words().alias("words"))
     )
     if texts.isEmpty():
-        return texts.withColumn("cluster_no", F.lit(0))
+        return texts.withColumn("cluster_no", F.lit(0)), 0
 
     # Each text is learned from once, so that mass copies of one cannot pull all centres their way.
-    training = _hashed(materialize(texts.select("words").distinct()))
+    training = _hashed(materialize(texts.select("words").distinct()), features)
     rarity = IDF(inputCol="present", minDocFreq=2).fit(training).idf
     # No weight may be 0, or a text could be left without a direction to compare.
     weighting = ElementwiseProduct(inputCol="present", outputCol="features", scalingVec=rarity + 0.01)
-    kmeans = KMeans(k=clusters, maxIter=passes, distanceMeasure="cosine", initMode="random", seed=0)
+    kmeans = KMeans(k=clusters, maxIter=2**31 - 1, tol=tolerance, distanceMeasure="cosine", initMode="random", seed=0)
     model = kmeans.fit(weighting.transform(training))
-    placed = model.transform(weighting.transform(_hashed(texts)))
-    return placed.select(*texts.columns, F.col("prediction").alias("cluster_no"))
+    placed = model.transform(weighting.transform(_hashed(texts, features)))
+    return placed.select(*texts.columns, F.col("prediction").alias("cluster_no")), model.summary.numIter
 
 
 def describe_clusters(clustered: DataFrame, top_words: int = 8) -> DataFrame:
@@ -85,6 +94,31 @@ def describe_clusters(clustered: DataFrame, top_words: int = 8) -> DataFrame:
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("tasks")).join(typical, "cluster_no")
 
 
+def _label_scores(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted task's log-probability under each label. The model is a table, so it may know any number of words.
+
+    Every known word costs a label what a word costs that it has never seen, and gains back a weight if it has.
+    Words that no label has seen are left out, since they would favour the rare labels.
+    """
+    uses = training.select(F.col("true_category").alias("label"), F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("label", "word").count())
+    unseen = f"-ln(uses / {_SMOOTHING}D + {counts.select('word').distinct().count()})"
+    labels = training.groupBy("true_category").agg(F.count("*").alias("tasks"), F.sum(F.size("words")).alias("uses"))
+    priors = labels.selectExpr(f"collect_list(struct(true_category AS label, ln(tasks) AS prior, {unseen} AS unseen))")
+    weight = F.log1p(F.col("count") / _SMOOTHING).cast(_WEIGHT).alias("weight")
+    model = materialize(counts.groupBy("word").agg(F.collect_list(F.struct("label", weight)).alias("weights")))
+
+    known = lookup(wanted.select("task_id", F.explode("words").alias("word")), model, ["word"], spread_by="task_id")
+    gains = known.select("task_id", F.inline("weights")).groupBy("task_id", "label").agg(F.sum("weight").alias("gain"))
+    return (
+        wanted.select("task_id", priors.scalar().alias("priors"))
+        .join(known.groupBy("task_id").count(), "task_id", "left")
+        .select("task_id", "count", F.inline("priors"))
+        .join(gains, ["task_id", "label"], "left")
+        .selectExpr("task_id", "label", "prior + coalesce(count, 0) * unseen + coalesce(double(gain), 0) AS score")
+    )
+
+
 def _texts(tasks: DataFrame) -> DataFrame:
     texts = with_computed(
         tasks.dropDuplicates(["task_id"]),
@@ -99,5 +133,5 @@ def _distinct_words() -> Column:
     return F.split(F.array_join(F.sort_array(F.array_distinct(words(F.col("clean_text")))), " "), " ")
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True).transform(texts)
+def _hashed(texts: DataFrame, features: int) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="present", numFeatures=features, binary=True).transform(texts)

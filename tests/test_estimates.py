@@ -120,6 +120,7 @@ def test_tasks_with_the_same_tag_tend_to_share_a_theme(spark, sample_dir, settin
     unrouted = f"FROM ({statement('tag_texts')}) ANTI JOIN routes USING (category) WHERE clean_text <> ''"
     assert [row[:2] for row in found] == rows_of(sql(sample_dir, unrouted), "task_id", "category")
 
+    assert job.counts["passes_to_converge"] > 1
     sizes = Counter(cluster for *_, cluster in found)
     assert set(sizes) <= set(range(20)) and max(sizes.values()) <= len(found) / 2
     tagged = [(tag, cluster) for _, tag, cluster in found if tag is not None]
@@ -131,7 +132,6 @@ def test_tasks_with_the_same_tag_tend_to_share_a_theme(spark, sample_dir, settin
 
 def test_equal_and_wordless_texts_are_clustered(spark):
     tasks = [task("a", "🌱"), task("b", "🌱 #other"), task("c", "same words"), task("d", "same words")]
-    found = dict(
-        rows_of(cluster_unrouted(frame(spark, "tasks", tasks), frame(spark, "routes", ROUTES)), "task_id", "cluster_no")
-    )
+    clustered, _ = cluster_unrouted(frame(spark, "tasks", tasks), frame(spark, "routes", ROUTES), features=256)
+    found = dict(rows_of(clustered, "task_id", "cluster_no"))
     assert found["a"] == found["b"] != found["c"] == found["d"]
