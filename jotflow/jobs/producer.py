@@ -17,6 +17,7 @@ HANDLED_TASKS = (
     "task_id string, account_id bigint, poll_id bigint, reason string, size_bytes bigint,"
     " msg_key string, msg_value string, outcome string"
 )
+_NO_INBOX = "accounts_without_inbox"
 
 
 class Publisher(Job):
@@ -69,10 +70,12 @@ class Producer(Publisher):
 
     def run(self, task_lists: DataFrame, tasks: DataFrame) -> "Producer":
         self._finish_stopped_run()
-        self.no_inbox.replace(inbox.missing_inboxes(task_lists, self.settings.list_name))
-        self.report(accounts_without_inbox=self.no_inbox.read().count())
+        missing = inbox.missing_inboxes(task_lists, self.settings.list_name)
+        with self.counting(missing.withColumn("kind", F.lit(_NO_INBOX)), "kind", [_NO_INBOX]) as rows:
+            self.no_inbox.replace(rows)
 
-        done = self.handled.read().where("outcome <> 'rejected'")
+        # A task that was skipped or rejected may have been edited since, and is judged again.
+        done = self.handled.read().where("outcome = 'published'")
         waiting = inbox.open_tasks(task_lists, tasks, self.settings.list_name).join(done, "task_id", "left_anti")
         self.publish(waiting.select("task_id", "account_id", "title", "notes", "ingest_ts"), self.handled.next_number())
 

@@ -59,6 +59,13 @@ def test_reruns_publish_only_what_was_not_published(spark, settings, lists):
     assert rows_of(roomier.tasks.read().select("status").distinct()) == [("completed",)]
 
 
+def test_a_task_that_is_edited_after_being_skipped_is_published_once(spark, settings, lists):
+    for title in ("#garden", "Sow beans #garden", "Sow more beans #garden"):
+        producer = Producer(spark, settings).run(lists, frame(spark, "tasks", [task("beans", title)]))
+    assert rows_of(decode_notes(producer.topic.read()), "title") == [("Sow beans",)]
+    assert rows_of(producer.tasks.read(), "status", "outcome") == [("completed", "published")]
+
+
 @pytest.mark.parametrize("table, write", [("topic", "append"), ("handled", "append"), ("tasks", "replace")])
 def test_a_stop_at_any_write_loses_and_repeats_nothing(spark, settings, lists, table, write):
     stopped = Producer(spark, settings)
