@@ -4,14 +4,17 @@ Nothing is overwritten or deleted. A stop at any moment leaves the earlier folde
 write that is repeated under the same number is skipped, which makes replays harmless.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jotflow.functions.times import utc_date
 from jotflow.sources.folders import Folder
 from jotflow.sources.tables import file_stream, no_rows
 
@@ -56,12 +59,16 @@ class _ParquetFolders(NumberedFolders):
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
         """Store the table's columns, with null for those that the rows lack."""
-        if number is not None and self.has(number):
+        number = self.next_number() if number is None else number
+        if self.has(number):
             return
         present = set(rows.columns)
         columns = [f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self._columns]
         with self.commit(number) as draft:
-            rows.selectExpr(*columns).write.parquet(draft.path, partitionBy=self.partition_by)
+            self._fill(draft, rows.selectExpr(*columns), number)
+
+    def _fill(self, draft: Folder, rows: DataFrame, number: int) -> None:
+        rows.write.parquet(draft.path, partitionBy=self.partition_by)
 
     def _read(self, schema: str, base: Folder, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
@@ -80,8 +87,16 @@ class AppendTable(_ParquetFolders):
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from first to last, as they are now, with their ``batch`` number."""
-        chosen = [number for number in self.numbers() if number >= first and (last is None or number <= last)]
-        return self._read(f"{self.schema}, batch bigint", self.folder, [self.child(number) for number in chosen])
+        if last is not None:
+            return self.read_batches(range(first, last + 1))
+        return self._read_present([number for number in self.numbers() if number >= first])
+
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of those of the batches that exist. The table's other batches are not even listed."""
+        return self._read_present(filter(self.has, numbers))
+
+    def _read_present(self, numbers: Iterable[int]) -> DataFrame:
+        return self._read(f"{self.schema}, batch bigint", self.folder, [self.child(number) for number in numbers])
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """Subscribe to the table, even if nothing has been written to it yet."""
@@ -90,6 +105,41 @@ class AppendTable(_ParquetFolders):
         return file_stream(spark, path, self.schema, batch_bytes, format="parquet", recursiveFileLookup="true")
 
 
+class DatedTable(AppendTable):
+    """A growing table with a column ``log_date``, which notes for each day the batches that hold rows of it.
+
+    The notes are empty folders named ``_days/<day>/batch=<number>``, made before the batch appears.
+    """
+
+    def read_days(self, days: Sequence[date], before: int) -> DataFrame:
+        """The rows of these days in the batches before the given one, at a cost that other days do not add to."""
+        numbers = {int(number) for day in days for number in self._day(day).suffixes("batch=")}
+        rows = self.read_batches(sorted(number for number in numbers if number < before))
+        return rows.where(F.col("log_date").isin(list(days)))
+
+    def unseen(self, rows: DataFrame, batch: int, key: Sequence[str], time: str) -> DataFrame:
+        """One copy of each row that the earlier batches do not hold, with the day of its time as log_date.
+
+        Copies have the same time, so only the days of these rows need to be searched. That finds a copy
+        however late it comes, without a watermark that would drop late rows or state that would grow forever.
+        """
+        dated = rows.withColumn("log_date", utc_date(time))
+        distinct = dated.dropDuplicates(list(key))
+        if batch == 0:
+            return distinct
+        days = dated.agg(F.collect_set("log_date")).first()[0]
+        return distinct.join(self.read_days(days, batch), list(key), "left_anti")
+
+    def _fill(self, draft: Folder, rows: DataFrame, number: int) -> None:
+        written = Observation()
+        super()._fill(draft, rows.observe(written, F.collect_set("log_date").cast("string").alias("days")), number)
+        for day in re.findall(r"[-+0-9]+", written.get["days"]):
+            (self._day(day) / f"batch={number}").create()
+
+    def _day(self, day: date | str) -> Folder:
+        return self.folder / "_days" / str(day)
+
+
 class SnapshotTable(_ParquetFolders):
     """A table that is replaced as a whole. The highest version is current; lower ones are only history."""
 
@@ -101,9 +151,10 @@ class SnapshotTable(_ParquetFolders):
         if not self.numbers():
             self.replace(rows)
 
-    def read(self) -> DataFrame:
-        current = [self.child(number) for number in self.numbers()[-1:]]
-        return self._read(self.schema, current[0] if current else self.folder, current)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given or else the current version. Version -1 has no rows."""
+        version = self.last_number() if version is None else version
+        return self._read(self.schema, self.child(version), [self.child(version)] if version >= 0 else [])
 
 
 class KeyedTable:
@@ -133,17 +184,22 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply rows with distinct keys. The first batch has nothing to remove."""
         self.changes.append(rows.where(self.live) if batch == 0 else rows, batch)
-        if batch - self.folded.last_number() >= self.fold_every:
-            self.folded.replace(self._winners(F.lit(True)), batch)
-
-    def read(self, only: Column | None = None) -> DataFrame:
-        """The current rows. ``only`` is applied before merging, so once true for a key it must stay true."""
-        return self._winners(F.lit(True) if only is None else only).drop("batch")
-
-    def _winners(self, only: Column) -> DataFrame:
-        recent = self.changes.read(first=self.folded.last_number() + 1)
-        rows = self.folded.read().unionByName(recent).where(only)
-        if self.changes.last_number() > 0:
+        if (batch + 1) % self.fold_every == 0:
+            self.folded.replace(self._winners(F.lit(True), batch), batch)
+
+    def read(self, only: Column | None = None, last: int | None = None) -> DataFrame:
+        """The rows after the given batch, or the current ones.
+
+        ``only`` is applied before merging, so once true for a key it must stay true.
+        """
+        last = self.changes.last_number() if last is None else last
+        return self._winners(F.lit(True) if only is None else only, last).drop("batch")
+
+    def _winners(self, only: Column, last: int) -> DataFrame:
+        folds = range((last + 1) // self.fold_every * self.fold_every - 1, -1, -self.fold_every)
+        folded = next(filter(self.folded.has, folds), -1)
+        rows = self.folded.read(folded).unionByName(self.changes.read(folded + 1, last)).where(only)
+        if last > 0:
             winner = F.max_by(F.struct(*rows.columns), self.newest_by).alias("winner")
             rows = rows.groupBy(self.key).agg(winner).select("winner.*")
         return rows.where(self.live)

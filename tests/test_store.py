@@ -12,8 +12,8 @@ from jotflow.jobs.consumer import LogConsumer
 from jotflow.jobs.producer import Producer
 from jotflow.session import shared_folder
 from jotflow.sources.folders import Folder
-from jotflow.sources.store import AppendTable, KeyedTable, SnapshotTable
-from tests.helpers import frame, rows_of
+from jotflow.sources.store import AppendTable, DatedTable, KeyedTable, SnapshotTable
+from tests.helpers import at, frame, rows_of, stop
 
 
 @pytest.fixture
@@ -29,6 +29,21 @@ def test_a_batch_is_stored_once(spark, folder):
     assert rows_of(spark.read.parquet(folder.path)) == rows_of(table.read())
 
 
+def test_a_batch_opens_only_its_own_days_and_lists_no_others(spark, folder):
+    table = DatedTable(folder, "id int, time timestamp, log_date date")
+    table.numbers = stop
+
+    def unseen(batch, *ids):
+        rows = frame(spark, "id int, time timestamp", [(n, at(n * 43_200)) for n in ids])
+        return table.unseen(rows, batch, ["id"], "time")
+
+    for batch in range(10):
+        table.append(unseen(batch, batch), batch)
+    last = unseen(10, 4, 30)
+    assert {Path(file).parent.name for file in last.inputFiles()} == {"batch=4", "batch=5"}
+    assert rows_of(last, "id") == [(30,)]
+
+
 def test_a_failed_write_leaves_the_earlier_version_and_nothing_else(spark, folder):
     table = SnapshotTable(folder, "id bigint")
     table.replace(spark.range(2))
