@@ -1,21 +1,24 @@
 """Batch consumers: they append notes to notebooks and differ in how they know what is new."""
 
+from functools import cached_property
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotflow.functions.markdown import notebook_folder
-from jotflow.functions.records import ARRIVAL, GROUP_PARTITION, PARTITION, byte_length
+from jotflow.functions.records import ARRIVAL, GROUP_PARTITION, PARTITION, RECORD, byte_length
 from jotflow.functions.times import utc_date
 from jotflow.jobs.base import Job
+from jotflow.jobs.notebook_files import NotebookFiles
 from jotflow.operators.delivery import lost_deliveries
 from jotflow.operators.duplicates import with_entry_key
-from jotflow.operators.offsets import distinct_records
+from jotflow.operators.notebooks import ENTRY_ORDER
 from jotflow.operators.progress import latest_readings, records_from, start_offsets, wanted_records
 from jotflow.operators.relational import first_per_key
 from jotflow.operators.routing import OUTCOMES, deliver
-from jotflow.operators.skew import lookup
 from jotflow.settings import Settings
-from jotflow.sources.store import AppendTable, SnapshotTable
+from jotflow.sources.store import AppendTable, DatedTable, SnapshotTable
 
 DELIVERIES = (
     "group_id string, topic string, partition_no int, record_offset bigint, record_ts timestamp, log_date date,"
@@ -23,6 +26,9 @@ DELIVERIES = (
     " reason string, msg_key binary, msg_value binary, outcome string, notebook string"
 )
 
+# Within a batch: records by their place, messages without one by time and id, and earlier entries as they were.
+_FILE_ORDER = [*RECORD, "record_ts", "written_at", "if(topic IS NULL, NULL, note_id)", "entry_id"]
+
 
 class NotebookWriter(Job):
     """Keeps notebooks in one table, with a folder per outcome and under it a folder per notebook.
@@ -33,10 +39,15 @@ class NotebookWriter(Job):
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
-        self.deliveries = AppendTable(self.folder / "notebooks", DELIVERIES, ["outcome", "notebook"])
+        self.deliveries = DatedTable(self.folder / "notebooks", DELIVERIES, ["outcome", "notebook"])
+
+    @cached_property
+    def files(self) -> NotebookFiles:
+        """The notebooks as Markdown, as far as ``write_files`` has brought them."""
+        return NotebookFiles(self.folder / "markdown")
 
     def entries(self) -> DataFrame:
-        """Everything in the notebooks. Entries from before this job have an entry_id and no topic."""
+        """Everything in the notebooks. Entries from before this job have no topic."""
         return self.deliveries.read().where("outcome = 'written'")
 
     def new_entries(self) -> DataFrame:
@@ -47,15 +58,29 @@ class NotebookWriter(Job):
         return self.deliveries.read().where("outcome <> 'written'")
 
     def start_from(self, entries: DataFrame) -> None:
-        """Store what the notebooks held beforehand, unless they have been started already."""
-        self.deliveries.append(self._filed(entries.withColumn("outcome", F.lit("written"))), 0)
+        """Store those of the entries from before this job that the notebooks do not hold yet."""
+        if self.deliveries.numbers():
+            entries = entries.join(self.entries().where("topic IS NULL"), ENTRY_ORDER, "left_anti")
+            if entries.isEmpty():
+                return
+        self.deliveries.append(self._filed(entries.withColumn("outcome", F.lit("written"))))
 
     def append(self, deliveries: DataFrame, batch: int | None = None) -> None:
-        """Store rows from ``deliver``, unless this batch is there already."""
-        if batch is None or not self.deliveries.has(batch):
-            dated = self._filed(deliveries).withColumn("log_date", utc_date("record_ts"))
-            with self.counting(dated, "outcome", OUTCOMES) as rows:
+        """Store rows from ``deliver``, unless this batch is there already. An entry's id is a hash of its origin."""
+        batch = self.deliveries.next_number() if batch is None else batch
+        if not self.deliveries.has(batch):
+            origin = [name for name in ("group_id", *ARRIVAL, "note_id") if name in deliveries.columns]
+            added = {"log_date": utc_date("record_ts"), "entry_id": F.xxhash64(*origin)}
+            with self.counting(self._filed(deliveries).withColumns(added), "outcome", OUTCOMES) as rows:
                 self.deliveries.append(rows, batch)
+        if self.settings.markdown:
+            self.write_files(batch)
+
+    def write_files(self, through: int | None = None) -> None:
+        """Append to the Markdown files what they lack of all batches, or of those up to the given one."""
+        through = self.deliveries.last_number() if through is None else through
+        for batch in filter(self.deliveries.has, range(max(self.files.last_step, 0), through + 1)):
+            self.files.append(self.deliveries.read(batch, batch).where("outcome = 'written'"), _FILE_ORDER, batch + 1)
 
     @staticmethod
     def _filed(rows: DataFrame) -> DataFrame:
@@ -69,6 +94,8 @@ class TopicConsumer(NotebookWriter):
     def run(self, topic: AppendTable, routes: DataFrame) -> "TopicConsumer":
         for batch in sorted(set(topic.numbers()) - set(self.deliveries.numbers())):
             self.append(deliver(topic.read(batch, batch), routes, self.settings.now()), batch)
+        if self.settings.markdown:
+            self.write_files()
         return self
 
 
@@ -87,29 +114,50 @@ class OffsetConsumer(NotebookWriter):
         super().__init__(spark, settings)
         self.progress = SnapshotTable(self.folder / "progress", f"{self.reader_schema}, next_offset bigint")
 
-    def save_progress(self, reached: DataFrame | None = None) -> None:
-        """Move past every record in the notebooks, from the given offsets or else from the saved ones."""
-        saved, written = self.progress.last_number(), self.deliveries.last_number()
+    def save_progress(self, reached: DataFrame | None = None, through: int | None = None) -> None:
+        """Move past every record in the notebooks, from the given offsets or else from the saved ones.
+
+        A stream, which saves after every batch, names that batch and so spares the listing of all.
+        """
+        written = self.deliveries.last_number() if through is None else through
+        saved = self.progress.last_number() if through is None else through - 1
         if written > saved:
-            handled = self.deliveries.read(saved + 1).where("topic IS NOT NULL")
+            handled = self.deliveries.read(saved + 1, written).where("topic IS NOT NULL")
             offsets = handled.selectExpr(*self.reader, "record_offset + 1 AS next_offset")
-            offsets = offsets.unionByName(self.progress.read() if reached is None else reached)
+            offsets = offsets.unionByName(self.progress.read(saved) if reached is None else reached)
             self.progress.replace(offsets.groupBy(self.reader).agg(F.max("next_offset").alias("next_offset")), written)
 
 
 class LogConsumer(OffsetConsumer):
-    """Writes every record beyond its saved progress, so a note that was sent twice is written twice."""
+    """Writes every record that it has not handled, however late. A note that was sent twice is written twice.
 
-    def run(self, log: DataFrame, routes: DataFrame, earlier_entries: DataFrame | None = None) -> "LogConsumer":
-        self.save_progress()
+    Attributes:
+        consumed: A hash of the name, size and time of each file that ``run_on_files`` has finished.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Settings = Settings()):
+        super().__init__(spark, settings)
+        self.consumed = AppendTable(self.folder / "consumed", "file bigint")
+
+    def run(self, log: DataFrame, routes: DataFrame, earlier_entries: DataFrame | None = None) -> Self:
         if earlier_entries is not None:
             self.start_from(earlier_entries)
-        placed = lookup(log, self.progress.read(), PARTITION, "left", spread_by="record_offset")
-        unread = placed.where("(record_offset < next_offset) IS NOT TRUE").drop("next_offset")
-        self.append(deliver(distinct_records(unread), routes, self.settings.now()))
+        batch = self.deliveries.next_number()
+        unread = self.deliveries.unseen(log, batch, RECORD, "record_ts")
+        self.append(deliver(unread, routes, self.settings.now()), batch)
         self.save_progress()
         return self
 
+    def run_on_files(self, log: DataFrame, routes: DataFrame, earlier_entries: DataFrame | None = None) -> Self:
+        """As ``run``, for a log that is a plain read of whole files. Those of earlier runs are not opened again."""
+        file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        # Spark drops files while listing them only by literals. These are a fraction of that listing's size.
+        done = ", ".join(f"{row.file}L" for row in self.consumed.read().collect())
+        new = log.where(f"{file} NOT IN ({done})") if done else log
+        self.run(new, routes, earlier_entries)
+        self.consumed.append(new.selectExpr(f"{file} AS file").distinct())
+        return self
+
 
 class GroupConsumers(OffsetConsumer):
     """Restarts all consumer groups at once. Each gets its own copy of its backlog, marked with its group_id."""

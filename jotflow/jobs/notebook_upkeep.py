@@ -1,4 +1,4 @@
-"""Jobs that read the notebooks back, refile and deduplicate them, and export them as Markdown files."""
+"""Jobs that import the notebooks, read them back, refile and deduplicate them, and export them as Markdown files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +6,35 @@ from pyspark.sql import functions as F
 from jotflow.functions.markdown import notebook_folder
 from jotflow.functions.records import RECORD
 from jotflow.jobs.base import Job
+from jotflow.operators.importing import cut_entries
 from jotflow.operators.notebooks import ENTRY_ORDER, lay_out, mark_duplicate_entries, parse_entries, refile_entries
 from jotflow.operators.offsets import distinct_records
 from jotflow.operators.routing import deliver
 from jotflow.settings import Settings
 from jotflow.sources.folders import Folder
-from jotflow.sources.markdown_files import INDEX, write_markdown
+from jotflow.sources.markdown_files import write_markdown
 from jotflow.sources.schemas import SCHEMAS
 from jotflow.sources.store import NumberedFolders, SnapshotTable
 
 ENTRIES = SCHEMAS["notebook_entries"]
 ENTRY_COLUMNS = ["entry_id", "destination", "note_id", "written_at", "entry_text"]
+_EXPORTED = ["destination", "notebook", "entry_no", "start_byte", "entry_bytes", "md5(entry_text) AS entry_md5"]
+
+
+class NotebookImport(Job):
+    """Cuts Markdown notebooks into a table of entries, from which the other jobs can start. A rerun replaces it."""
+
+    def __init__(self, spark: SparkSession, settings: Settings = Settings()):
+        super().__init__(spark, settings)
+        schema = f"{ENTRIES}, entry_no bigint, start_byte bigint, intact boolean"
+        self.entries = SnapshotTable(self.folder / "entries", schema)
+
+    def run(self, files: DataFrame) -> DataFrame:
+        added = {"written_at": F.lit(self.settings.now()), "state": F.expr("if(intact, 'intact', 'damaged')")}
+        pieces = parse_entries(cut_entries(files)).withColumns(added)
+        with self.counting(pieces, "state", ("intact", "damaged")) as rows:
+            self.entries.replace(rows)
+        return self.entries.read()
 
 
 class NoteRecovery(Job):
@@ -45,7 +63,11 @@ class Refiling(Job):
         self.notebooks = SnapshotTable(self.folder / "notebooks", schema, ["notebook"])
 
     def start_from(self, entries: DataFrame) -> "Refiling":
-        self.notebooks.start_from(_filed(entries))
+        """Store those of the entries that the copy lacks. The others stay where they have been filed."""
+        stored = self.notebooks.read()
+        new = _filed(entries.select(ENTRY_COLUMNS)).join(stored, ENTRY_ORDER, "left_anti")
+        if not new.isEmpty():
+            self.notebooks.replace(stored.unionByName(new, allowMissingColumns=True))
         return self
 
     def run(self, routes: DataFrame) -> DataFrame:
@@ -85,10 +107,10 @@ class MarkdownExport(Job):
             from_log.select("destination", *RECORD, "entry_text"), allowMissingColumns=True
         )
         # An earlier entry has no topic, and null sorts first.
-        placed = _filed(lay_out(entries, [*RECORD, *ENTRY_ORDER]))
+        placed = _filed(lay_out(entries, [*RECORD, *ENTRY_ORDER])).selectExpr(*_EXPORTED, "entry_text")
         with self.versions.commit() as draft:
             write_markdown(placed, draft / "notebooks").write.parquet((draft / "index").path)
-        return self.spark.read.schema(INDEX).parquet((self.current() / "index").path)
+        return self.spark.read.schema(placed.drop("entry_text").schema).parquet((self.current() / "index").path)
 
     def current(self) -> Folder:
         """The latest export. Its ``notebooks`` folder has one folder of files per notebook."""

@@ -68,11 +68,11 @@ def number_entries(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     return Ordered(entries, ["destination"], order).add(entry_no=row_number()).rows()
 
 
-def lay_out(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+def lay_out(entries: DataFrame, order: Sequence[str], within: str = "destination") -> DataFrame:
     """Add each entry's entry_no, start_byte and entry_bytes within its notebook. The entries are computed once."""
     sized = materialize(entries.withColumn("entry_bytes", byte_length("entry_text")))
     return (
-        Ordered(sized, ["destination"], order)
+        Ordered(sized, [within], order)
         .add(entry_no=row_number(), end_byte=running_sum("entry_bytes"))
         .rows()
         .withColumn("start_byte", F.expr("end_byte - entry_bytes"))

@@ -1,5 +1,7 @@
 """From log records to notebook entries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jotflow.functions.records import GROUP_RECORD, RECORD
@@ -8,7 +10,9 @@ from jotflow.jobs.end_to_end import TasksToNotebooks
 from jotflow.jobs.log_upkeep import DeadLetters
 from jotflow.operators import decoding, duplicates, routing
 from jotflow.operators.offsets import distinct_records
+from jotflow.operators.skew import lookup
 from jotflow.plans import AS_OF_CAPTURE
+from jotflow.session import materialize
 from jotflow.settings import Settings
 from jotflow.sources.tables import Tables
 
@@ -58,7 +62,8 @@ def duplicate_note_groups(spark: SparkSession, data_dir: str, settings: Settings
 def write_notebooks(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Append every unread record of the log to the existing notebooks, and return the appended entries."""
     inputs = Tables(spark, data_dir).read("topic_log", "routes", "notebook_entries")
-    return LogConsumer(spark, settings).run(*inputs).new_entries().select(*RECORD, "destination", "entry_text")
+    entries = LogConsumer(spark, settings).run_on_files(*inputs).new_entries()
+    return entries.select(*RECORD, "destination", "entry_text")
 
 
 def append_unwritten_notes(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
@@ -85,3 +90,14 @@ def tasks_to_notebooks(spark: SparkSession, data_dir: str, settings: Settings =
     """Publish the open inbox tasks, consume the messages, and return the notebooks' entries in their order."""
     job = TasksToNotebooks(spark, settings).run(*Tables(spark, data_dir).read("task_lists", "tasks", "routes"))
     return job.numbered_entries().selectExpr("note_id AS task_id", "destination", "entry_no", "entry_text")
+
+
+def tasks_to_markdown_files(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
+    """Publish the open inbox tasks, append their notes to the Markdown notebooks, and read them back from there."""
+    tables, job = Tables(spark, data_dir), TasksToNotebooks(spark, replace(settings, markdown=True))
+    files = job.consumer.files
+    files.start_from(tables.notebook_files(settings.notebooks))
+    job.run(*tables.read("task_lists", "tasks", "routes"))
+    sizes = materialize(files.sizes())
+    entries = lookup(files.appended(), sizes, ["notebook"], spread_by="start_byte", like=files.index.read())
+    return entries.selectExpr("note_id AS task_id", "destination", "start_byte", "entry_text", "notebook_bytes")

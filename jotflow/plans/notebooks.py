@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jotflow.jobs.notebook_upkeep import MarkdownExport, NotebookDedup, NoteRecovery, Refiling
+from jotflow.jobs.notebook_upkeep import MarkdownExport, NotebookDedup, NotebookImport, NoteRecovery, Refiling
 from jotflow.operators import routing
 from jotflow.plans import AS_OF_CAPTURE
 from jotflow.settings import Settings
 from jotflow.sources.tables import Tables
 
 
+def import_notebook_files(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
+    """Cut the existing Markdown notebooks into entries without losing a byte, and return these."""
+    entries = NotebookImport(spark, settings).run(Tables(spark, data_dir).notebook_files(settings.notebooks))
+    return entries.select("destination", "entry_no", "start_byte", "entry_text", "intact")
+
+
 def export_notebook_files(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Write each notebook as Markdown files, and return every entry's number, byte range and digest in them."""
     inputs = Tables(spark, data_dir).read("topic_log", "routes", "notebook_entries")

@@ -1,6 +1,7 @@
 """Streaming jobs. Each drains its input, or keeps running in watch mode, and returns what it has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jotflow.functions.records import PARTITION, RECORD
 from jotflow.operators.decoding import decode_notes
@@ -10,7 +11,13 @@ from jotflow.sources import kafka
 from jotflow.sources.tables import Tables
 from jotflow.streaming.log_copies import LatestPerKey, LogArchive, NoteDedup, RecentNoteDedup, Subscribers
 from jotflow.streaming.monitors import LiveLag, OverdueWrites, PublishBursts, RouteCounts
-from jotflow.streaming.notebooks import InboxWatcher, LogSubscriber, TopicSubscriber, WatchTasksToNotebooks
+from jotflow.streaming.notebooks import (
+    InboxWatcher,
+    LogSubscriber,
+    TopicSubscriber,
+    TopicToMarkdown,
+    WatchTasksToNotebooks,
+)
 
 
 def watch_inbox_tasks(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
@@ -36,6 +43,18 @@ def stream_notebooks(spark: SparkSession, data_dir: str, settings: Settings = AS
     return LogSubscriber(spark, tables["routes"], settings).run(log).outcomes()
 
 
+def stream_topic_to_markdown(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
+    """Append one topic's notes to each subscribed group's own Markdown files, and return what became of each."""
+    tables = Tables(spark, data_dir)
+    if settings.group is None:
+        groups = tables["consumer_groups"]
+    else:
+        subscription = map(F.lit, (settings.group, settings.topic, settings.offset_reset, settings.now()))
+        groups = spark.range(1).select(*subscription).toDF("group_id", "topic", "offset_reset", "joined_at")
+    job = TopicToMarkdown(spark, tables["routes"], settings).subscribe(groups, tables["topic_log"])
+    return job.run(_log_stream(spark, data_dir, settings)).outcomes().drop("topic")
+
+
 def consume_from_broker(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Append a live topic's records to the notebooks as they arrive, and return what became of each."""
     subscriber = TopicSubscriber(spark, Tables(spark, data_dir)["routes"], settings)

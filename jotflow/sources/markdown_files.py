@@ -1,62 +1,120 @@
 """Notebooks as plain files whose bytes are exactly their entries.
 
-Spark's text writer ends every row with a separator, and an entry that was cut off or edited by hand
-need not end in one. The files are therefore written inside the tasks, through Arrow.
+A notebook is a folder of files that are named by their first byte's place in it, so that they give the notebook
+when read in name order. Spark's text writer ends every row with a separator, and an entry that was cut off or
+edited by hand need not end in one. The files are therefore written inside the tasks, through Arrow.
 """
 
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jotflow.session import ship_library
 from jotflow.sources.folders import Folder
 
-INDEX = "destination string, notebook string, entry_no bigint, start_byte bigint, entry_bytes bigint, entry_md5 string"
+FILE_BYTES = 64 << 20
+
+# Beside the notebooks, this folder has one small file per notebook that holds its destination.
+_NAMES = "_names"
+
+
+def write_markdown(entries: DataFrame, folder: Folder, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """The entries without their entry_text and with their file_start. Computing this writes the texts.
+
+    The entries need a destination, its folder's name as ``notebook``, and a start_byte. Those that start in the
+    same ``file_bytes`` of a notebook become one file, which gets its name only when it is complete. The cuts
+    depend on nothing but the entries, so a retried task or a repeated run writes the same files again.
+    """
+    ship_library(entries.sparkSession)
+    numbered = entries.withColumn("file_start", F.expr(f"start_byte DIV {file_bytes}"))
+    by_file = numbered.repartition("notebook", "file_start").sortWithinPartitions("notebook", "start_byte")
+    return by_file.mapInArrow(partial(_write_files, root=folder.uri()), numbered.drop("entry_text").schema)
+
+
+def read_entries(index: DataFrame, folder: Folder) -> DataFrame:
+    """Add to rows from ``write_markdown``, with their entry_bytes, the entry_text that the files hold there."""
+    ship_library(index.sparkSession)
+    schema = index.withColumn("entry_text", F.lit("")).schema
+    in_order = index.sortWithinPartitions("notebook", "file_start", "start_byte")
+    return in_order.mapInArrow(partial(_read_ranges, root=folder.uri()), schema)
+
 
+def notebook_sizes(folder: Folder) -> DataFrame:
+    """The notebook_bytes of each ``notebook``, from the lengths of its files."""
+    sizes = _files(folder).select(F.regexp_replace("name", "/[^/]*$", "").alias("notebook"), "length")
+    return sizes.groupBy("notebook").agg(F.sum("length").alias("notebook_bytes"))
 
-def write_markdown(entries: DataFrame, folder: Folder) -> DataFrame:
-    """Return the index of the entries. Computing it writes their texts to ``<folder>/<notebook>/``.
 
-    Each unbroken stretch of a notebook within a task becomes one file, named by its first entry, so
-    the files read in name order give the notebook. A file gets its name only when it is complete,
-    and a retried task writes the same files again.
+def read_markdown(folder: Folder) -> DataFrame:
+    """A folder of ``.md`` files as rows of notebook_files. A file that is not UTF-8 is an error.
+
+    In a folder that this library has written, each subfolder is a notebook. In any other, each file is one.
     """
-    root = folder.uri()
-
-    # Nested and self-contained, so that executors do not need this package installed.
-    def write_files(batches):
-        import itertools
-        import uuid
-
-        import numpy as np
-        from pyarrow import compute, fs
-
-        files, base = fs.FileSystem.from_uri(root)
-
-        def stretches():
-            """Cut the batches wherever a new file begins, and give each piece with the path of its file."""
-            expected = path = None
-            for batch in filter(len, batches):
-                names, numbers = batch["notebook"], batch["entry_no"].to_numpy()
-                renamed = compute.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
-                cuts = np.flatnonzero(renamed | (np.diff(numbers) != 1)) + 1
-                for start, end in itertools.pairwise([0, *cuts, len(batch)]):
-                    notebook = names[start].as_py()
-                    if (notebook, numbers[start]) != expected:
-                        path = f"{base}/{notebook}", f"part-{numbers[start]:019d}.md"
-                    expected = notebook, numbers[end - 1] + 1
-                    yield path, batch[start:end]
-
-        for (parent, name), pieces in itertools.groupby(stretches(), key=lambda stretch: stretch[0]):
-            draft = f"{base}/_drafts/{uuid.uuid4().hex}"
-            files.create_dir(f"{base}/_drafts")
-            files.create_dir(parent)
-            with files.open_output_stream(draft, compression=None) as output:
-                for _, piece in pieces:
-                    output.write(b"".join(piece["text"].to_pylist()))
-                    yield piece.drop_columns(["text"])
-            files.move(draft, f"{parent}/{name}")
-
-    place = "destination", "notebook", "entry_no", "start_byte", "entry_bytes"
-    return (
-        entries.selectExpr(*place, "md5(entry_text) AS entry_md5", "binary(entry_text) AS text")
-        .sortWithinPartitions("notebook", "entry_no")
-        .mapInArrow(write_files, INDEX)
-    )
+    files = _files(folder).withColumn("file_text", F.validate_utf8(F.col("content").cast("string")))
+    if not (folder / _NAMES).exists():
+        return files.selectExpr("0L AS file_id", "name AS destination", "0 AS part_no", "file_text")
+    names = _files(folder / _NAMES).selectExpr("name AS notebook", "string(content) AS destination")
+    parts = files.withColumn("notebook", F.regexp_replace("name", r"/part-\d+\.md$", ".md")).join(names, "notebook")
+    place = F.regexp_extract("name", r"(\d+)\.md$", 1).cast("bigint").alias("file_id")
+    return parts.select(place, "destination", F.lit(0).alias("part_no"), "file_text")
+
+
+def _files(folder: Folder) -> DataFrame:
+    """The length and content of the ``.md`` files below a folder, and their relative path as ``name``."""
+    found = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.md")
+    return found.withColumn("name", F.substr("path", F.lit(len(folder.full_path()) + 2)))
+
+
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], list[pa.RecordBatch]]]:
+    def pieces() -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("notebook", "file_start"))
+            for start, end in pairwise(sorted({0}.union(*ends))):
+                yield (batch["notebook"][start].as_py(), batch["file_start"][start].as_py()), batch[start:end]
+
+    return ((file, [piece for _, piece in group]) for file, group in groupby(pieces(), itemgetter(0)))
+
+
+def _part_name(notebook: str, file_start: int) -> str:
+    return f"{notebook}/part-{file_start:019d}.md"
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, base = FileSystem.from_uri(root)
+
+    def put(name: str, texts: Iterable[pa.Array]) -> None:
+        draft, target = f"{base}/_drafts/{uuid.uuid4().hex}", f"{base}/{name}"
+        for path in (draft, target):
+            files.create_dir(path.rpartition("/")[0])
+        with files.open_output_stream(draft, compression=None) as output:
+            for part in texts:
+                output.write(b"".join(part.cast(pa.large_binary()).to_pylist()))
+        files.move(draft, target)
+
+    for (notebook, _), pieces in _by_file(batches):
+        start = pieces[0]["start_byte"][0]
+        if start.as_py() == 0:
+            put(f"{_NAMES}/{notebook}.md", [pieces[0]["destination"][:1]])
+        put(_part_name(notebook, start.as_py()), (piece["entry_text"] for piece in pieces))
+        for piece in pieces:
+            rest = piece.drop_columns(["entry_text", "file_start"])
+            yield rest.append_column("file_start", pa.repeat(start, len(piece)))
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, base = FileSystem.from_uri(root)
+    for (notebook, file_start), pieces in _by_file(batches):
+        with files.open_input_file(f"{base}/{_part_name(notebook, file_start)}") as source:
+            content = source.read()
+        for piece in pieces:
+            places = zip(pc.subtract(piece["start_byte"], file_start).to_pylist(), piece["entry_bytes"].to_pylist())
+            texts = [content[start : start + size] for start, size in places]
+            yield piece.append_column("entry_text", pa.array(texts, pa.string()))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jotflow.sources.folders import Folder
+from jotflow.sources.markdown_files import read_markdown
 from jotflow.sources.schemas import SCHEMAS
 
 
@@ -19,6 +21,10 @@ class Tables:
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
+    def notebook_files(self, folder: str | None) -> DataFrame:
+        """The existing notebooks: the Markdown files of a folder if one is named, or else the table."""
+        return read_markdown(Folder(self.spark, folder)) if folder else self["notebook_files"]
+
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """Subscribe to a table: its present files first, then those that are added to its folder."""
         # A file stream takes a folder or a glob, and the glob covers a single file as well.

@@ -8,13 +8,12 @@ from threading import Event
 from time import sleep
 from typing import Self
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from jotflow.functions.times import utc_date
 from jotflow.jobs.base import Job, logger
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable
@@ -37,9 +36,11 @@ class StreamJob(Job, ABC):
     """
 
     output_mode = "append"
+    poll_seconds = 1
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
+        self.poll_seconds = settings.poll_seconds or self.poll_seconds
         self._stopping = Event()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class StreamJob(Job, ABC):
         checkpoint.create()
         started.create()
 
-        watching = {"processingTime": f"{self.settings.poll_seconds} seconds"}
+        watching = {"processingTime": f"{self.poll_seconds} seconds"}
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.write)
@@ -74,9 +75,12 @@ class StreamJob(Job, ABC):
             query = self.start(*streams)
             try:
                 self._follow(query)
+                if not self._stopping.is_set():
+                    self.after_draining()
                 return self
-            except StreamingQueryException:
-                failures = 1 if query.lastProgress else failures + 1
+            except (PySparkException, Py4JJavaError, OSError):
+                advanced = any("addBatch" in progress.durationMs for progress in query.recentProgress)
+                failures = 1 if advanced else failures + 1
                 if failures > self.settings.retries:
                     raise
                 logger.warning("%s failed and will resume from its saved progress", self.name, exc_info=True)
@@ -93,6 +97,9 @@ class StreamJob(Job, ABC):
         """Called by ``run`` once for each finished batch."""
         logger.info("%s: batch %d took %d ms", self.name, progress.batchId, progress.batchDuration)
 
+    def after_draining(self) -> None:
+        """Called by ``run`` once all input is stored. If it fails, it is retried like a batch."""
+
     def _follow(self, query: StreamingQuery) -> None:
         reported, running = "", True
         while running:
@@ -147,20 +154,6 @@ class StreamGroup(Job):
             job.stop()
 
 
-def unseen(rows: DataFrame, stored: AppendTable, batch: int, key: Sequence[str], time: str) -> DataFrame:
-    """One copy of each row that the table's earlier batches do not hold, with the day of its time as log_date.
-
-    Copies have the same time, so only the days in this batch need to be searched. That finds a copy
-    however late it comes, without a watermark that would drop late rows or state that would grow forever.
-    """
-    dated = rows.withColumn("log_date", utc_date(time))
-    distinct = dated.dropDuplicates(list(key))
-    if batch == 0:
-        return distinct
-    days = dated.agg(F.collect_set("log_date")).first()[0]
-    return distinct.join(stored.read(last=batch - 1).where(F.col("log_date").isin(days)), list(key), "left_anti")
-
-
 def _stop_between_batches(query: StreamingQuery) -> None:
     def last_batch() -> int | None:
         return progress.batchId if (progress := query.lastProgress) else None

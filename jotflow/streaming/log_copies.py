@@ -1,21 +1,23 @@
 """Streams that keep a copy of the log: all of it, one record per note, or the newest record per key."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from jotflow.functions.records import LOG_COLUMNS, PARTITION, RECORD, byte_length, note_key
+from jotflow.functions.records import ARRIVAL, LOG_COLUMNS, PARTITION, RECORD, byte_length, note_key
+from jotflow.functions.times import micros_between, utc_date
 from jotflow.operators.decoding import decode_notes
-from jotflow.operators.relational import last_per_key
+from jotflow.operators.relational import first_per_key, last_per_key
 from jotflow.settings import Settings
 from jotflow.sources.schemas import SCHEMAS
-from jotflow.sources.store import AppendTable, KeyedTable
-from jotflow.streaming.base import StatefulStreamJob, StreamGroup, StreamJob, unseen
+from jotflow.sources.store import AppendTable, DatedTable, KeyedTable
+from jotflow.streaming.base import StatefulStreamJob, StreamGroup, StreamJob
 
 LOG = SCHEMAS["topic_log"]
+_NOTES = f"note_key string, note_id string, title string, {LOG}"
 
 
 class LogArchive(StreamJob):
@@ -23,10 +25,10 @@ class LogArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
-        self.records = AppendTable(self.folder / "records", f"{LOG}, log_date date", ["log_date"])
+        self.records = DatedTable(self.folder / "records", f"{LOG}, log_date date", ["log_date"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.records.append(unseen(rows, self.records, batch, RECORD, "record_ts"), batch)
+        self.records.append(self.records.unseen(rows, batch, RECORD, "record_ts"), batch)
 
     def daily_totals(self) -> DataFrame:
         return (
@@ -48,10 +50,10 @@ class LogMirror(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
-        self.records = AppendTable(self.folder / "records", f"{LOG}, log_date date")
+        self.records = DatedTable(self.folder / "records", f"{LOG}, log_date date")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.records.append(unseen(rows, self.records, batch, RECORD, "record_ts"), batch)
+        self.records.append(self.records.unseen(rows, batch, RECORD, "record_ts"), batch)
 
     def positions(self) -> DataFrame:
         """Per partition, what the subscriber has stored and the next offset that it expects."""
@@ -93,43 +95,59 @@ class NoteDedup(StatefulStreamJob):
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
-        self.notes = AppendTable(self.folder / "notes", f"note_key string, note_id string, title string, {LOG}")
+        self.notes = AppendTable(self.folder / "notes", _NOTES)
 
     def prepare(self, log: DataFrame) -> DataFrame:
         salt = (F.spark_partition_id() % self._SALTS).alias("salt")
         notes = decode_notes(log).select(note_key().alias("note_key"), salt, "note_id", "title", *LOG_COLUMNS)
         # Stateful deduplication does not combine before its shuffle, so a salted step thins out mass copies first.
-        return self.first_of(self.first_of(notes, ["note_key", "salt"]), ["note_key"])
-
-    def first_of(self, notes: DataFrame, key: list[str]) -> DataFrame:
-        return notes.dropDuplicates(key)
+        return notes.dropDuplicates(["note_key", "salt"]).dropDuplicates(["note_key"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
         self.catch_up(rows, self.notes, batch)
         self.notes.append(rows, batch)
 
 
-class RecentNoteDedup(NoteDedup):
-    """Drops the copies of a note that follow within the log's retention, and then forgets the note.
+class RecentNoteDedup(StreamJob):
+    """Drops a record if a copy of its note has come before it and was stored within the retention of it.
+
+    Any other record is passed on, however late it comes, so no note is ever lost. A batch consults only the
+    days within the retention of its own. Older batches of ``seen`` may be expired; a record from their time
+    then passes unchecked.
 
-    A copy after that passes as a new note. A record that arrives when it is already older than the
-    retention, so that a broker would have deleted it, cannot be checked. It is left out and counted
-    as ``beyond_retention``.
+    Attributes:
+        seen: Per batch, day and note, the times of the first and the last record.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings = Settings(), retention: str = "7 days"):
+    def __init__(self, spark: SparkSession, settings: Settings = Settings(), retention: timedelta = timedelta(days=7)):
         super().__init__(spark, settings)
+        if retention < timedelta(days=1):
+            raise ValueError("The retention must be a day or more")
         self.retention = retention
+        self.notes = AppendTable(self.folder / "notes", _NOTES)
+        self.seen = DatedTable(
+            self.folder / "seen", "note_key string, log_date date, record_ts timestamp, last_ts timestamp"
+        )
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return super().prepare(log.withWatermark("record_ts", self.retention))
+        day = utc_date("record_ts").alias("log_date")
+        return decode_notes(log).select(note_key().alias("note_key"), day, "note_id", "title", *LOG_COLUMNS)
 
-    def first_of(self, notes: DataFrame, key: list[str]) -> DataFrame:
-        return notes.dropDuplicatesWithinWatermark(key)
-
-    def after_batch(self, progress: StreamingQueryProgress) -> None:
-        super().after_batch(progress)
-        self.report(beyond_retention=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
+    def write(self, rows: DataFrame, batch: int) -> None:
+        last_ts = F.max("record_ts").alias("last_ts")
+        daily = first_per_key(rows, ["note_key", "log_date"], ARRIVAL, last_ts).persist()
+        try:
+            self.seen.append(daily, batch)
+            reach = range(-self.retention.days - 1, self.retention.days + 2)
+            own_days = daily.agg(F.collect_set("log_date")).first()[0]
+            days = {day + timedelta(shift) for day in own_days for shift in reach}
+            seen = self.seen.read_days(sorted(days), batch + 1).toDF("seen_key", "day", "start", "end", "batch")
+            distance = F.greatest(micros_between("end", "record_ts"), micros_between("record_ts", "start"))
+            came_before = F.expr(f"note_key = seen_key AND (batch < {batch} OR day < log_date)")
+            is_near = distance <= self.retention // timedelta(microseconds=1)
+            self.notes.append(daily.join(seen, came_before & is_near, "left_anti"), batch)
+        finally:
+            daily.unpersist()
 
 
 class LatestPerKey(StreamJob):

@@ -11,8 +11,8 @@ from jotflow.operators.decoding import decode_notes
 from jotflow.operators.progress import group_lag
 from jotflow.operators.routing import route
 from jotflow.settings import Settings
-from jotflow.sources.store import AppendTable, KeyedTable, SnapshotTable
-from jotflow.streaming.base import StatefulStreamJob, StreamJob, unseen
+from jotflow.sources.store import DatedTable, KeyedTable, SnapshotTable
+from jotflow.streaming.base import StatefulStreamJob, StreamJob
 
 
 class RouteCounts(StreamJob):
@@ -20,7 +20,7 @@ class RouteCounts(StreamJob):
 
     Attributes:
         counted: One narrow row per counted record, by which repeats are recognized.
-        hourly: The counts so far.
+        hourly: The counts so far. A batch rewrites only the hours that it touches.
     """
 
     _TOTALS = ("notes", "fallback", "untagged")
@@ -30,15 +30,15 @@ class RouteCounts(StreamJob):
         self.routes = routes
         counts = "hour_start timestamp, destination string, notes bigint, fallback bigint, untagged bigint"
         place = "topic string, partition_no int, record_offset bigint, log_date date"
-        self.counted = AppendTable(self.folder / "counted", f"{place}, {counts}")
-        self.hourly = SnapshotTable(self.folder / "hourly", counts)
+        self.counted = DatedTable(self.folder / "counted", f"{place}, {counts}")
+        self.hourly = KeyedTable(self.folder / "hourly", counts, ["hour_start", "destination"])
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return decode_notes(log).selectExpr(*ARRIVAL, "category", "int(size(tags) = 0) AS untagged")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         routed = route(rows, self.routes).where("destination IS NOT NULL")
-        fresh = unseen(routed, self.counted, batch, RECORD, "record_ts").withColumns(
+        fresh = self.counted.unseen(routed, batch, RECORD, "record_ts").withColumns(
             {
                 "hour_start": period_start("record_ts", HOUR),
                 "notes": F.lit(1),
@@ -46,10 +46,11 @@ class RouteCounts(StreamJob):
             }
         )
         self.counted.append(fresh, batch)
-        before = self.hourly.read()
-        both = before.union(self.counted.read(batch, batch).select(before.columns))
-        totals = both.groupBy("hour_start", "destination").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
-        self.hourly.replace(totals, batch)
+        added = self.counted.read(batch, batch)
+        hours = added.agg(F.collect_set("hour_start")).scalar()
+        before = self.hourly.read(F.array_contains(hours, F.col("hour_start")), last=batch - 1)
+        both = before.union(added.select(before.columns)).groupBy(self.hourly.key)
+        self.hourly.upsert(both.agg(*(F.sum(name).alias(name) for name in self._TOTALS)), batch)
 
 
 class LiveLag(StatefulStreamJob):
@@ -137,7 +138,7 @@ class PublishBursts(StreamJob):
     def __init__(self, spark: SparkSession, settings: Settings = Settings(), gap_seconds: int = 300):
         super().__init__(spark, settings)
         self.gap = gap_seconds * SECOND
-        self.receipts = AppendTable(
+        self.receipts = DatedTable(
             self.folder / "receipts",
             "receipt_id bigint, producer_id bigint, sent_at timestamp, err string, log_date date",
         )
@@ -152,11 +153,12 @@ class PublishBursts(StreamJob):
         return receipts.select("receipt_id", "producer_id", "sent_at", "err")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.receipts.append(unseen(rows, self.receipts, batch, ["receipt_id"], "sent_at"), batch)
+        self.receipts.append(self.receipts.unseen(rows, batch, ["receipt_id"], "sent_at"), batch)
         fresh = self.receipts.read(batch, batch)
         earliest = fresh.agg(F.unix_micros(F.min("sent_at"))).first()[0]
         within_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint") - self.gap)
-        touched = self.bursts.read(within_reach).join(fresh.select("producer_id").distinct(), "producer_id")
+        senders = fresh.select("producer_id").distinct()
+        touched = self.bursts.read(within_reach, last=batch - 1).join(senders, "producer_id")
         merged = merge_spans(touched.unionByName(send_spans(fresh, self.gap)), self.gap)
         # A burst that now starts earlier, or was absorbed, is removed under its old key.
         vacated = touched.join(merged, self.bursts.key, "left_anti").withColumn("sends", F.lit(0))

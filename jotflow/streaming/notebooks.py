@@ -1,45 +1,69 @@
 """The long-running producer and consumers."""
 
 from dataclasses import replace
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jotflow.functions.records import RECORD
+from jotflow.functions.records import GROUP_PARTITION, GROUP_RECORD, RECORD
 from jotflow.functions.times import utc_date
-from jotflow.jobs.consumer import NotebookWriter
+from jotflow.jobs.consumer import GroupConsumers, NotebookWriter, OffsetConsumer
 from jotflow.jobs.producer import Publisher
 from jotflow.jobs.task_sync import RESPONSES
 from jotflow.operators.polls import first_sightings, read_responses
+from jotflow.operators.progress import start_offsets
 from jotflow.operators.routing import deliver
 from jotflow.operators.skew import lookup
 from jotflow.settings import Settings
-from jotflow.sources.store import AppendTable
-from jotflow.streaming.base import StreamGroup, StreamJob, unseen
+from jotflow.sources.store import DatedTable, SnapshotTable
+from jotflow.sources.tables import no_rows
+from jotflow.streaming.base import StreamGroup, StreamJob
 
 
 class InboxWatcher(StreamJob, Publisher):
     """Publishes each task from a stream of poll responses once, as it looked when first seen open in an inbox.
 
+    A look first stores all responses that are there, in as many batches as it takes, and then chooses the first
+    sightings among them all. So neither the order of the files nor the size of the batches matters.
+
     Attributes:
         responses: The responses as read, with bad bodies and items in folders of their own.
     """
 
+    poll_seconds = 300
+
     def __init__(self, spark: SparkSession, task_lists: DataFrame, settings: Settings = Settings()):
-        super().__init__(spark, settings)
-        self.task_lists = task_lists
-        self.responses = AppendTable(self.folder / "responses", f"log_date date, {RESPONSES}", ["verdict"])
+        super().__init__(spark, replace(settings, watch=False))
+        self.task_lists, self.watching = task_lists, settings.watch
+        self.responses = DatedTable(self.folder / "responses", f"log_date date, {RESPONSES}", ["verdict"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if self.handled.has(batch):
-            return
-        responses = read_responses(unseen(rows, self.responses, batch, ["poll_id"], "fetched_at"))
+        responses = read_responses(self.responses.unseen(rows, batch, ["poll_id"], "fetched_at"))
         self.responses.append(responses.withColumn("log_date", utc_date("fetched_at")), batch)
-        stored = self.responses.read(batch, batch)
-        # The ledger is narrowed to this batch's tasks first, so that for a small batch it is never shuffled.
+
+    def run(self, polls: DataFrame) -> Self:
+        """Take one look, or in watch mode one after each pause until ``stop``."""
+        while True:
+            super().run(polls)
+            if not self.watching or self._stopping.wait(self.poll_seconds):
+                return self
+
+    def after_draining(self) -> None:
+        # A look that was stopped between publishing and recording is first finished over the same responses.
+        self._publish_through(self.topic.last_number())
+        self._publish_through(self.responses.last_number())
+
+    def _publish_through(self, last: int) -> None:
+        first = self.handled.next_number()
+        if first > last:
+            return
+        stored = self.responses.read(first, last)
+        # The ledger is narrowed to this look's tasks first, so that for a small look it is never shuffled.
         polled = stored.select("task_id").distinct()
         known = lookup(self.handled.read(), polled, ["task_id"], "left_semi", spread_by="batch")
         sightings = first_sightings(stored, self.task_lists, self.settings.list_name)
-        self.publish(sightings.join(known, "task_id", "left_anti"), batch)
+        self.publish(sightings.join(known, "task_id", "left_anti"), last)
 
 
 class TopicSubscriber(StreamJob, NotebookWriter):
@@ -61,7 +85,55 @@ class LogSubscriber(TopicSubscriber):
     """Writes notebooks from a captured log, in which a record's row may come again at any time."""
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        super().write(unseen(rows, self.deliveries, batch, RECORD, "record_ts"), batch)
+        super().write(self.deliveries.unseen(rows, batch, RECORD, "record_ts"), batch)
+
+
+class TopicToMarkdown(StreamJob, OffsetConsumer):
+    """Serves the groups that subscribe to one topic. Each has its own start, progress and Markdown files.
+
+    The topic is read and decoded once for all of them. Within a batch, a partition's entries keep their order.
+
+    Attributes:
+        starts: Where each group began in each partition that held records then. It gets all of any other.
+    """
+
+    reader, reader_schema = GroupConsumers.reader, GroupConsumers.reader_schema
+
+    def __init__(self, spark: SparkSession, routes: DataFrame, settings: Settings = Settings()):
+        super().__init__(spark, replace(settings, markdown=True))
+        self.routes = routes
+        self.starts = SnapshotTable(self.folder / "starts", f"{self.reader_schema}, start_offset bigint")
+
+    def subscribe(self, groups: DataFrame, log: DataFrame) -> Self:
+        """Fix where the topic's groups start in the log as it is now. After a restart, the saved starts hold."""
+        members = groups.where(self._is_subscribed())
+        if not self.starts.numbers():
+            nothing_saved = no_rows(self.spark, f"{self.reader_schema}, committed_offset bigint")
+            starts = start_offsets(members, nothing_saved, log.where(self._is_subscribed()))
+            self.starts.replace(members.join(starts, ["group_id", "topic"], "left"))
+        elif not members.join(self.starts.read(0), ["group_id", "topic"], "left_anti").isEmpty():
+            raise ValueError(f"{self.folder.path} serves other groups; a new one needs an output folder of its own")
+        return self
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return log.where(self._is_subscribed())
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        delivered = deliver(self.deliveries.unseen(rows, batch, RECORD, "record_ts"), self.routes, self.settings.now())
+        starts = self.starts.read(0)
+        members = starts.select("group_id", "topic").distinct()
+        offered = lookup(delivered, members, ["topic"], spread_by="record_offset", like=rows)
+        placed = lookup(offered, starts, GROUP_PARTITION, "left", spread_by="record_offset")
+        self.append(placed.where("(record_offset < start_offset) IS NOT TRUE"), batch)
+        self.save_progress(through=batch)
+
+    def outcomes(self) -> DataFrame:
+        """What became of every record for each group, with the entries as its files hold them."""
+        in_files = self.files.appended().select(*GROUP_RECORD, "destination", "start_byte", "entry_text")
+        return self.deliveries.read().select(*GROUP_RECORD, "outcome").join(in_files, GROUP_RECORD, "left")
+
+    def _is_subscribed(self) -> Column:
+        return F.col("topic") == self.settings.topic
 
 
 class WatchTasksToNotebooks(StreamGroup):
@@ -70,7 +142,7 @@ class WatchTasksToNotebooks(StreamGroup):
     def __init__(self, spark: SparkSession, task_lists: DataFrame, routes: DataFrame, settings: Settings = Settings()):
         super().__init__(spark, settings)
         self.producer = InboxWatcher(spark, task_lists, self.settings_for("producer"))
-        self.consumer = TopicSubscriber(spark, routes, replace(self.settings_for("consumer"), poll_seconds=1))
+        self.consumer = TopicSubscriber(spark, routes, replace(self.settings_for("consumer"), poll_seconds=None))
         self.members = [self.producer, self.consumer]
 
     def run(self, polls: DataFrame) -> "WatchTasksToNotebooks":

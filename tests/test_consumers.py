@@ -1,10 +1,12 @@
 """The batch consumers across reruns and stops. The broken message is made up for the tests."""
 
+import os
+
 import pytest
 
 from jotflow.jobs.consumer import GroupConsumers, IdempotentConsumer, LogConsumer, LossRepair
 from jotflow.sources.tables import Tables
-from tests.helpers import ROUTES, Stopped, at, frame, record, rows_of, stop
+from tests.helpers import ROUTES, Stopped, at, frame, land, record, rows_of, stop
 
 LOG = [
     record(0, {"id": "a", "title": "first"}),
@@ -46,6 +48,25 @@ def test_a_stop_between_the_write_and_the_progress_doubles_nothing(spark, settin
     assert rows_of(resumed.entries(), "record_offset", "batch") == [(0, 0), (1, 0), (2, 1), (3, 1)]
 
 
+def test_a_resumed_consumer_writes_late_rows_and_takes_earlier_entries_later(spark, settings, inputs):
+    log, routes, earlier = inputs
+    LogConsumer(spark, settings).run(log.where("record_offset > 1"), routes)
+    resumed = LogConsumer(spark, settings).run(log, routes, earlier)
+    assert resumed.counts == {"written": 2, "unroutable": 0, "quarantined": 0}
+    assert rows_of(resumed.entries(), "record_offset") == [(None,), (0,), (1,), (2,), (3,)]
+
+
+def test_a_consumed_file_is_not_opened_again(spark, settings, inputs, tmp_path):
+    for rows in (LOG[2:], LOG, []):
+        land(tmp_path, "topic_log", rows)
+        consumer = LogConsumer(spark, settings).run_on_files(Tables(spark, tmp_path)["topic_log"], inputs[1])
+        for file in (tmp_path / "topic_log.parquet").iterdir():
+            status = file.stat()
+            file.write_bytes(bytes(status.st_size))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert rows_of(consumer.entries(), "record_offset", "batch") == [(0, 1), (1, 1), (2, 0), (3, 0)]
+
+
 def test_the_idempotent_consumer_takes_the_whole_log_again(spark, settings, inputs):
     consumer = IdempotentConsumer(spark, settings).run(*inputs)
     assert rows_of(consumer.new_entries(), "record_offset") == [(0,), (2,)]

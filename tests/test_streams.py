@@ -9,7 +9,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from jotflow.plans import streams
 from jotflow.plans.statements import statement
@@ -83,18 +82,38 @@ def test_each_note_is_passed_on_once_as_one_of_its_records(spark, awkward_dir, t
     assert rows_of(result, "note_key") == sorted({row[:1] for row in records})
 
 
-def test_bounded_dedup_remembers_for_the_retention_and_then_forgets(spark, tables, settings):
-    for offset, (note_id, day) in enumerate([("a", 0), ("a", 6), ("b", 20), ("a", 21), ("late", 15)]):
-        land(tables.data_dir, "topic_log", [record(offset, {"id": note_id}, seconds=day * DAY)] * 2)
-        job = RecentNoteDedup(spark, settings)
-        query = job.start(tables.stream("topic_log"))
-        query.awaitTermination()
-        if note_id == "b":
-            assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
-    assert rows_of(job.notes.read(), "record_offset", "note_id") == [(0, "a"), (2, "b"), (3, "a"), (4, "late")]
+@pytest.mark.parametrize("batch_bytes", [1, None])
+def test_bounded_dedup_forgets_after_the_retention_and_loses_no_late_note(spark, tables, settings, batch_bytes):
+    files = [[("a", 0), ("c", 0)], [("b", 12), ("c", 7)], [("a", 13), ("ahead", 900)], [("late", -40), ("b", 12.5)]]
+    for number, notes in enumerate(files):
+        rows = [record(2 * number + n, {"id": name}, seconds=day * DAY) for n, (name, day) in enumerate(notes)]
+        land(tables.data_dir, "topic_log", rows * 2)
+        time.sleep(0.02)
+    job = RecentNoteDedup(spark, settings).run(tables.stream("topic_log", batch_bytes))
+    passed = rows_of(job.notes.read(), "record_offset", "note_id")
+    assert passed == [(0, "a"), (1, "c"), (2, "b"), (4, "a"), (5, "ahead"), (6, "late")]
 
-    land(tables.data_dir, "topic_log", [record(5, {"id": "ancient"}, seconds=0)])
-    assert RecentNoteDedup(spark, settings).run(tables.stream("topic_log")).counts == {"beyond_retention": 1}
+
+def test_bounded_dedup_passes_every_note_of_a_backfill(spark, sample_dir, tmp_path, settings):
+    for part in range(3):
+        land(tmp_path, "topic_log", sql(sample_dir, f"FROM topic_log WHERE partition_no % 3 = {part}"))
+    passed = streams.stream_dedup_bounded_state(spark, str(tmp_path), replace(settings, batch_bytes=1))
+    assert set(rows_of(passed, "note_key")) == set(rows_of(sql(sample_dir, statement("log_notes")), "note_key"))
+
+
+@pytest.mark.parametrize("name", ["watch_inbox_tasks", "watch_tasks_to_notebooks"])
+def test_first_sightings_do_not_depend_on_files_or_batches(spark, sample_dir, tmp_path, settings, name):
+    for table in ("task_lists", "routes"):
+        land(tmp_path, table, sql(sample_dir, f"FROM {table}"))
+    for part in range(2):
+        land(tmp_path, "task_polls", sql(sample_dir, f"FROM task_polls WHERE poll_id % 2 = {part}"))
+    result = getattr(streams, name)(spark, str(tmp_path), replace(settings, batch_bytes=1))
+    assert_matches_statement(result, sample_dir, name)
+
+
+def test_only_the_producer_waits_minutes_between_looks(spark, tables):
+    assert InboxWatcher(spark, tables["task_lists"]).poll_seconds == 300
+    assert LogSubscriber(spark, tables["routes"]).poll_seconds == 1
 
 
 def test_a_batch_limit_cuts_one_session_into_several_batches(spark, tables, settings):
@@ -132,7 +151,7 @@ def test_a_watcher_stopped_after_publishing_does_not_publish_again(spark, tables
     land(tables.data_dir, "task_polls", [poll(1, "a")])
     stopped = InboxWatcher(spark, tables["task_lists"], settings)
     stopped.handled.append = stop
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(Stopped):
         stopped.run(tables.stream("task_polls"))
 
     land(tables.data_dir, "task_polls", [poll(2, "a", "b")])
