@@ -7,12 +7,12 @@ from jotflow.functions.records import PARTITION, RECORD, record_size
 from jotflow.jobs.base import Job
 from jotflow.operators import retention
 from jotflow.operators.decoding import REASONS, validate
-from jotflow.operators.offsets import count_records, distinct_records
+from jotflow.operators.offsets import count_records, distinct_records, offset_words, outside_words
 from jotflow.operators.partitioning import bucket_of
 from jotflow.session import materialize
 from jotflow.settings import Settings
 from jotflow.sources.schemas import SCHEMAS
-from jotflow.sources.store import NumberedFolders, SnapshotTable
+from jotflow.sources.store import AppendTable, NumberedFolders, SnapshotTable
 from jotflow.sources.tables import no_rows
 
 LOG = SCHEMAS["topic_log"]
@@ -108,7 +108,8 @@ class LogCleaner(Job):
     """Keeps a stored log and cleans each topic by its own policy.
 
     Every version holds a log and its bounds, which appear together. The bounds outlive a
-    partition's last record, so that its offsets never start over.
+    partition's last record, so that its offsets never start over. A bit for every offset ever taken
+    in tells a new record from one that has been removed.
     """
 
     _BOUNDS = (
@@ -119,32 +120,50 @@ class LogCleaner(Job):
     def __init__(self, spark: SparkSession, settings: Settings = Settings()):
         super().__init__(spark, settings)
         self.versions = NumberedFolders(self.folder / "log")
+        self._own_versions: set[int] = set()
 
-    def start_from(self, log: DataFrame) -> "LogCleaner":
-        """Store a first copy of the log, unless there is one."""
+    def take_in(self, log: DataFrame) -> "LogCleaner":
+        """Add to the stored log the records that it has never held."""
         if not self.versions.numbers():
-            with self.versions.commit() as draft:
+            with self.versions.commit(0) as draft:
                 log.write.parquet((draft / "records").path)
+            self._own_versions.add(0)
+        elif not (new := outside_words(log, materialize(self._ever_held(self.records())))).isEmpty():
+            self._added().append(new)
         return self
 
     def records(self) -> DataFrame:
-        return self._current("records", LOG)
+        return self._current("records", LOG).union(self._added().read().drop("batch"))
 
     def bounds(self) -> DataFrame:
         """Each partition's bounds, and what the last run removed from it."""
         return self._current("bounds", self._BOUNDS)
 
     def run(self, topics: DataFrame) -> "LogCleaner":
-        log = self.records()
-        fates = materialize(retention.fates_by_policy(log, topics, self.settings.now()))
-        with self.versions.commit() as draft:
+        """Clean the log. With ``drop_superseded``, the version before is deleted if this instance had stored it."""
+        log, before, now = self.records(), self.versions.last_number(), self.settings.now()
+        fates = materialize(retention.fates_by_policy(log, topics, now))
+        unexpired = retention.with_policy(log, topics).where(F.col("is_compacted") | ~retention.is_expired(now))
+        with self.versions.commit(before + 1) as draft:
             cleaned = (draft / "records").path
-            retention.keep_records(log, fates.where("fate = 'kept'").select(RECORD)).write.parquet(cleaned)
+            retention.keep_records(unexpired, fates.where("fate = 'kept'").select(RECORD)).write.parquet(cleaned)
             self._new_bounds(fates, self.spark.read.schema(LOG).parquet(cleaned)).write.parquet((draft / "bounds").path)
+            self._ever_held(fates).write.parquet((draft / "held").path)
+        self._own_versions.add(before + 1)
+        if self.settings.drop_superseded and before in self._own_versions:
+            self.versions.child(before).delete()
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("kept", *retention.REMOVALS, "bytes_freed"))
         self.report(**self.bounds().agg(*totals).first().asDict())
         return self
 
+    def _added(self) -> AppendTable:
+        return AppendTable(self.versions.child(self.versions.last_number()) / "added", LOG)
+
+    def _ever_held(self, records: DataFrame) -> DataFrame:
+        before = self._current("held", "topic string, partition_no int, word bigint, bits bigint")
+        both = before.union(offset_words(records).select(before.columns))
+        return both.groupBy(*PARTITION, "word").agg(F.bit_or("bits").alias("bits"))
+
     def _new_bounds(self, fates: DataFrame, cleaned: DataFrame) -> DataFrame:
         removed = fates.groupBy(PARTITION).agg(
             *(F.count_if(F.col("fate") == fate).alias(fate) for fate in retention.REMOVALS),

@@ -9,6 +9,7 @@ from jotflow.functions.records import PARTITION, RECORD, record_size
 from jotflow.functions.times import utc_date
 from jotflow.operators.ordered import Ordered, Previous, Running, running_max, running_min, running_sum
 from jotflow.operators.skew import lookup
+from jotflow.session import materialize
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -33,6 +34,13 @@ def offset_words(records: DataFrame, by: Sequence[str] = (), *extremes: Column)
     )
 
 
+def outside_words(log: DataFrame, words: DataFrame) -> DataFrame:
+    """The records that are not marked in the given ``offset_words``."""
+    marks = words.select(*PARTITION, "word", "bits")
+    marked = lookup(_with_word(log), marks, [*PARTITION, "word"], "left", spread_by="record_offset")
+    return marked.where("bit_get(bits, int(record_offset & 63)) IS DISTINCT FROM 1").select(log.columns)
+
+
 def count_records(log: DataFrame) -> int:
     """The exact number of distinct records."""
     return offset_words(log).agg(F.zeroifnull(F.sum("records"))).first()[0]
@@ -123,9 +131,9 @@ def replay_offsets_by_day(log: DataFrame) -> DataFrame:
     Times can step back. A record is reread for a day as soon as it or any earlier record of its
     partition is that recent, so it is booked on the latest day seen up to its offset.
     """
-    records = log.select(*RECORD, utc_date("record_ts").alias("stored_on"), record_size().alias("size")).distinct()
+    records = materialize(log.select(*RECORD, utc_date("record_ts").alias("stored_on"), record_size().alias("size")))
     booked = (
-        Ordered(records, PARTITION, ["record_offset"], like=log)
+        Ordered(records.distinct(), PARTITION, ["record_offset"], like=records)
         .add(log_date=running_max("stored_on"))
         .rows()
         .select(*RECORD, "log_date", "size")

@@ -13,6 +13,7 @@ from jotflow.functions.records import LOG_COLUMNS, PARTITION, RECORD, record_siz
 from jotflow.operators.offsets import distinct_records, offset_words
 from jotflow.operators.ordered import Ordered, running_sum
 from jotflow.operators.skew import lookup
+from jotflow.session import materialize
 
 DEFAULT_RETENTION_MS = 604_800_000
 
@@ -49,7 +50,7 @@ def is_expired(run_time: datetime) -> Column:
 def fates_by_size(log: DataFrame, topics: DataFrame) -> DataFrame:
     """Per record, its size_bytes, the bytes_from_end of its partition, and the fate 'kept' or 'trimmed'."""
     sizes = with_policy(log, topics).select(*RECORD, "size_limit", record_size().alias("size_bytes")).distinct()
-    return _with_bytes_from_end(sizes, F.col("size_bytes"), log).selectExpr(
+    return _with_bytes_from_end(sizes, F.col("size_bytes")).selectExpr(
         *RECORD, "size_bytes", "bytes_from_end", "if(bytes_from_end > size_limit, 'trimmed', 'kept') AS fate"
     )
 
@@ -88,7 +89,7 @@ def fates_by_policy(log: DataFrame, topics: DataFrame, run_time: datetime) -> Da
         .distinct()
     )
     fate = "CASE WHEN expired THEN 'expired' WHEN bytes_from_end > size_limit THEN 'trimmed' ELSE 'kept' END AS fate"
-    by_limits = _with_bytes_from_end(sizes, F.expr("if(expired, 0, size_bytes)"), log)
+    by_limits = _with_bytes_from_end(sizes, F.expr("if(expired, 0, size_bytes)"))
     return by_key.unionByName(by_limits.selectExpr(*RECORD, "size_bytes", fate))
 
 
@@ -97,5 +98,6 @@ def keep_records(log: DataFrame, decisions: DataFrame) -> DataFrame:
     return distinct_records(log.select(LOG_COLUMNS)).join(decisions, RECORD)
 
 
-def _with_bytes_from_end(records: DataFrame, size: Column, log: DataFrame) -> DataFrame:
-    return Ordered(records, PARTITION, ["~record_offset"], like=log).add(bytes_from_end=running_sum(size)).rows()
+def _with_bytes_from_end(records: DataFrame, size: Column) -> DataFrame:
+    """The records are stored first, since their sizes come from reading all message bytes."""
+    return Ordered(materialize(records), PARTITION, ["~record_offset"]).add(bytes_from_end=running_sum(size)).rows()

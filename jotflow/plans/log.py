@@ -78,4 +78,4 @@ def latest_per_key(spark: SparkSession, data_dir: str, settings: Settings = AS_O
 def clean_topics(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Clean every topic by its own policy, and return per partition what was freed and the new bounds."""
     log, topics = Tables(spark, data_dir).read("topic_log", "topics")
-    return LogCleaner(spark, settings).start_from(log).run(topics).bounds()
+    return LogCleaner(spark, settings).take_in(log).run(topics).bounds()

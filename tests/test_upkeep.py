@@ -1,7 +1,9 @@
 """Rewrites of the log and the notebooks keep their bytes, survive a stop, and change nothing the second time."""
 
 import hashlib
+import random
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,9 @@ import pytest
 from jotflow.functions.records import LOG_COLUMNS
 from jotflow.jobs import log_upkeep
 from jotflow.jobs.notebook_upkeep import ENTRY_COLUMNS, MarkdownExport, NotebookDedup, NoteRecovery, Refiling
+from jotflow.session import session_setting
 from jotflow.sources.tables import Tables
-from tests.helpers import Stopped, rows_of, session_setting, stop
+from tests.helpers import Stopped, frame, record, rows_of, stop
 
 
 @pytest.fixture
@@ -55,7 +58,7 @@ def test_buckets_depend_on_the_key_alone_and_are_all_used(spark, settings, sampl
 def test_the_cleaner_replaces_log_and_bounds_together(spark, settings, tables):
     log, topics = tables.read("topic_log", "topics")
     topics = topics.replace(400, 0, "retention_bytes")
-    stopped = log_upkeep.LogCleaner(spark, settings).start_from(log)
+    stopped = log_upkeep.LogCleaner(spark, settings).take_in(log)
     stopped._new_bounds = stop
     with pytest.raises(Stopped):
         stopped.run(topics)
@@ -67,15 +70,29 @@ def test_the_cleaner_replaces_log_and_bounds_together(spark, settings, tables):
     assert set(cleaned[0]) < set(rows_of(log))
     assert any(kept == 0 and low == high for _, _, kept, low, high in cleaned[1])
 
-    again = log_upkeep.LogCleaner(spark, settings).start_from(log).run(topics)
+    again = log_upkeep.LogCleaner(spark, settings).take_in(log).run(topics)
     assert (rows_of(again.records()), rows_of(again.bounds(), *bounds)) == cleaned
     assert again.counts.total() == again.counts["kept"]
 
 
+def test_the_cleaner_frees_space_and_takes_in_only_what_it_never_held(spark, settings):
+    expired = [record(n, random.Random(n).randbytes(10_000), seconds=-10**6) for n in range(0, 100, 2)]
+    log, topics = [*expired, record(100, "kept")], frame(spark, "topics", [])
+    first = log_upkeep.LogCleaner(spark, replace(settings, drop_superseded=True))
+    first.take_in(frame(spark, "topic_log", log)).run(topics)
+    assert sum(file.stat().st_size for file in Path(settings.output).glob("**/*.parquet")) < 50_000
+
+    grown = frame(spark, "topic_log", [*log, record(63, "late"), record(101, "new")])
+    second = log_upkeep.LogCleaner(spark, settings).take_in(grown).run(topics)
+    assert rows_of(second.records(), "record_offset") == [(63,), (100,), (101,)]
+    assert (first.counts["expired"], second.counts["expired"]) == (50, 0)
+
+
 def test_refiling_edits_nothing_and_settles(spark, settings, tables):
     entries, routes = tables.read("notebook_entries", "routes")
     first, again = Refiling(spark, settings), Refiling(spark, settings)
     unchanged = "entry_id", "note_id", "written_at", "entry_text"
+    first.start_from(entries.where("entry_id < 500"))
     for job in (first, again):
         assert rows_of(job.start_from(entries).run(routes), *unchanged) == rows_of(entries, *unchanged)
     assert first.counts["moved"] > 0 == again.counts["moved"]
