@@ -1,17 +1,19 @@
 """End-to-end audits: which records and tasks reached a notebook once, twice or never."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jotflow.functions.records import ARRIVAL, GROUP_PARTITION, GROUP_RECORD, PARTITION, RECORD
 from jotflow.functions.text import without_hashtags
+from jotflow.functions.times import micros_between
 from jotflow.operators.attempts import last_committed_offset, skipped_on_purpose
 from jotflow.operators.decoding import decode_notes
 from jotflow.operators.duplicates import with_entry_key
 from jotflow.operators.inbox import in_inbox, is_empty_task, task_text
 from jotflow.operators.offsets import distinct_records
+from jotflow.operators.ordered import Ordered, Previous
 from jotflow.operators.relational import first_per_key
 from jotflow.operators.routing import deliver, route
 from jotflow.operators.skew import lookup
@@ -76,6 +78,23 @@ def delivery_guarantees(audit: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_gaps(deliveries: DataFrame, memory: timedelta) -> DataFrame:
+    """Per topic, how often records arrive again, and how often a subscriber with this memory has forgotten them."""
+    arrivals = Ordered(deliveries.distinct(), RECORD, ["delivered_at", "delivery_id"], like=deliveries)
+    gap = micros_between("before", "delivered_at")
+    return (
+        arrivals.add(before=Previous("delivered_at"))
+        .rows()
+        .groupBy("topic")
+        .agg(
+            F.count_if(gap.isNull()).alias("records"),
+            F.count(gap).alias("redeliveries"),
+            F.count_if(gap > memory // timedelta(microseconds=1)).alias("forgotten"),
+            F.max(gap).alias("longest_gap_micros"),
+        )
+    )
+
+
 def lost_deliveries(log: DataFrame, attempts: DataFrame, routes: DataFrame, run_time: datetime) -> DataFrame:
     """Deliver each group's lost records, leaving out notes of which that notebook has or gets another copy."""
     lost = materialize(delivery_audit(log, attempts).where("verdict = 'lost'").select(GROUP_RECORD))
@@ -83,8 +102,12 @@ def lost_deliveries(log: DataFrame, attempts: DataFrame, routes: DataFrame, run_
     candidates = with_entry_key(deliver(lost_records, routes, run_time)).join(lost, RECORD)
 
     key = ["group_id", "entry_key"]
-    written = attempts.where("was_written").select(GROUP_RECORD).distinct()
-    notes = with_entry_key(distinct_records(route(decode_notes(log), routes).select(*RECORD, "destination", "note_id")))
+    # Only what the groups with a loss have written can stand in for it, so only that is decoded.
+    losers = lost.select("group_id").distinct()
+    written = lookup(attempts.where("was_written"), losers, ["group_id"], "left_semi", spread_by="attempt_id")
+    written = materialize(written.select(GROUP_RECORD).distinct())
+    copies = distinct_records(lookup(log, written.select(RECORD), RECORD, "left_semi", spread_by="record_offset"))
+    notes = with_entry_key(route(decode_notes(copies), routes).select(*RECORD, "destination", "note_id"))
     present = notes.join(written, RECORD).select(key).distinct()
     return first_per_key(candidates, key, ARRIVAL).join(present, key, "left_anti")
 

@@ -1,5 +1,7 @@
 """Whether what was sent was stored, and whether what was stored was written."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jotflow.operators import delivery, receipts
@@ -37,3 +39,8 @@ def trace_completed_tasks(spark: SparkSession, data_dir: str, settings: Settings
     """Every completed inbox task followed to its notebook write, which finds notes that silently went missing."""
     inputs = Tables(spark, data_dir).read("task_lists", "tasks", "topic_log", "attempts")
     return delivery.trace_completed_tasks(*inputs, settings.list_name)
+
+
+def redelivery_gaps(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
+    """Per topic, how many records arrive again, and how many of these a memory of seven days would let through."""
+    return delivery.redelivery_gaps(Tables(spark, data_dir)["log_deliveries"], timedelta(days=7))
