@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from jotflow.plans import AS_OF_CAPTURE
-from jotflow.session import build_session
+from jotflow.session import build_session, session_setting
 from tests.awkward_tables import awkward_tables
-from tests.helpers import session_setting, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -109,18 +108,5 @@ def assert_matches_statement(result, data_dir, name):
         assert (Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)) == ({}, {})
 
 
-@contextmanager
-def session_setting(spark, name, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def stop(*arguments, **keywords):
     raise Stopped

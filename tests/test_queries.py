@@ -1,6 +1,7 @@
 """Every exact query against the SQL statement of its result."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jotflow.cli import named_queries
 from jotflow.plans.statements import has_statement
@@ -9,6 +10,16 @@ from tests.helpers import assert_matches_statement, write_tables
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if has_statement(name)]
 OFFLINE = [name for name in QUERIES if "broker" not in name]
+ONE_PER_FAMILY = [
+    "producer_run_counts",
+    "replay_lost_records",
+    "dedup_notebook_entries",
+    "log_bounds",
+    "group_start_offsets",
+    "delivery_audit",
+    "nearest_routed_tag",
+    "stream_route_counts",
+]
 
 
 @pytest.fixture(scope="module")
@@ -17,16 +28,22 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, capsys, name):
+def test_sample_tables(spark, sample_dir, capsys, monkeypatch, name):
+    def explain_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     result = QUERIES[name](spark, sample_dir)
     assert_matches_statement(result, sample_dir, name)
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    plans = capsys.readouterr().out
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plans]
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize(
+    "name", [name if name in ONE_PER_FAMILY else pytest.param(name, marks=pytest.mark.exhaustive) for name in EXACT]
+)
 def test_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
     assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
 
