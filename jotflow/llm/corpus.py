@@ -7,8 +7,6 @@ that it needs first, so further columns cannot clash with its own, whatever thei
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jotflow.llm.tasks import save
-
 DOCUMENT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 
 

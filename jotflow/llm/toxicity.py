@@ -244,9 +244,8 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
         for part in np.array_split(alike, len(alike) // _WORDS_AT_ONCE + 1):
-            marked = np.empty((len(part), size + 2), np.int32)
-            marked[:, 0], marked[:, 1:-1], marked[:, -1] = ord("^"), codes[starts[part, None] + np.arange(size)], ord("$")
-            yield rows[part], marked
+            letters = codes[starts[part, None] + np.arange(size)]
+            yield rows[part], np.pad(letters, [(0, 0), (1, 1)], constant_values=(ord("^"), ord("$")))
 
 
 def _insults(sentences: _Sentences, toxic: np.ndarray, count: int) -> np.ndarray:
