@@ -8,8 +8,6 @@ failed is never entered again. See van Antwerpen and Neubeck, "So many tokens, s
 
 import json
 import math
-import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -19,10 +17,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jotflow.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
-from jotflow.llm.chunks import ID_TYPE, ChunkEncoder, broadcast_tokenizer
+from jotflow.llm.chunks import ID_TYPE, ChunkEncoder, WordSplitter, broadcast_tokenizer
 from jotflow.llm.corpus import texts_of
 from jotflow.llm.tasks import Columns, map_texts
 
@@ -134,26 +131,19 @@ class Backtracker:
 
 
 class _Codec:
-    """A tokenizer file put to work. The library only normalizes and splits words; it never sees the vocabulary."""
+    """A tokenizer file's encoder, and the bytes of all its tokens in one array with a table of their offsets."""
 
     def __init__(self, definition: str):
         config = json.loads(definition)
         model = config["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        backtracker = Backtracker(model["vocab"], merges, model["end_of_word_suffix"])
-        self._encode_word = backtracker.encode
-        splitter = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split_words = splitter.pre_tokenizer.pre_tokenize_str
-        self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
-        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self.encode = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)), list(self._added)).encode
+        splitter = WordSplitter(config, Backtracker(model["vocab"], merges, model["end_of_word_suffix"]).encode)
+        self.encode = ChunkEncoder(partial(map, splitter.encode), list(splitter.added)).encode
 
         self._joins_names = config["decoder"] is None
         if not self._joins_names and config["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"Decoders of type {config['decoder']['type']} are not supported")
-        names = {token_id: name for name, token_id in (model["vocab"] | self._added).items()}
+        names = {token_id: name for name, token_id in (model["vocab"] | splitter.added).items()}
         pieces = [self._piece(names[token_id]) if token_id in names else b"" for token_id in range(max(names) + 2)]
         self._pieces, self._piece_offsets = to_bytes(pa.array(pieces))
 
@@ -164,16 +154,6 @@ class _Codec:
         texts = from_bytes(self._pieces[ranges(starts, sizes)], offsets_of(sizes)[offsets]).to_pylist()
         return [(text[:-1] if self._joins_names else text).decode(errors="replace") for text in texts]
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._split_added(chunk):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                for word, _ in self._split_words(self._normalize(part)):
-                    ids += self._encode_word(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _piece(self, name: str) -> bytes:
         if self._joins_names:
             return f"{name} ".encode()

@@ -7,13 +7,16 @@ little-endian unsigned 32-bit integers in one binary value per text, which a tra
 
 import json
 import os
-from collections.abc import Callable
+import re
+import struct
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from jotflow.llm.arrays import from_bytes, to_bytes
 
@@ -21,6 +24,8 @@ ID_TYPE = np.dtype("<u4")
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+# Up to Cyrillic, no letter combines with the one before it.
+_SIMPLE_SCRIPTS = range(0x530)
 _MAX_REMEMBERED = 1 << 20
 _MAX_REMEMBERED_BYTES = 32
 
@@ -44,10 +49,48 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+class WordSplitter:
+    """Turns a chunk into added tokens and normalized words, and gives each word to a function that encodes it.
+
+    The rules are those of the tokenizers library, which is not given the vocabulary. Most chunks are a space and
+    letters, so it is asked once what becomes of each letter, and such chunks are then only translated.
+    """
+
+    def __init__(self, config: dict, encode_word: Callable[[str], list[int]]):
+        self._encode_word = encode_word
+        rules = Tokenizer.from_str(json.dumps(config | {"model": config["model"] | {"vocab": {}, "merges": []}}))
+        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
+        self._split = rules.pre_tokenizer.pre_tokenize_str
+        self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+
+        space = self._words(" a")[0].removesuffix("a")
+        samples = {code: self._words(f" a{chr(code)}a") for code in _SIMPLE_SCRIPTS if chr(code).isalpha()}
+        letters = {code: words[0][len(space) + 1 : -1] for code, words in samples.items() if len(words) == 1}
+        self._is_plain = re.compile(f" [{''.join(map(chr, letters))}]+" if letters else "(?!)").fullmatch
+        self._spellings = letters | {ord(" "): space}
+
+    def encode(self, chunk: str) -> bytes:
+        ids = []
+        for part in self._split_added(chunk):
+            if part in self.added:
+                ids.append(self.added[part])
+            elif self._is_plain(part):
+                ids += self._encode_word(part.translate(self._spellings))
+            else:
+                for word in self._words(part):
+                    ids += self._encode_word(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
+
 class ChunkEncoder:
     """Encodes texts with a function from chunks to packed ids, and remembers a bounded number of its answers."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], added_tokens: list[str]):
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], added_tokens: list[str]):
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
         # White space before an added token is a piece of its own, and must not be cut.
