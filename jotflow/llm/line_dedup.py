@@ -4,6 +4,7 @@ The join follows Xiao, Wang, Lin and Yu, "Efficient similarity joins for near du
 With the words of each line ordered from rare to common, similar lines must share one of their first few
 words. Lines meet in one block per such word, where their sizes, the word's positions and a bitmap of their
 words (Sandes, Teodoro and Melo, 2020) rule out nearly every pair. The rest is verified on the words themselves.
+Where a word is too common to tell lines apart, they meet by pairs of words from a longer prefix instead.
 """
 
 from collections import defaultdict
@@ -22,6 +23,7 @@ from jotflow.llm.arrays import (
     Words,
     from_bytes,
     lists,
+    mix,
     offsets_of,
     owners_of,
     portions,
@@ -38,7 +40,9 @@ from jotflow.operators.relational import with_computed
 from jotflow.operators.skew import lookup
 
 _LINE = ["doc_id", "line_no"]
-_SETS = "doc_id bigint, line_no int, size int, fingerprint binary, bitmap binary, prefix array<bigint>"
+_SET = "doc_id bigint, line_no int, size int, bitmap binary"
+_SETS = f"{_SET}, prefix_size int, rarest array<bigint>, fingerprint binary"
+_ENTRIES = f"{_SET}, block bigint, rest int"
 _CANDIDATES = "doc_id bigint, line_no int, earlier_doc bigint, earlier_line int, difference int"
 _CLEANED = "doc_id bigint, n_lines bigint, removed_lines array<int>, text string"
 
@@ -70,7 +74,7 @@ def remove_similar_lines(
     lines = map_texts(texts, partial(_line_sets, rarity=rarity, similarity=similarity), _SETS)
 
     # Of lines with equal sets only the first can stay, and it stands for the others in the join.
-    first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix")).alias("first")
+    first = F.min(F.struct(*lines.drop("fingerprint").columns)).alias("first")
     sets = save(lines.groupBy("fingerprint").agg(first).select("first.*"))
     staying = sets.join(_later_matches(sets, texts, similarity, tile_lines), _LINE, "left_anti")
     by_document = staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying"))
@@ -91,8 +95,8 @@ def _later_matches(sets: DataFrame, texts: DataFrame, similarity: Fraction, tile
     """The lines that resemble an earlier one.
 
     One match is enough, so the first pass verifies only each line's best candidate, and in a large block looks
-    only at the line's own slice. That settles a crowd of similar lines in linear time. The second pass takes
-    the lines left in doubt to every slice and verifies all their candidates.
+    only at the line's own slice. That settles a crowd of similar lines in linear time. The second pass verifies
+    all candidates of the lines left in doubt: those whose best one failed, and those of the large blocks.
     """
     entries = _entries(sets)
     large = _large_blocks(sets, tile_lines)
@@ -109,20 +113,25 @@ def _later_matches(sets: DataFrame, texts: DataFrame, similarity: Fraction, tile
     )
     matched = _verified(best, texts, similarity)
 
-    unlucky = _entries(sets.join(save(best.where("has_more").join(matched, _LINE, "left_anti")), _LINE, "left_semi"))
-    crowded = lookup(entries, large, ["block"], "left_semi", spread_by="doc_id").join(matched, _LINE, "left_anti")
-    doubtful = save(unlucky.unionByName(crowded))
-    if doubtful.isEmpty():
+    failed = save(best.where("has_more").join(matched, _LINE, "left_anti"))
+    unlucky = save(_entries(sets.join(failed, _LINE, "left_semi")))
+    crowded = lookup(entries, large, ["block"], spread_by="doc_id").groupBy(*_LINE).agg(F.max("rest").alias("rest"))
+    pair_up = partial(_word_pairs, similarity=similarity)
+    paired = save(map_partitions(sets.join(crowded.hint("shuffle_hash"), _LINE), pair_up, _ENTRIES))
+    probes = save(unlucky.unionByName(paired.join(matched, _LINE, "left_anti")))
+    if probes.isEmpty():
         return matched
+    targets = lookup(entries, unlucky.select("block"), ["block"], "left_semi", spread_by="doc_id").unionByName(paired)
     place = {"member": F.xxhash64(*_LINE), "weight": F.lit(1)}
-    tiles = grid_tiles(doubtful.withColumns(place), entries.withColumns(place), tile_lines)
+    tiles = grid_tiles(probes.withColumns(place), targets.withColumns(place), tile_lines // 2).drop("member")
     remaining = save(map_tiles(tiles, search, _CANDIDATES).drop("difference").distinct())
     return matched if remaining.isEmpty() else matched.union(_verified(remaining, texts, similarity))
 
 
 def _entries(sets: DataFrame) -> DataFrame:
     """A row for each word of a line's prefix, with the number of words from there on as ``rest``."""
-    entries = sets.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("position", "block"))
+    prefix = F.slice("rarest", 1, F.col("prefix_size"))
+    entries = sets.select(*_LINE, "size", "bitmap", F.posexplode(prefix).alias("position", "block"))
     return entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
 
 
@@ -179,17 +188,58 @@ def _line_sets(batch: pa.RecordBatch, rarity: Broadcast, similarity: Fraction) -
 
     offsets = np.append(np.flatnonzero(run_starts(owners)), len(owners))
     worded, sizes = owners[offsets[:-1]], np.diff(offsets)
-    prefix_sizes = sizes * (similarity.denominator - similarity.numerator) // similarity.denominator + 1
+    prefix_sizes = sizes - _least_overlap(sizes, similarity) + 1
+    extended = prefix_sizes + _word_classes(sizes, similarity)
     return {
         "doc_id": batch["doc_id"].take(owners_of(line_counts)[worded]),
         "line_no": ranges(0, line_counts)[worded],
         "size": sizes,
         "fingerprint": set_fingerprints(hashes, offsets),
         "bitmap": _bitmaps(hashes, sizes),
-        "prefix": lists(hashes[ranges(offsets[:-1], prefix_sizes)].view(np.int64), offsets_of(prefix_sizes)),
+        "prefix_size": prefix_sizes,
+        "rarest": lists(hashes[ranges(offsets[:-1], extended)].view(np.int64), offsets_of(extended)),
     }
 
 
+def _least_overlap(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """How many words a set shares at least with a similar one, which is also the least size of that one."""
+    return -(-sizes * similarity.numerator // similarity.denominator)
+
+
+def _word_classes(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """A power of two near half the prefix size and below the least overlap, or 0. It never falls as sizes rise."""
+    overlap = _least_overlap(sizes, similarity)
+    _, bits = np.frexp(np.minimum(np.maximum((sizes - overlap + 1) // 2, 1), overlap - 1))
+    return 1 << bits.astype(np.int64) >> 1
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[Columns]:
+    """Entries whose block is a pair of words, both among the line's last ``rest``.
+
+    With m more words in their prefixes, similar lines share m + 1 of them. If words are hashed into m classes,
+    two of these are in one class. So pairs within a class suffice, and they number about three per prefix word.
+    The smaller line decides m. Where it may be 0, a word is also paired with itself.
+    """
+    for batch in batches:
+        sizes, rests = (batch[name].to_numpy().astype(np.int64) for name in ("size", "rest"))
+        listed, skipped = batch["rarest"].value_lengths().to_numpy(), sizes - rests
+        lines, places = owners_of(listed - skipped), ranges(skipped, listed - skipped)
+        words = batch["rarest"].flatten().to_numpy()[offsets_of(listed)[lines] + places]
+        fewest = _word_classes(_least_overlap(sizes, similarity), similarity)[lines]
+        classes = lines << 32 | words >> 32 & np.maximum(fewest - 1, 0)
+        order = np.argsort(classes, kind="stable")
+        nearest = np.arange(len(order)) + (fewest[order] > 0)
+        partners = np.searchsorted(classes[order], classes[order], "right") - nearest
+        one, other = order[owners_of(partners)], order[ranges(nearest, partners)]
+
+        # Up to m - 1 shared words may come before the pair.
+        passed = np.maximum(places[one] - np.maximum(_word_classes(sizes, similarity) - 1, 0)[lines[one]], 0)
+        yield {name: batch[name].take(lines[one]) for name in (*_LINE, "size", "bitmap")} | {
+            "block": mix(words.view(np.uint64))[one].view(np.int64) ^ words[other],
+            "rest": sizes[lines[one]] - passed,
+        }
+
+
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Each word of a set flips one bit, so two bitmaps differ in no more bits than their sets do in words.
 
@@ -206,9 +256,10 @@ def _candidates(batch: pa.RecordBatch, similarity: Fraction, per_line: int | Non
     """The pairs within each tile that pass all filters, or the best few for each later line."""
     doc_ids, line_nos = batch["doc_id"].to_numpy(), batch["line_no"].to_numpy()
     for one, other, difference in _filtered_pairs(batch, similarity):
-        is_later = np.where(doc_ids[one] == doc_ids[other], line_nos[one] > line_nos[other], doc_ids[one] > doc_ids[other])
+        same_doc = doc_ids[one] == doc_ids[other]
+        is_later = np.where(same_doc, line_nos[one] > line_nos[other], doc_ids[one] > doc_ids[other])
         later, earlier = np.where(is_later, one, other), np.where(is_later, other, one)
-        wanted = (doc_ids[later] != doc_ids[earlier]) | (line_nos[later] != line_nos[earlier])
+        wanted = ~same_doc | (line_nos[later] != line_nos[earlier])
         if "is_probe" in batch.schema.names:
             is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
             wanted &= is_probe[later] & ~is_probe[earlier]

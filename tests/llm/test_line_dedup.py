@@ -2,6 +2,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import chain
 
+import pytest
+
 from jotflow.llm import queries
 from jotflow.llm.line_dedup import remove_similar_lines
 from tests.helpers import rows_of
@@ -51,6 +53,18 @@ def test_crowded_blocks_lose_no_match(spark, as_if_large):
     assert rows_of(found) == brute_force(rows, 75)
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_a_single_partner_at_the_threshold_is_found_among_common_words(spark, percent):
+    draw, lines = random.Random(percent), []
+    for size in [*range(1, 40)] * 6:
+        extra = size * 100 // percent - size
+        chosen, cut = [f"w{number}" for number in draw.sample(range(300), size + extra)], draw.randint(0, extra)
+        lines += [" ".join(chosen[: size + cut]), " ".join(chosen[:size] + chosen[size + cut :])]
+    rows = list(enumerate(lines))
+    found = remove_similar_lines(documents(spark, rows), threshold=percent / 100, tile_lines=4)
+    assert rows_of(found) == brute_force(rows, percent)
+
+
 def test_sample_documents(spark, sample_dir):
     small = sample_dir.replace("sf0.01", "sf0.001")
     found = queries.texts_without_similar_lines(spark, small).drop("n_removed")
