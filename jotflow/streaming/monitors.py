@@ -1,10 +1,12 @@
 """Streams that keep figures about the log and its readers current. None of them drops a row for being late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jotflow.functions.records import ARRIVAL, GROUP_PARTITION, PARTITION, RECORD
-from jotflow.functions.times import HOUR, SECOND, period_start
+from jotflow.functions.times import HOUR, SECOND, period_start, utc_date
 from jotflow.operators.attempts import skipped_on_purpose
 from jotflow.operators.bursts import merge_spans, send_spans
 from jotflow.operators.decoding import decode_notes
@@ -98,39 +100,73 @@ class LiveLag(StatefulStreamJob):
         self.lag.replace(group_lag(self.groups, offsets.where("group_id IS NOT NULL"), bounds), batch)
 
 
-class OverdueWrites(StatefulStreamJob):
+class OverdueWrites(StreamJob):
     """Flags the records that no consumer wrote or skipped in time.
 
-    A stream join would need a watermark and could not take a flag back. Instead both streams update
-    one state entry per record, in whatever order they arrive, and each change corrects the table.
+    A stream join would need a watermark and could not take a flag back, and state for every record would grow
+    with the log. Instead a batch looks its records up in a ledger, of which it opens only their own days.
+
+    Attributes:
+        ledger: A narrow row for each record, and another whenever an earlier settlement turns up.
+        spans: The offsets of each partition and day, which lead from an attempt to its record's day.
+        early: The settlements whose records have not come yet.
+        missed: The records that are not known to be settled in time.
     """
 
-    output_mode = "update"
+    _IS_MISSED = "(settled_at <= due_at) IS NOT TRUE"
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings(), allowed_seconds: int = 300):
         super().__init__(spark, settings)
         self.allowed_seconds = allowed_seconds
         schema = "topic string, partition_no int, record_offset bigint, due_at timestamp, settled_at timestamp"
-        self.missed = KeyedTable(self.folder / "overdue", schema, RECORD, live="(settled_at <= due_at) IS NOT TRUE")
+        spans = "topic string, partition_no int, log_date date, low bigint, high bigint"
+        self.ledger = DatedTable(self.folder / "ledger", f"{schema}, log_date date, is_correction boolean")
+        self.spans = KeyedTable(self.folder / "spans", spans, [*PARTITION, "log_date"])
+        self.early = SnapshotTable(self.folder / "early", schema)
+        self.missed = KeyedTable(self.folder / "overdue", schema, RECORD, live=self._IS_MISSED)
 
     def prepare(self, log: DataFrame, attempts: DataFrame) -> DataFrame:
-        due_at = F.timestamp_micros(F.unix_micros(F.min("record_ts")) + self.allowed_seconds * SECOND)
-        settling = attempts.where(F.col("was_written") | skipped_on_purpose()).select(*RECORD, "attempted_at")
-        return (
-            log.select(ARRIVAL)
-            .unionByName(settling, allowMissingColumns=True)
-            .groupBy(RECORD)
-            .agg(due_at.alias("due_at"), F.min("attempted_at").alias("settled_at"))
-        )
+        due_at = F.timestamp_micros(F.unix_micros("record_ts") + self.allowed_seconds * SECOND).alias("due_at")
+        settling = attempts.where(F.col("was_written") | skipped_on_purpose())
+        settled = settling.selectExpr(*RECORD, "attempted_at AS settled_at")
+        return log.select(*RECORD, due_at).unionByName(settled, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.catch_up(rows, self.missed.changes, batch)
-        self.missed.upsert(rows.where("due_at IS NOT NULL"), batch)
+        events = self._earliest(rows.unionByName(self.early.read(batch - 1))).persist()
+        try:
+            spans = self.spans.read(last=batch - 1)
+            known = self._earliest(self.ledger.read_days(self._days_of(events, spans), batch))
+            merged = events.join(known.toDF(*RECORD, "known_due", "known_settled"), RECORD, "left").withColumns(
+                {"due_at": F.coalesce("due_at", "known_due"), "is_correction": F.isnotnull("known_due")}
+            )
+            is_earlier = "NOT least(settled_at, known_settled) <=> known_settled"
+            news = merged.where(f"if(is_correction, {is_earlier}, due_at IS NOT NULL)")
+            self.ledger.append(news.withColumn("log_date", utc_date("due_at")), batch)
+            self.early.replace(merged.where("due_at IS NULL"), batch)
+        finally:
+            events.unpersist()
+        news = self.ledger.read(batch, batch)
+        self.missed.upsert(news.where(f"is_correction OR {self._IS_MISSED}"), batch)
+        added = news.groupBy(self.spans.key).agg(F.min("record_offset").alias("a"), F.max("record_offset").alias("b"))
+        widened = {"low": F.least("low", "a"), "high": F.greatest("high", "b")}
+        self.spans.upsert(added.join(spans, self.spans.key, "left").withColumns(widened), batch)
 
     def overdue(self) -> DataFrame:
         """The records that are past due now, and were settled late or not at all."""
         return self.missed.read().where(F.col("due_at") < F.lit(self.settings.now()))
 
+    @staticmethod
+    def _earliest(times: DataFrame) -> DataFrame:
+        return times.groupBy(RECORD).agg(F.min("due_at").alias("due_at"), F.min("settled_at").alias("settled_at"))
+
+    @staticmethod
+    def _days_of(events: DataFrame, spans: DataFrame) -> list[date]:
+        """The days on which these records may lie. Nearby offsets are looked up together, as one range."""
+        nearby = events.groupBy(*PARTITION, F.shiftright("record_offset", 16))
+        ranges = nearby.agg(F.min("record_offset").alias("first"), F.max("record_offset").alias("last"))
+        touched = ranges.join(spans, PARTITION).where("first <= high AND last >= low")
+        return touched.agg(F.collect_set("log_date")).first()[0]
+
 
 class PublishBursts(StreamJob):
     """Cuts each sender's receipts into bursts. A late receipt can extend a stored burst or unite two."""

@@ -29,14 +29,17 @@ class InboxWatcher(StreamJob, Publisher):
 
     Attributes:
         responses: The responses as read, with bad bodies and items in folders of their own.
+        known: The ids of the tasks handled up to the batch of its version, so that a look opens few files.
     """
 
     poll_seconds = 300
+    fold_every = 32
 
     def __init__(self, spark: SparkSession, task_lists: DataFrame, settings: Settings = Settings()):
         super().__init__(spark, replace(settings, watch=False))
         self.task_lists, self.watching = task_lists, settings.watch
         self.responses = DatedTable(self.folder / "responses", f"log_date date, {RESPONSES}", ["verdict"])
+        self.known = SnapshotTable(self.folder / "known", "task_id string")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         responses = read_responses(self.responses.unseen(rows, batch, ["poll_id"], "fetched_at"))
@@ -61,10 +64,18 @@ class InboxWatcher(StreamJob, Publisher):
         stored = self.responses.read(first, last)
         # The ledger is narrowed to this look's tasks first, so that for a small look it is never shuffled.
         polled = stored.select("task_id").distinct()
-        known = lookup(self.handled.read(), polled, ["task_id"], "left_semi", spread_by="batch")
+        known = lookup(self._handled_ids(first - 1), polled, ["task_id"], "left_semi", spread_by="task_id")
         sightings = first_sightings(stored, self.task_lists, self.settings.list_name)
         self.publish(sightings.join(known, "task_id", "left_anti"), last)
 
+    def _handled_ids(self, last: int) -> DataFrame:
+        folded = self.known.last_number()
+        ids = self.known.read(folded).union(self.handled.read(folded + 1, last).select("task_id"))
+        if last - folded < self.fold_every:
+            return ids
+        self.known.replace(ids, last)
+        return self.known.read(last)
+
 
 class TopicSubscriber(StreamJob, NotebookWriter):
     """Writes notebooks from a source that gives each message once, such as a topic folder or a live broker."""

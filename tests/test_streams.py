@@ -15,7 +15,7 @@ from jotflow.plans.statements import statement
 from jotflow.sources.store import AppendTable
 from jotflow.sources.tables import Tables
 from jotflow.streaming.log_copies import LogArchive, RecentNoteDedup, Subscribers
-from jotflow.streaming.monitors import PublishBursts
+from jotflow.streaming.monitors import OverdueWrites, PublishBursts
 from jotflow.streaming.notebooks import InboxWatcher, LogSubscriber, WatchTasksToNotebooks
 from tests.helpers import ROUTES, Stopped, assert_matches_statement, at, land, record, rows_of, sql, stop, write_tables
 
@@ -159,6 +159,27 @@ def test_a_watcher_stopped_after_publishing_does_not_publish_again(spark, tables
     assert rows_of(published, "task_id", "poll_id", "title") == [("a", 1, "poll 1"), ("b", 2, "poll 2")]
 
 
+def test_handled_ids_are_still_known_after_folding(spark, tables, settings, monkeypatch):
+    monkeypatch.setattr(InboxWatcher, "fold_every", 1)
+    for number, task_ids in enumerate(["a", "b", "abc"]):
+        land(tables.data_dir, "task_polls", [poll(number, *task_ids)])
+        watcher = InboxWatcher(spark, tables["task_lists"], settings).run(tables.stream("task_polls"))
+    assert (rows_of(watcher.known.read()), watcher.counts["published"]) == ([("a",), ("b",)], 1)
+
+
+def test_overdue_flags_are_corrected_and_timely_records_leave_no_change(spark, tables, settings):
+    def after(records, writes):
+        land(tables.data_dir, "topic_log", [record(offset, "x") for offset in records])
+        land(tables.data_dir, "attempts", [(s, "g", 1, "notes", 0, n, at(s), True, True, None) for n, s in writes])
+        return OverdueWrites(spark, settings).run(tables.stream("topic_log"), tables.stream("attempts"))
+
+    assert rows_of(after([0, 1], [(2, 10)]).overdue(), "record_offset", "settled_at") == [(0, None), (1, None)]
+    job = after([0, 2, 3], [(0, 300), (1, 302), (3, 20)])
+    assert rows_of(job.overdue(), "record_offset", "settled_at") == [(1, at(302))]
+    assert rows_of(job.missed.changes.read(1, 1), "record_offset") == [(0,), (1,)]
+    assert job.early.read().isEmpty()
+
+
 def test_a_look_without_new_input_writes_nothing(spark, tables, settings):
     land(tables.data_dir, "topic_log", [record(0, b"\xff", b""), record(1, None, seconds=DAY)])
     for _ in range(2):
