@@ -60,22 +60,25 @@ class SubsequenceKernel:
         """A row for each word and a column for each landmark."""
         values = np.zeros((len(words), len(self.landmarks)), np.float32)
         for rows, block in self.blocks(words):
-            np.add.at(values, rows, block)
+            values[rows] += block
         return values
 
     def times(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """``matrix(words) @ weights``, without holding the matrix."""
         values = np.zeros(len(words))
         for rows, block in self.blocks(words):
-            np.add.at(values, rows, (block @ weights.astype(np.float32)).astype(float))
+            values[rows] += block @ weights.astype(np.float32)
         return values
 
     def blocks(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of some of the words and terms of their rows. A long word's row is the sum over its parts."""
         for rows, codes in _by_length(words):
-            cosines = block = self._embed(codes) @ self._features
+            cosines = self._embed(codes) @ self._features
+            block = cosines.copy()
             for _ in range(self.power - 1):
-                block = block * cosines
-            yield rows, block
+                block *= cosines
+            firsts = np.flatnonzero(run_starts(rows))
+            yield (rows, block) if len(firsts) == len(rows) else (rows[firsts], np.add.reduceat(block, firsts))
 
     def _pairs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         letters = self._letters[np.minimum(codes, len(self._letters) - 1)]
@@ -244,8 +247,9 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
         for part in np.array_split(alike, len(alike) // _WORDS_AT_ONCE + 1):
-            letters = codes[starts[part, None] + np.arange(size)]
-            yield rows[part], np.pad(letters, [(0, 0), (1, 1)], constant_values=(ord("^"), ord("$")))
+            marked = np.full((len(part), size + 2), ord("$"), codes.dtype)
+            marked[:, 0], marked[:, 1:-1] = ord("^"), codes[starts[part, None] + np.arange(size)]
+            yield rows[part], marked
 
 
 def _insults(sentences: _Sentences, toxic: np.ndarray, count: int) -> np.ndarray:
