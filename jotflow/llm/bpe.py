@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jotflow.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
-from jotflow.llm.chunks import ID_TYPE, ChunkEncoder, WordSplitter, broadcast_tokenizer
+from jotflow.llm.chunks import ID_TYPE, ChunkEncoder, broadcast_tokenizer
 from jotflow.llm.corpus import texts_of
 from jotflow.llm.tasks import Columns, map_texts
 
@@ -137,13 +137,14 @@ class _Codec:
         config = json.loads(definition)
         model = config["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        splitter = WordSplitter(config, Backtracker(model["vocab"], merges, model["end_of_word_suffix"]).encode)
-        self.encode = ChunkEncoder(partial(map, splitter.encode), list(splitter.added)).encode
+        backtracker = Backtracker(model["vocab"], merges, model["end_of_word_suffix"])
+        self.encode = ChunkEncoder(config, backtracker.encode).encode
 
         self._joins_names = config["decoder"] is None
         if not self._joins_names and config["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"Decoders of type {config['decoder']['type']} are not supported")
-        names = {token_id: name for name, token_id in (model["vocab"] | splitter.added).items()}
+        names = {token_id: name for name, token_id in model["vocab"].items()}
+        names |= {token["id"]: token["content"] for token in config["added_tokens"]}
         pieces = [self._piece(names[token_id]) if token_id in names else b"" for token_id in range(max(names) + 2)]
         self._pieces, self._piece_offsets = to_bytes(pa.array(pieces))
 

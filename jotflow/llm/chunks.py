@@ -9,7 +9,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # Up to Cyrillic, no letter combines with the one before it.
 _SIMPLE_SCRIPTS = range(0x530)
-_MAX_REMEMBERED = 1 << 20
+_MAX_REMEMBERED = 1 << 19
 _MAX_REMEMBERED_BYTES = 32
 
 
@@ -49,7 +49,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
-class WordSplitter:
+class _WordSplitter:
     """Turns a chunk into added tokens and normalized words, and gives each word to a function that encodes it.
 
     The rules are those of the tokenizers library, which is not given the vocabulary. Most chunks are a space and
@@ -88,13 +88,14 @@ class WordSplitter:
 
 
 class ChunkEncoder:
-    """Encodes texts with a function from chunks to packed ids, and remembers a bounded number of its answers."""
+    """Encodes texts by a tokenizer's rules and a function from a word to its ids. Its memory of chunks is bounded."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], added_tokens: list[str]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, config: dict, encode_word: Callable[[str], list[int]]):
+        self._splitter = _WordSplitter(config, encode_word)
         self._known: dict[bytes, bytes] = {}
         # White space before an added token is a piece of its own, and must not be cut.
-        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)])
+        added_leads = [token.encode()[0] for token in self._splitter.added]
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added_leads])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's offset among them."""
@@ -119,8 +120,8 @@ class ChunkEncoder:
             # Common words turn up early, so the newest entries are the least useful.
             for _ in range(len(known) // 4):
                 known.popitem()
-        for place, ids in zip(missing, self._encode_chunks([chunk.decode() for chunk in chunks[missing]])):
-            packed[place] = ids
-            if len(chunks[place]) <= _MAX_REMEMBERED_BYTES:
-                known[chunks[place]] = ids
+        for place, chunk in zip(missing, chunks[missing]):
+            packed[place] = self._splitter.encode(chunk.decode())
+            if len(chunk) <= _MAX_REMEMBERED_BYTES:
+                known[chunk] = packed[place]
         return pa.array(packed, pa.large_binary())

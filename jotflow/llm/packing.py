@@ -3,10 +3,10 @@
 In each step the waiting pieces and the gaps of the open sequences are range-sorted together, from large to
 small. Read in that order, a gap opens a bracket and a piece closes one, and matching brackets give every piece
 the smallest gap that no larger piece has claimed. Equal pieces get their gaps by rank. Then the gaps shrink and
-the next step begins, about ten times in all, whatever the size of the corpus.
+the next step begins. The waiting pieces dwindle geometrically, so a million take about ten steps.
 """
 
-import struct
+import json
 from collections import Counter
 from functools import lru_cache, partial, reduce
 from itertools import accumulate
@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(texts_of(identified(docs)), cut, schema, portion_bytes=4 << 20)
+    return map_texts(texts_of(identified(docs)), cut, schema, portion_bytes=2 << 20)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -132,15 +132,8 @@ def _shrink_gaps(matched: DataFrame) -> DataFrame:
 
 @lru_cache(1)
 def _encoder(definition: str) -> ChunkEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encodings]
-
-    return ChunkEncoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    return ChunkEncoder(json.loads(definition), lambda word: [token.id for token in tokenize(word)])
 
 
 def _cut(batch: pa.RecordBatch, definition: Broadcast, capacity: int, end_id: int) -> Columns:
