@@ -6,7 +6,7 @@ from jotflow.functions.records import RECORD
 from jotflow.jobs.log_upkeep import AgeRetention, Compaction, KeyBuckets, LogCleaner, SizeGate, SizeRetention
 from jotflow.operators import offsets, partitioning, payloads
 from jotflow.plans import AS_OF_CAPTURE
-from jotflow.settings import Settings
+from jotflow.settings import PRODUCER_POLL_SECONDS, Settings
 from jotflow.sources.tables import Tables
 
 
@@ -42,7 +42,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str, settings: Settings
 
 def late_notes(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """The notes whose stamp lies more than one polling interval before or after their arrival in the log."""
-    return payloads.late_notes(Tables(spark, data_dir)["topic_log"], settings.poll_seconds)
+    return payloads.late_notes(Tables(spark, data_dir)["topic_log"], settings.poll_seconds or PRODUCER_POLL_SECONDS)
 
 
 def split_oversized(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:

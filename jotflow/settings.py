@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+PRODUCER_POLL_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -15,7 +15,7 @@ from jotflow.operators.polls import first_sightings, read_responses
 from jotflow.operators.progress import start_offsets
 from jotflow.operators.routing import deliver
 from jotflow.operators.skew import lookup
-from jotflow.settings import Settings
+from jotflow.settings import PRODUCER_POLL_SECONDS, Settings
 from jotflow.sources.store import DatedTable, SnapshotTable
 from jotflow.sources.tables import no_rows
 from jotflow.streaming.base import StreamGroup, StreamJob
@@ -32,7 +32,7 @@ class InboxWatcher(StreamJob, Publisher):
         known: The ids of the tasks handled up to the batch of its version, so that a look opens few files.
     """
 
-    poll_seconds = 300
+    poll_seconds = PRODUCER_POLL_SECONDS
     fold_every = 32
 
     def __init__(self, spark: SparkSession, task_lists: DataFrame, settings: Settings = Settings()):
