@@ -28,7 +28,8 @@ def parse_again(text: Column, sealed: Column) -> Column:
     """Correct a result of ``parse_sealed`` by ``within_limits``. Only rejected and garbled texts reach Python."""
     garbled = (text.contains("\\ud") | text.contains("\\uD")) & text.rlike(_UNPAIRED_SURROGATE)
     doubtful = F.when(sealed.isNull() | garbled, F.try_validate_utf8(text))
-    return F.coalesce(_parse_with_seal(_within_limits(doubtful), F.xxhash64(text)), sealed)
+    repaired = F.arrow_udf(_within_limits, StringType())(doubtful)
+    return F.coalesce(_parse_with_seal(repaired, F.xxhash64(text)), sealed)
 
 
 def is_json(text: Column, sealed: Column) -> Column:
@@ -98,7 +99,6 @@ def _parse_with_seal(text: Column, seal: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
 
-@F.arrow_udf(StringType())
 def _within_limits(texts: pa.Array) -> pa.Array:
     repaired = pa.array(map(within_limits, texts.drop_null().to_pylist()), texts.type)
     return pc.replace_with_mask(texts, texts.is_valid(), repaired)
