@@ -13,8 +13,8 @@ from jotflow.session import materialize
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """Each record once, however often its row was captured."""
-    return log.dropDuplicates(RECORD)
+    """Each record once, however often its row was captured. Copies are exact, and whole rows need no sort."""
+    return log.distinct()
 
 
 def offset_words(records: DataFrame, by: Sequence[str] = (), *extremes: Column) -> DataFrame:

@@ -32,7 +32,8 @@ def scan_open_tasks(spark: SparkSession, data_dir: str, settings: Settings = AS_
 
 def tag_texts(spark: SparkSession, data_dir: str, settings: Settings = AS_OF_CAPTURE) -> DataFrame:
     """Every task's hashtags, its text without them, and the first of them as its category."""
-    tagged = inbox.with_tags(Tables(spark, data_dir)["tasks"].dropDuplicates(["task_id"]), inbox.task_text())
+    texts = Tables(spark, data_dir)["tasks"].select("task_id", "title", "notes").distinct()
+    tagged = inbox.with_tags(texts, inbox.task_text())
     return tagged.selectExpr(
         "task_id", "clean_text", "category", "array_join(tags, ',') AS tags", "size(tags) AS tag_count"
     )

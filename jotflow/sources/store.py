@@ -124,7 +124,7 @@ class DatedTable(AppendTable):
         however late it comes, without a watermark that would drop late rows or state that would grow forever.
         """
         dated = rows.withColumn("log_date", utc_date(time))
-        distinct = dated.dropDuplicates(list(key))
+        distinct = dated.distinct()
         if batch == 0:
             return distinct
         days = dated.agg(F.collect_set("log_date")).first()[0]
