@@ -34,7 +34,7 @@ from jotflow.llm.arrays import (
     split_lines,
     to_bytes,
 )
-from jotflow.llm.corpus import identified, texts_of
+from jotflow.llm.corpus import identified, join_by_id, texts_of
 from jotflow.llm.tasks import Columns, grid_tiles, map_partitions, map_texts, map_tiles, save, text_portions
 from jotflow.operators.relational import with_computed
 from jotflow.operators.skew import lookup
@@ -78,7 +78,7 @@ def remove_similar_lines(
     sets = save(lines.groupBy("fingerprint").agg(first).select("first.*"))
     staying = sets.join(_later_matches(sets, texts, similarity, tile_lines), _LINE, "left_anti")
     by_document = staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying"))
-    return map_texts(texts.join(by_document, "doc_id", "left"), _rebuild, _CLEANED)
+    return map_texts(join_by_id(texts, by_document, "left"), _rebuild, _CLEANED)
 
 
 def _frequency_classes(texts: DataFrame, counter_bits: int) -> np.ndarray:
@@ -145,8 +145,8 @@ def _large_blocks(sets: DataFrame, tile_lines: int) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
     """The later lines of those pairs that are similar."""
     ends = pairs.select(*_LINE).union(pairs.select("earlier_doc", "earlier_line"))
-    wanted = save(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
-    split = with_computed(texts.join(wanted, "doc_id"), lines=F.split("text", "\n"))
+    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    split = with_computed(join_by_id(texts, wanted), lines=F.split("text", "\n"))
     lines = save(split.selectExpr("doc_id", "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS text)))"))
     earlier = lines.toDF("earlier_doc", "earlier_line", "earlier_text")
     both = lookup(pairs, earlier, ["earlier_doc", "earlier_line"], spread_by="doc_id").join(lines, _LINE)
