@@ -11,6 +11,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,7 @@ _SET = "doc_id bigint, line_no int, size int, bitmap binary"
 _SETS = f"{_SET}, prefix_size int, rarest array<bigint>, fingerprint binary"
 _ENTRIES = f"{_SET}, block bigint, rest int"
 _CANDIDATES = "doc_id bigint, line_no int, earlier_doc bigint, earlier_line int, difference int"
+_CROWDS = "tile bigint, lines array<struct<doc_id: bigint, line_no: int, is_probe: boolean>>"
 _CLEANED = "doc_id bigint, n_lines bigint, removed_lines array<int>, text string"
 
 _COUNTER_SHARDS = 256
@@ -97,34 +100,39 @@ def _later_matches(sets: DataFrame, texts: DataFrame, similarity: Fraction, tile
     One match is enough, so the first pass verifies only each line's best candidate, and in a large block looks
     only at the line's own slice. That settles a crowd of similar lines in linear time. The second pass verifies
     all candidates of the lines left in doubt: those whose best one failed, and those of the large blocks.
+    It hands on only the lines that have a candidate in a tile, never the pairs.
     """
     entries = _entries(sets)
     large = _large_blocks(sets, tile_lines)
     slice_no = F.pmod(F.xxhash64("block", *_LINE), F.col("slices"))
     sliced = lookup(entries, large, ["block"], "left", spread_by="doc_id")
     sliced = sliced.withColumn("tile", F.xxhash64("block", slice_no)).drop("block", "slices")
-    search = partial(_candidates, similarity=similarity)
     earlier = F.struct("earlier_doc", "earlier_line")
     best = save(
-        map_tiles(sliced, partial(search, per_line=2), _CANDIDATES)
+        map_tiles(sliced, partial(_best_candidates, similarity=similarity), _CANDIDATES)
         .groupBy(*_LINE)
         .agg(F.min_by(earlier, "difference").alias("best"), (F.min(earlier) != F.max(earlier)).alias("has_more"))
         .select(*_LINE, "best.*", "has_more")
     )
-    matched = _verified(best, texts, similarity)
+    ends = "stack(2, doc_id, line_no, true, earlier_doc, earlier_line, false) AS (doc_id, line_no, is_probe)"
+    matched = _verified(best.withColumn("tile", F.xxhash64(*_LINE)).selectExpr("tile", ends), texts, similarity)
 
-    failed = save(best.where("has_more").join(matched, _LINE, "left_anti"))
-    unlucky = save(_entries(sets.join(failed, _LINE, "left_semi")))
+    failed = save(best.where("has_more").select(_LINE).join(matched, _LINE, "left_anti"))
+    unlucky = save(_entries(sets.join(failed, _LINE, "left_semi")).join(large, "block", "left_anti"))
     crowded = lookup(entries, large, ["block"], spread_by="doc_id").groupBy(*_LINE).agg(F.max("rest").alias("rest"))
     pair_up = partial(_word_pairs, similarity=similarity)
     paired = save(map_partitions(sets.join(crowded.hint("shuffle_hash"), _LINE), pair_up, _ENTRIES))
     probes = save(unlucky.unionByName(paired.join(matched, _LINE, "left_anti")))
     if probes.isEmpty():
         return matched
-    targets = lookup(entries, unlucky.select("block"), ["block"], "left_semi", spread_by="doc_id").unionByName(paired)
+    searched = unlucky.select("block").distinct()
+    targets = lookup(entries, searched, ["block"], "left_semi", spread_by="doc_id").unionByName(paired)
     place = {"member": F.xxhash64(*_LINE), "weight": F.lit(1)}
     tiles = grid_tiles(probes.withColumns(place), targets.withColumns(place), tile_lines // 2).drop("member")
-    remaining = save(map_tiles(tiles, search, _CANDIDATES).drop("difference").distinct())
+
+    # Similar lines meet in many blocks. Tiles with the same first probe and target are merged, to verify them once.
+    crowds = map_tiles(tiles, partial(_crowds, similarity=similarity), _CROWDS).groupBy("tile")
+    remaining = save(crowds.agg(F.inline(F.array_distinct(F.flatten(F.collect_list("lines"))))))
     return matched if remaining.isEmpty() else matched.union(_verified(remaining, texts, similarity))
 
 
@@ -142,15 +150,13 @@ def _large_blocks(sets: DataFrame, tile_lines: int) -> DataFrame:
     return save(sizes.select("block", F.ceil(F.col("count") / share / tile_lines).alias("slices")).where("slices > 1"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
-    """The later lines of those pairs that are similar."""
-    ends = pairs.select(*_LINE).union(pairs.select("earlier_doc", "earlier_line"))
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+def _verified(tiles: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
+    """The probes that are similar to an earlier line of their tile."""
+    wanted = tiles.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     split = with_computed(join_by_id(texts, wanted), lines=F.split("text", "\n"))
     lines = save(split.selectExpr("doc_id", "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS text)))"))
-    earlier = lines.toDF("earlier_doc", "earlier_line", "earlier_text")
-    both = lookup(pairs, earlier, ["earlier_doc", "earlier_line"], spread_by="doc_id").join(lines, _LINE)
-    return save(map_texts(both, partial(_verify, similarity=similarity), "doc_id bigint, line_no int"))
+    spelt = lookup(tiles, lines, _LINE, spread_by="tile")
+    return save(map_tiles(spelt, partial(_verify, similarity=similarity), "doc_id bigint, line_no int"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[Columns]:
@@ -252,28 +258,46 @@ def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return from_bytes(np.packbits(flipped), offsets // 8)
 
 
-def _candidates(batch: pa.RecordBatch, similarity: Fraction, per_line: int | None = None) -> Iterator[Columns]:
-    """The pairs within each tile that pass all filters, or the best few for each later line."""
+def _best_candidates(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[Columns]:
+    """For each line, the two earlier ones of its tiles whose bitmaps are nearest to its own."""
     doc_ids, line_nos = batch["doc_id"].to_numpy(), batch["line_no"].to_numpy()
-    for one, other, difference in _filtered_pairs(batch, similarity):
-        same_doc = doc_ids[one] == doc_ids[other]
-        is_later = np.where(same_doc, line_nos[one] > line_nos[other], doc_ids[one] > doc_ids[other])
-        later, earlier = np.where(is_later, one, other), np.where(is_later, other, one)
-        wanted = ~same_doc | (line_nos[later] != line_nos[earlier])
-        if "is_probe" in batch.schema.names:
-            is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
-            wanted &= is_probe[later] & ~is_probe[earlier]
-        pairs = np.array([doc_ids[later], line_nos[later], difference, doc_ids[earlier], line_nos[earlier]])[:, wanted]
+    for later, earlier, difference in _ordered_pairs(batch, similarity):
+        pairs = np.array([doc_ids[later], line_nos[later], difference, doc_ids[earlier], line_nos[earlier]])
         pairs = pairs[:, np.lexsort(pairs[::-1])]
         pairs = pairs[:, run_starts(*pairs)]
-        if per_line:
-            firsts = np.flatnonzero(run_starts(*pairs[:2]))
-            pairs = pairs[:, ranges(0, np.diff(firsts, append=pairs.shape[1])) < per_line]
+        firsts = np.flatnonzero(run_starts(*pairs[:2]))
+        pairs = pairs[:, ranges(0, np.diff(firsts, append=pairs.shape[1])) < 2]
         yield dict(zip([*_LINE, "difference", "earlier_doc", "earlier_line"], np.ascontiguousarray(pairs)))
 
 
+def _crowds(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[Columns]:
+    """For each tile, the probes that have a candidate and those candidates, under a hash of the first of either."""
+    is_probe, involved = batch["is_probe"].to_numpy(zero_copy_only=False), np.zeros(len(batch), bool)
+    for later, earlier, _ in _ordered_pairs(batch, similarity):
+        wanted = is_probe[later] & ~is_probe[earlier]
+        involved[later[wanted]] = involved[earlier[wanted]] = True
+    rows = batch.filter(involved).sort_by([(name, "ascending") for name in ("tile", "is_probe", *_LINE)])
+    sides = np.flatnonzero(run_starts(rows["is_probe"].to_numpy(zero_copy_only=False)))
+    doc_ids, line_nos = (rows[name].to_numpy()[sides].astype(np.uint64) for name in _LINE)
+    firsts = mix(doc_ids) + line_nos
+    yield {
+        "tile": (mix(firsts[::2]) + firsts[1::2]).view(np.int64),
+        "lines": lists(rows.select([*_LINE, "is_probe"]).to_struct_array(), np.append(sides[::2], len(rows))),
+    }
+
+
+def _ordered_pairs(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ``_filtered_pairs`` of different lines, with the later line first."""
+    doc_ids, line_nos = batch["doc_id"].to_numpy(), batch["line_no"].to_numpy()
+    for one, other, difference in _filtered_pairs(batch, similarity):
+        same_doc = doc_ids[one] == doc_ids[other]
+        is_later = np.where(same_doc, line_nos[one] > line_nos[other], doc_ids[one] > doc_ids[other])
+        differ = ~same_doc | (line_nos[one] != line_nos[other])
+        yield np.where(is_later, one, other)[differ], np.where(is_later, other, one)[differ], difference[differ]
+
+
 def _filtered_pairs(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row numbers of the pairs that may be similar, with the bits in which their bitmaps differ."""
+    """Row numbers of the pairs within a tile that may be similar, with the bits in which their bitmaps differ."""
     above, below = similarity.as_integer_ratio()
     tiles = np.cumsum(run_starts(batch["tile"].to_numpy())) << 32
     order = np.argsort(tiles + batch["size"].to_numpy())
@@ -311,12 +335,19 @@ def _folded_bitmaps(bitmaps: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return folds
 
 
-def _verify(batch: pa.RecordBatch, similarity: Fraction) -> Columns:
+def _verify(batch: pa.RecordBatch, similarity: Fraction) -> Iterator[Columns]:
     above, below = similarity.as_integer_ratio()
-    lines = (pc.ascii_lower(batch[name]).cast(pa.binary()).to_pylist() for name in ("text", "earlier_text"))
-    pairs = ((set(one.split()), set(other.split())) for one, other in zip(*lines))
-    similar = batch.filter([len(one & other) * below >= len(one | other) * above for one, other in pairs])
-    return {name: similar[name] for name in _LINE}
+
+    def are_similar(one: set[bytes], other: set[bytes]) -> bool:
+        return len(one & other) * (above + below) >= (len(one) + len(other)) * above
+
+    places, is_probe = list(zip(*(batch[name].to_pylist() for name in _LINE))), batch["is_probe"].to_pylist()
+    texts, matched = pc.ascii_lower(batch["text"]).cast(pa.binary()).to_pylist(), np.zeros(len(batch), bool)
+    for _, rows in groupby(enumerate(batch["tile"].to_pylist()), itemgetter(1)):
+        sets = {row: set(texts[row].split()) for row, _ in rows}
+        for row in filter(is_probe.__getitem__, sets):
+            matched[row] = any(places[other] < places[row] and are_similar(sets[row], sets[other]) for other in sets)
+    yield {name: batch[name].filter(matched) for name in _LINE}
 
 
 def _rebuild(batch: pa.RecordBatch) -> Columns:
