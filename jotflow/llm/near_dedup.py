@@ -37,7 +37,7 @@ from jotflow.operators.skew import lookup
 
 # A document weighs at least so many shingles, which bounds the documents of a tile as well as its text.
 _MIN_WEIGHT = 1024
-_UNFILLED = np.iinfo(np.uint64).max
+_UNFILLED = ~np.uint64(0)
 
 
 def find_near_duplicates(
