@@ -11,7 +11,7 @@ import lzma
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,8 +41,10 @@ _ESCAPE = (
     r"|[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
     # In UTF-8: the full-width forms of ASCII, then NUL, the soft hyphen and the characters of zero width.
     r"|(\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e])|(\x00|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
+    r"""|\\(["'/])|&(quot|apos|amp);"""
 )
 _LAST_BYTE_GROUP, _DECIMAL_GROUP, _FULL_WIDTH_GROUP, _INVISIBLE_GROUP = 2, 7, 8, 9
+_ENTITIES = {b"quot": b'"', b"apos": b"'", b"amp": b"&"}
 
 # For each format, the bytes with which its streams begin and a maker of decompressors.
 _COMPRESSIONS = {
@@ -53,6 +55,9 @@ _COMPRESSIONS = {
     "zstd": (r"\x28\xb5\x2f\xfd", lambda: _ZstdDecompressor()),
 }
 
+# Compressed bytes are handed over in small steps, so that no decompressor copies all that follows its stream.
+_FEED = 256
+
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"({_DIGIT}{{16,}}+(?:(?<={_DIGIT}{{60}})\r?\n{_DIGIT}++)*)={{0,2}}".encode())
 _PLAIN_WORD = re.compile(rb".[a-z]+")
@@ -81,7 +86,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Spans count code points of the text, with exclusive ends. The kinds are the value that is assigned to a
     password, secret, token or API key, an access key id, and a long hexadecimal number. ``layers`` names the
     encodings from the outside in, and is empty for a secret in plain sight. A secret in a compressed stream spans
-    the whole stream.
+    the whole stream, which is searched as far as it can be read if it is cut off or damaged. Where the layers
+    outgrow 32 times the text plus 16 MiB, what is left unsearched is a span of the kind ``opaque``.
 
     Null and empty texts have no spans, and long ones are searched whole. Rows are independent, so null and
     repeated ids pass through, and no rows give no rows.
@@ -110,7 +116,7 @@ def secret_spans(text: bytes) -> list[tuple[str, int, int, tuple[str, ...]]]:
             for match in pattern.finditer(layer.data):
                 if len(match[1]) >= length:
                     found.setdefault((kind, *layer.origin(*match.span(1))), layer.encodings)
-        for unwrap in (_unescaped, _base64_decoded, partial(_decompressed, limit=max(budget, 0) + 1)):
+        for unwrap in (_unescaped, _base64_decoded, partial(_decompressed, room=lambda: budget)):
             for inner in unwrap(layer):
                 origin = inner.origin(0, len(inner.data))
                 if (identity := (xxhash.xxh3_128_digest(inner.data), origin)) not in seen:
@@ -146,23 +152,20 @@ class _Layer:
 
 
 class _ZstdDecompressor:
-    """Gives Zstandard the limit on output that the decompressors of the standard library have."""
+    """Gives Zstandard the interface of the standard library's decompressors. One step expands to 8 MiB at most."""
 
-    unused_data = b""
+    def __init__(self):
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
 
     def decompress(self, data: memoryview, limit: int) -> bytes:
-        stream, output = zstandard.ZstdDecompressor().decompressobj(), bytearray()
-        for start in range(0, len(data), 256):
-            output += stream.decompress(data[start : start + 256])
-            if stream.eof:
-                self.unused_data = stream.unused_data + data[start + 256 :]
-            if stream.eof or len(output) >= limit:
-                break
-        return bytes(output)
+        output = self._stream.decompress(data)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return output[:limit]
 
 
 def _unescaped(layer: _Layer) -> Iterator[_Layer]:
-    """Undo one level of URL and Unicode escapes, fold full-width letters and drop invisible ones."""
+    """Undo one level of URL, Unicode and quote escapes, fold full-width letters and drop invisible ones."""
     spans, only_url = [], True
 
     def replace(match: re.Match) -> bytes:
@@ -185,6 +188,8 @@ def _escaped_value(match: re.Match) -> bytes:
     group, digits = match.lastindex, match[match.lastindex]
     if group <= _LAST_BYTE_GROUP:
         return binascii.unhexlify(digits)
+    if group > _INVISIBLE_GROUP:
+        return _ENTITIES.get(digits, digits)
     if group == _INVISIBLE_GROUP:
         return b""
     if group == _FULL_WIDTH_GROUP:
@@ -207,16 +212,35 @@ def _base64_decoded(layer: _Layer) -> Iterator[_Layer]:
             yield layer.inner("base64", data, places[first_digits], lasts)
 
 
-def _decompressed(layer: _Layer, limit: int) -> Iterator[_Layer]:
+def _decompressed(layer: _Layer, room: Callable[[], int]) -> Iterator[_Layer]:
+    """Inflate each stream. The first one that outgrows the ``room`` still left stands for the rest of the layer."""
     for match in _STREAMS.finditer(layer.data):
-        decompressor = _COMPRESSIONS[match.lastgroup][1]()
-        try:
-            data = decompressor.decompress(memoryview(layer.data)[match.start() :], limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
+        limit, first = max(room(), 0) + 1, match.start()
+        data, size = _inflated(match.lastgroup, memoryview(layer.data)[first:], limit)
+        overflows = len(data) == limit
         if data:
-            last = len(layer.data) - len(decompressor.unused_data) - 1
-            yield layer.inner(match.lastgroup, data, np.array(match.start()), np.array(last))
+            end = len(layer.data) if overflows else first + size
+            yield layer.inner(match.lastgroup, data, np.array(first), np.array(end - 1))
+        if overflows:
+            return
+
+
+def _inflated(compression: str, stream: memoryview, limit: int, step: int = _FEED) -> tuple[bytes, int]:
+    """Up to ``limit`` bytes of a stream's content, and how many of its own bytes they took."""
+    decompressor, output, fed = _COMPRESSIONS[compression][1](), bytearray(), 0
+    try:
+        while fed < len(stream) and len(output) < limit and not decompressor.eof:
+            part = stream[fed : fed + step]
+            fed += len(part)
+            output += decompressor.decompress(part, limit - len(output))
+    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        # The two bytes that begin a zlib stream also occur by chance, as in "x^2", and then only noise comes out.
+        if compression == "zlib":
+            return b"", 0
+        # A step that fails loses its whole output, so the damage is approached again byte by byte.
+        if step > 1:
+            return _inflated(compression, stream, limit, 1)
+    return bytes(output), fed - len(decompressor.unused_data)
 
 
 def _spans_by_row(texts: pa.Array) -> dict[int, list]:

@@ -6,6 +6,7 @@ import lzma
 import random
 import re
 import zlib
+from itertools import accumulate, pairwise
 
 import pytest
 import zstandard
@@ -67,6 +68,42 @@ def test_a_compression_bomb_is_reported_without_being_expanded():
     assert ("opaque", 0, len(bomb), ("base64", "gzip", "zstd")) in secret_spans(bomb)
 
 
+def test_a_crowd_of_bombs_shares_one_budget(monkeypatch):
+    sizes, inner = [], secrets._Layer.inner
+
+    def measured(layer, encoding, data, *places):
+        sizes.append(len(data))
+        return inner(layer, encoding, data, *places)
+
+    monkeypatch.setattr(secrets._Layer, "inner", measured)
+    bombs = base64.b64encode(gzip.compress(zstandard.compress(b" " * 30_000_000) * 40))
+    assert ("opaque", 0, len(bombs), ("base64", "gzip", "zstd")) in secret_spans(bombs)
+    assert sum(sizes) < 30_000_000
+
+
+@pytest.mark.parametrize(
+    "name, compress",
+    [("gzip", gzip.compress), ("xz", lzma.compress), ("zstd", zstandard.ZstdCompressor(write_checksum=True).compress)],
+    ids=["gzip", "xz", "zstd"],
+)
+def test_a_stream_with_a_damaged_end_still_shows_its_secret(name, compress):
+    # The damage is made up for the test.
+    hidden = base64.b64encode(compress(ACCESS_KEY.encode() + b" " * 99)[:-4] + b"oops")
+    assert ("access", 0, len(hidden), ("base64", name)) in secret_spans(hidden)
+
+
+def test_streams_in_a_row_are_spanned_one_by_one():
+    streams = [percent(pack(ACCESS_KEY.encode() * 9)) for pack in (gzip.compress, zstandard.compress, bz2.compress)]
+    spans = [span[1:3] for span in secret_spans(b"".join(streams) + b" and x^2 + x^3") if len(span[3]) == 2]
+    assert spans == list(pairwise(accumulate(map(len, streams), initial=0)))
+
+
+@pytest.mark.parametrize("quote", ['\\"', '\\\\\\"', "\\'", "&quot;", "&amp;quot;", "&apos;"])
+def test_escaped_quotes_do_not_hide_an_assignment(quote):
+    text = f"{{{quote}password{quote}: {quote}not-a-real-one{quote}}}"
+    assert [text[start:end] for _, start, end, _ in secret_spans(text.encode())] == ["not-a-real-one"]
+
+
 def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(secrets, "_unescaped", lambda layer: [layer.inner("url", layer.data, slice(None), slice(None))])
     assert secret_spans(ACCESS_KEY.encode()) == [("access", 0, 20, ())]
