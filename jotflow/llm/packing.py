@@ -72,6 +72,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return pieces.join(reduce(DataFrame.union, placed).hint("shuffle_hash"), ["doc_id", "piece"])
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """Join the rows from ``pack_pieces`` into what a training job reads: one row per ``sequence_id``.
+
+    It has its ``length``, its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order, by
+    which attention can be kept within a document. A group holds no more tokens than the capacity, whatever
+    the corpus, and no rows give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
+    return sequences.selectExpr(
+        "sequence_id",
+        "length",
+        "aggregate(pieces.ids, X'', (before, ids) -> concat(before, ids)) AS ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+    )
+
+
 def _histograms(state: DataFrame) -> tuple[Counter, Counter]:
     """How many pieces and how many gaps there are of each size. Neither has more entries than the capacity."""
     counts = {_PIECE: Counter(), _GAP: Counter()}

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from jotflow.llm import queries
 from jotflow.llm.chunks import tokenizer_path
-from jotflow.llm.packing import cut_pieces, pack_pieces
+from jotflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from jotflow.session import session_setting
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import by_id, documents, sample_rows, with_odd_rows
@@ -71,6 +71,17 @@ def test_a_dominant_length_is_ranked_across_many_ranges(spark, as_if_large):
     assert count_sequences(packed, 100) <= 1.02 * best_fit_decreasing(lengths, 100)
 
 
+def test_sequences_split_back_into_their_pieces(spark):
+    rows = list(enumerate([None, "one two three", "four five", "six seven eight nine ten " * 2]))
+    packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer_path(FILE), capacity=8), 8)
+    found = []
+    for _, length, ids, doc_ids, offsets in rows_of(assemble_sequences(packed)):
+        assert len(ids) == 4 * length <= 4 * 8
+        found += zip(doc_ids, (part.tobytes() for part in np.split(np.frombuffer(ids, "<u4"), offsets[1:])))
+    assert sorted(found) == sorted((doc_id, ids) for doc_id, *_, ids in expected_pieces(rows, 8))
+    assert assemble_sequences(packed.limit(0)).collect() == []
+
+
 def test_an_oversized_piece_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 10 tokens"):
         pack_pieces(frame(spark, PIECES, [(1, 0, 11, None)]), 10)
