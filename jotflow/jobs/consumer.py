@@ -84,8 +84,13 @@ class NotebookWriter(Job):
 
     @staticmethod
     def _filed(rows: DataFrame) -> DataFrame:
+        """Add each row's ``notebook`` and gather its rows, so that not every task writes a file to every notebook.
+
+        Unlike repartitioning, rebalancing splits a large notebook over as many tasks as its size needs.
+        """
         destination = F.col("destination")
-        return rows.withColumn("notebook", F.when(destination.isNull(), "none").otherwise(notebook_folder(destination)))
+        notebook = F.when(destination.isNull(), "none").otherwise(notebook_folder(destination))
+        return rows.withColumn("notebook", notebook).hint("rebalance", "outcome", "notebook")
 
 
 class TopicConsumer(NotebookWriter):

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from jotflow.jobs.consumer import GroupConsumers, IdempotentConsumer, LogConsumer, LossRepair
+from jotflow.operators.routing import deliver
+from jotflow.session import session_setting
 from jotflow.sources.tables import Tables
 from tests.helpers import ROUTES, Stopped, at, frame, land, record, rows_of, stop
 
@@ -93,3 +95,14 @@ def test_losses_are_repaired_once(spark, settings, awkward_dir):
     assert min(repair.counts.values()) > 0
     assert repair.set_aside().where("reason IS NULL").isEmpty()
     assert LossRepair(spark, settings).run(*tables).counts.total() == 0
+
+
+def test_a_notebook_gets_files_by_its_size_and_not_by_the_number_of_tasks(spark, settings):
+    log = frame(spark, "topic_log", [record(offset, {"title": f"note {offset}"}) for offset in range(400)])
+    deliveries = deliver(log.repartition(8), frame(spark, "routes", ROUTES), settings.now())
+    consumer = LogConsumer(spark, settings)
+    consumer.append(deliveries, 0)
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k"):
+        consumer.append(deliveries, 1)
+    small, large = (len(consumer.deliveries.read(batch, batch).inputFiles()) for batch in (0, 1))
+    assert (small, consumer.counts["written"]) == (1, 800) and large > 2
