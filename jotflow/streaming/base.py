@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import ExitStack
 from functools import partial
 from threading import Event
 from time import sleep
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from jotflow.jobs.base import Job, logger
+from jotflow.session import session_setting
 from jotflow.settings import Settings
 from jotflow.sources.store import AppendTable
 
@@ -115,10 +117,11 @@ class StatefulStreamJob(StreamJob):
     """A job whose ``prepare`` keeps state in Spark's state store."""
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
-        for name, value in _STATE_SETTINGS.items():
-            if self.spark.conf.get(name, None) is None:
-                self.spark.conf.set(name, value)
-        return super().start(*streams)
+        # A query copies the session's settings as it starts, so the caller's session can have its own back.
+        with ExitStack() as changed:
+            for name, value in _STATE_SETTINGS.items():
+                changed.enter_context(session_setting(self.spark, name, self.spark.conf.get(name, value)))
+            return super().start(*streams)
 
     @staticmethod
     def catch_up(rows: DataFrame, table: AppendTable, batch: int) -> None:

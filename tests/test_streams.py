@@ -14,7 +14,7 @@ from jotflow.plans import streams
 from jotflow.plans.statements import statement
 from jotflow.sources.store import AppendTable
 from jotflow.sources.tables import Tables
-from jotflow.streaming.log_copies import LogArchive, RecentNoteDedup, Subscribers
+from jotflow.streaming.log_copies import LogArchive, NoteDedup, RecentNoteDedup, Subscribers
 from jotflow.streaming.monitors import OverdueWrites, PublishBursts
 from jotflow.streaming.notebooks import InboxWatcher, LogSubscriber, WatchTasksToNotebooks
 from tests.helpers import ROUTES, Stopped, assert_matches_statement, at, land, record, rows_of, sql, stop, write_tables
@@ -228,3 +228,11 @@ def test_watch_mode_runs_both_sides_until_stopped(spark, tables, settings):
         running.result()
     assert rows_of(job.consumer.entries(), "note_id") == [("a",), ("b",)]
     assert spark.streams.active == []
+
+
+def test_a_stateful_stream_uses_rocksdb_without_changing_the_session(spark, tables, settings):
+    land(tables.data_dir, "topic_log", [record(0, {"id": "a"}), record(1, {"id": "a"})])
+    job = NoteDedup(spark, settings).run(tables.stream("topic_log"))
+    assert rows_of(job.notes.read(), "note_id") == [("a",)]
+    assert "RocksDBStateStoreProvider" in Path(settings.output, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
