@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jotflow.operators.relational import with_computed
-from jotflow.operators.skew import MAX_SLICES, sample_for, slice_count
+from jotflow.operators.skew import max_slices, sample_for, slice_count
 from jotflow.session import materialize
 
 # One task sorts this many rows faster than they could be sliced.
@@ -105,7 +105,7 @@ class Ordered:
         like = rows if like is None else like
         count = like.count()
         self._by = [F.expr(expression) for expression in by]
-        self._slices = min(slices or _slices_for(count, rows.sparkSession), MAX_SLICES)
+        self._slices = min(slices or _slices_for(count, rows.sparkSession), max_slices(rows.sparkSession))
         self._rows = rows.select("*", F.struct(*keys).alias("_group"))
         if self._slices > 1:
             parts = F.struct(*(part.alias(f"p{i}") for i, part in enumerate([F.xxhash64(*keys), *self._by])))
@@ -120,7 +120,7 @@ class Ordered:
         window = Window.partitionBy(piece).orderBy(self._by)
         rows = self._rows.withColumns({name: column.within(window) for name, column in columns.items()})
         if self._slices > 1:
-            # One group continues across each cut, so there are fewer than MAX_SLICES carries.
+            # One group continues across each cut, so there are fewer than max_slices carries.
             rows = rows.join(F.broadcast(self._carries(columns)), piece, "left")
         carried = {name: F.col(f"_carried.{name}") if self._slices > 1 else F.lit(None) for name in columns}
         merged = {name: column.merge(F.col(name), carried[name]) for name, column in columns.items()}

@@ -17,10 +17,15 @@ SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 8
 
 
+def max_slices(spark: SparkSession) -> int:
+    """The bound on the slices of a table, and with them on the samples by which they are planned."""
+    return int(spark.conf.get("spark.jotflow.maxSlices", str(MAX_SLICES)))
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many pieces to cut a table so that hashing them spreads it evenly over the tasks."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
+    return min(tasks * _SLICES_PER_TASK, max_slices(spark))
 
 
 def sample_for(rows: DataFrame, count: int, slices: int) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jotflow.operators.ordered import Ordered, Previous, row_number, running_max, running_min, running_sum
-from jotflow.operators.skew import MAX_SLICES, fits_broadcast, lookup
+from jotflow.operators.skew import MAX_SLICES, fits_broadcast, lookup, slice_count
 from jotflow.session import materialize, session_setting
 from tests.helpers import rows_of
 
@@ -79,3 +79,10 @@ def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(10**12))
     assert not fits_broadcast(spark.range(10**12).join(spark.range(10**12), "id"))
+
+
+def test_a_large_cluster_can_raise_the_bound_on_slices(spark):
+    with session_setting(spark, "spark.sql.shuffle.partitions", "10000"):
+        assert slice_count(spark) == MAX_SLICES
+        with session_setting(spark, "spark.jotflow.maxSlices", "100000"):
+            assert slice_count(spark) == 80_000
