@@ -41,11 +41,11 @@ WRAPPINGS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assignment}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -131,10 +131,27 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_all_else(spark):
     assert rows_of(redacted) == rows_of(documents(spark, with_odd_rows(after)))
 
 
+def test_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    # For each text: the counts, the spans in plain sight, and the encoded ones that follow them.
+    cases = {
+        f"é🙂 {ASSIGNMENT}": ((1, 0, 0), "assign:3:26", ""),
+        f'"API_Key" : "{ACCESS_KEY}"': ((1, 1, 0), "assign:1:33,access:13:33", ""),
+        f"token={'0f' * 12}": ((1, 0, 1), "assign:0:30,hex:6:30", ""),
+        f"{ASSIGNMENT} token%3Dabcdef": ((1, 0, 0), "assign:0:23", ",assign:24:38"),
+        "password=short": ((0, 0, 0), "", ""),
+        None: ((0, 0, 0), "", ""),
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(plain.encode()).hexdigest(), plain + encoded)
+        for doc_id, (counts, plain, encoded) in enumerate(cases.values())
+    ]
+
+
 def test_sample_documents(spark, sample_dir):
     expected = []
     for doc_id, text, *_ in sample_rows(sample_dir):
-        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text, whole_matches=True))
         counts = map(listed.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert rows_of(queries.secret_findings(spark, sample_dir)) == sorted(expected)
