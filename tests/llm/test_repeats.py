@@ -56,5 +56,17 @@ def test_sample_documents(spark, sample_dir):
     ]
 
 
+def test_a_passage_is_judged_by_its_bytes_not_its_words(spark, tmp_path):
+    # The passages are made up for the test.
+    short, long = (prose(120, size).replace("é", "e")[:size] for size in (399, 400))
+    assert len(short.split()) > 50
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 401, 0, 0, texts[0]), (1, 401, 0, 0, texts[1]), (2, 402, 400, 1, "<>"), (3, 402, 400, 1, "[]")]
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path))) == [
+        (*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected
+    ]
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
